@@ -1,0 +1,230 @@
+"""Plain SQL statements of the core tables and weekly metrics, for cross-checking.
+
+They restate, in DuckDB's SQL over the landed tables registered as views
+(``play_responses``, ``artist_profiles``, ``artist_searches``, ``audio_features``),
+what the DataFrame operators compute, using the default parameters of
+:mod:`earshot.jobs`. The test suite runs both and compares the results.
+"""
+
+from __future__ import annotations
+
+# Report date: the date of the most recent landing run.
+AS_OF_SQL = """as_of AS (
+  SELECT CAST(strptime(CAST(max(batch_id) AS VARCHAR), '%Y%m%d') AS DATE) AS d
+  FROM play_responses)"""
+
+# Every landed item with its zero-based position.
+ITEMS_SQL = """items AS (
+  SELECT listener_id, batch_id, fetched_at, pos - 1 AS item_pos, items[pos] AS it
+  FROM (SELECT *, generate_subscripts(items, 1) AS pos FROM play_responses))"""
+
+# Valid items with play time, US Central local time and the play key.
+VALID_SQL = """parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(it.played_at,
+                   '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?Z')
+            THEN try_strptime(regexp_replace(it.played_at, '(\\.\\d{3})\\d+Z$', '\\1Z'),
+                              ['%Y-%m-%dT%H:%M:%S.%gZ', '%Y-%m-%dT%H:%M:%SZ']) END AS utc
+  FROM items),
+valid AS (
+  SELECT listener_id, batch_id, fetched_at, item_pos, it.played_at AS played_at,
+         it.track.id AS track_id, it.track.name AS track_name,
+         it.track.duration_ms AS duration_ms, it.track.popularity AS popularity,
+         it.track.album AS album, it.track.artists AS artists, utc,
+         timezone('America/Chicago', timezone('UTC', utc)) AS local_time
+  FROM parsed WHERE it.track.id IS NOT NULL AND utc IS NOT NULL),
+keyed AS (
+  SELECT *, epoch_ms(local_time) // 1000 AS local_seconds,
+         track_id || CAST(epoch_ms(local_time) // 1000 AS VARCHAR) AS unique_identifier,
+         CAST(local_time AS DATE) AS play_date
+  FROM valid)"""
+
+# One row per play key, from its first valid item in landing order.
+PLAYS_SQL = """plays AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY listener_id, unique_identifier
+                                 ORDER BY batch_id, fetched_at, item_pos) AS rn
+    FROM keyed) WHERE rn = 1),
+song AS (
+  SELECT track_id, track_name, duration_ms AS track_duration, popularity AS track_popularity,
+         local_time AS date_time_played, unique_identifier, listener_id, play_date, utc
+  FROM plays)"""
+
+ALBUM_SQL = """album AS (
+  SELECT album_id, name, release_date, total_tracks, url FROM (
+    SELECT album.id AS album_id, album.name AS name, album.release_date AS release_date,
+           TRY_CAST(album.total_tracks AS SMALLINT) AS total_tracks,
+           album.external_urls['web'] AS url,
+           row_number() OVER (PARTITION BY album.id
+                              ORDER BY batch_id, fetched_at, listener_id, item_pos) AS rn
+    FROM keyed WHERE album.id IS NOT NULL) WHERE rn = 1)"""
+
+ARTIST_SQL = """credits AS (
+  SELECT batch_id, fetched_at, listener_id, item_pos, track_id, apos - 1 AS artist_pos,
+         artists[apos].id AS artist_id, artists[apos].name AS name,
+         artists[apos].external_urls['web'] AS url
+  FROM (SELECT *, generate_subscripts(artists, 1) AS apos FROM keyed)),
+genres AS (
+  SELECT DISTINCT id AS artist_id, array_to_string(genres, ', ') AS genre FROM artist_profiles),
+artist AS (
+  SELECT c.artist_id, c.name, c.url, g.genre FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id
+             ORDER BY batch_id, fetched_at, listener_id, item_pos, artist_pos) AS rn
+    FROM credits WHERE artist_id IS NOT NULL) c
+  LEFT JOIN genres g USING (artist_id) WHERE c.rn = 1)"""
+
+FEATURE_SQL = """played AS (SELECT DISTINCT track_id FROM keyed),
+feature AS (
+  SELECT CAST(danceability AS DECIMAL(18,10)) AS danceability,
+         CAST(energy AS DECIMAL(18,10)) AS energy, key,
+         CAST(loudness AS DECIMAL(18,10)) AS loudness, mode,
+         CAST(speechiness AS DECIMAL(18,10)) AS speechiness,
+         CAST(acousticness AS DECIMAL(18,10)) AS acousticness,
+         CAST(instrumentalness AS DECIMAL(18,10)) AS instrumentalness,
+         CAST(liveness AS DECIMAL(18,10)) AS liveness,
+         CAST(valence AS DECIMAL(18,10)) AS valence,
+         CAST(tempo AS DECIMAL(18,10)) AS tempo, id AS feature_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id) AS rn
+        FROM audio_features WHERE id IN (SELECT track_id FROM played)) WHERE rn = 1)"""
+
+FACT_SQL = """fact AS (
+  SELECT p.unique_identifier, p.album.id AS album_id, p.artists[1].id AS artist_id,
+         f.feature_id, p.duration_ms AS duration_played, f.loudness, a.genre,
+         p.listener_id, p.play_date
+  FROM plays p LEFT JOIN feature f ON f.feature_id = p.track_id
+  LEFT JOIN artist a ON a.artist_id = p.artists[1].id)"""
+
+PWA_SQL = """pwa AS (
+  SELECT f.listener_id, f.unique_identifier, s.date_time_played, s.track_name,
+         f.artist_id, a.name AS artist_name, a.genre
+  FROM fact f JOIN song s USING (listener_id, unique_identifier)
+  JOIN artist a ON a.artist_id = f.artist_id)"""
+
+DECADES_SQL = """track_decades AS (
+  SELECT f.listener_id, f.album_id, al.name, al.release_date, f.unique_identifier,
+         s.date_time_played, s.track_name,
+         CASE WHEN regexp_full_match(split_part(al.release_date, '-', 1), '[0-9]+')
+              THEN TRY_CAST(split_part(al.release_date, '-', 1) AS INTEGER) END AS release_year
+  FROM fact f JOIN album al ON al.album_id = f.album_id
+  JOIN song s USING (listener_id, unique_identifier)),
+decades AS (
+  SELECT *, CASE WHEN release_year BETWEEN 1950 AND 2049
+                 THEN CAST(release_year - release_year % 10 AS VARCHAR) || '''s'
+                 ELSE 'Other' END AS decade
+  FROM track_decades)"""
+
+
+def with_ctes(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+BASE = (AS_OF_SQL, ITEMS_SQL, VALID_SQL, PLAYS_SQL)
+STAR = BASE + (ALBUM_SQL, ARTIST_SQL, FEATURE_SQL, FACT_SQL)
+
+
+def _window(col: str = "date_time_played") -> str:
+    return f"{col} > CAST((SELECT d FROM as_of) - INTERVAL 7 DAY AS TIMESTAMP)"
+
+
+FLATTEN_PLAYS_SQL = with_ctes(ITEMS_SQL) + """
+SELECT listener_id, batch_id, fetched_at, CAST(item_pos AS INTEGER) AS item_pos,
+       it.played_at AS played_at, it.track.id AS track_id, it.track.name AS track_name,
+       it.track.duration_ms AS duration_ms, it.track.popularity AS popularity,
+       it.track.album.id AS album_id, it.track.artists[1].id AS artist_id,
+       it.track.album.artists[1].id AS album_artist_id,
+       CAST(len(it.track.artists) AS INTEGER) AS n_artists
+FROM items"""
+
+PLAY_KEYS_SQL = with_ctes(ITEMS_SQL, VALID_SQL) + """
+SELECT DISTINCT listener_id, played_at, track_id, utc AS played_utc, local_time,
+       local_seconds, unique_identifier
+FROM keyed"""
+
+BUILD_SONG_SQL = with_ctes(*BASE) + """
+SELECT track_id, track_name, track_duration, track_popularity, date_time_played,
+       unique_identifier, listener_id, play_date FROM song"""
+
+BUILD_ALBUM_SQL = with_ctes(*BASE, ALBUM_SQL) + "SELECT * FROM album"
+BUILD_ARTIST_SQL = with_ctes(*BASE, ARTIST_SQL) + "SELECT * FROM artist"
+BUILD_FEATURE_SQL = with_ctes(*BASE, FEATURE_SQL) + "SELECT * FROM feature"
+BUILD_FACT_SQL = with_ctes(*STAR) + "SELECT * FROM fact"
+
+LOOKUP_FEATURES_SQL = with_ctes(ITEMS_SQL, VALID_SQL) + """
+SELECT * FROM audio_features WHERE id IN (SELECT track_id FROM keyed)"""
+
+ALBUM_DECADES_SQL = with_ctes(*BASE, ALBUM_SQL) + """
+SELECT album_id, release_date, release_year,
+       CASE WHEN release_year BETWEEN 1950 AND 2049
+            THEN CAST(release_year - release_year % 10 AS VARCHAR) || '''s'
+            ELSE 'Other' END AS decade
+FROM (SELECT album_id, release_date,
+             CASE WHEN regexp_full_match(split_part(release_date, '-', 1), '[0-9]+')
+                  THEN TRY_CAST(split_part(release_date, '-', 1) AS INTEGER) END AS release_year
+      FROM album)"""
+
+
+def _top(source: str, labels: list[str], measure: str, count_expr: str, k: int | None,
+         by: bool, label_alias: dict[str, str] | None = None) -> str:
+    alias = label_alias or {}
+    sel = ", ".join(f"{c} AS {alias.get(c, c)}" for c in labels)
+    groups = ", ".join(labels)
+    order = ", ".join(f"{alias.get(c, c)} ASC NULLS LAST" for c in labels)
+    part = "PARTITION BY listener_id " if by else ""
+    lead = "listener_id, " if by else ""
+    limit = f"WHERE rank <= {k}" if k is not None else ""
+    outs = ", ".join(alias.get(c, c) for c in labels)
+    return f"""
+SELECT {lead}CAST(rank AS INTEGER) AS rank, {outs}, {measure} FROM (
+  SELECT *, row_number() OVER ({part}ORDER BY {measure} DESC, {order}) AS rank FROM (
+    SELECT {lead}{sel}, CAST({count_expr} AS INTEGER) AS {measure}
+    FROM {source} WHERE {_window()} GROUP BY {lead}{groups}))
+{limit}"""
+
+
+def _hours(by: bool) -> str:
+    lead = "listener_id, " if by else ""
+    group = "GROUP BY listener_id" if by else ""
+    return f"""
+SELECT {lead}CAST(((sum(track_duration) + 18000) // 36000) / 100.0 AS DECIMAL(38,2))
+       AS total_time_listened_hrs
+FROM song WHERE {_window()} {group}"""
+
+
+TOP_TRACKS_SQL = with_ctes(*BASE) + _top(
+    "song", ["track_name"], "most_listened", "count(track_name)", 5, False,
+    {"track_name": "track"})
+TOP_TRACKS_BY_LISTENER_SQL = with_ctes(*BASE) + _top(
+    "song", ["track_name"], "most_listened", "count(track_name)", 5, True,
+    {"track_name": "track"})
+TOTAL_HOURS_SQL = with_ctes(*BASE) + _hours(False)
+TOTAL_HOURS_BY_LISTENER_SQL = with_ctes(*BASE) + _hours(True)
+
+PLAYS_WITH_ARTIST_SQL = with_ctes(*STAR, PWA_SQL) + "SELECT * FROM pwa"
+TOP_TRACK_ARTISTS_SQL = with_ctes(*STAR, PWA_SQL) + _top(
+    "pwa", ["track_name", "artist_name"], "times_played", "count(*)", 10, False)
+TOP_TRACK_ARTISTS_BY_LISTENER_SQL = with_ctes(*STAR, PWA_SQL) + _top(
+    "pwa", ["track_name", "artist_name"], "times_played", "count(*)", 10, True)
+TOP_ARTISTS_SQL = with_ctes(*STAR, PWA_SQL) + _top(
+    "pwa", ["artist_name"], "number_of_song_played", "count(*)", 10, False,
+    {"artist_name": "name"})
+TOP_ARTISTS_BY_LISTENER_SQL = with_ctes(*STAR, PWA_SQL) + _top(
+    "pwa", ["artist_name"], "number_of_song_played", "count(*)", 10, True,
+    {"artist_name": "name"})
+
+TRACK_DECADES_SQL = with_ctes(*STAR, DECADES_SQL) + """
+SELECT listener_id, album_id, name, release_date, unique_identifier, date_time_played,
+       track_name, release_year, decade FROM decades"""
+TOP_DECADES_SQL = with_ctes(*STAR, DECADES_SQL) + _top(
+    "decades", ["decade"], "total_played", "count(*)", None, False)
+TOP_DECADES_BY_LISTENER_SQL = with_ctes(*STAR, DECADES_SQL) + _top(
+    "decades", ["decade"], "total_played", "count(*)", None, True)
+PLAYS_BY_DECADE_SQL = with_ctes(*STAR, DECADES_SQL) + f"""
+SELECT CAST(row_number() OVER (ORDER BY decade DESC) AS INTEGER) AS rank, decade,
+       CAST(count(*) AS INTEGER) AS total_played
+FROM decades WHERE {_window()} GROUP BY decade"""
+
+LATEST_PLAYS_SQL = with_ctes(*BASE) + """
+SELECT listener_id, CAST(rank AS INTEGER) AS rank, unique_identifier, track_id, track_name,
+       date_time_played FROM (
+  SELECT *, row_number() OVER (PARTITION BY listener_id
+                               ORDER BY utc DESC, unique_identifier ASC) AS rank FROM song)
+WHERE rank <= 50"""

@@ -1,0 +1,55 @@
+"""Each core job equals its plain-SQL statement, on regular and on odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from earshot import jobs
+from earshot.operators import reference_sql as sql
+
+from .compare import assert_same_rows, duck_rows, spark_rows
+from .conftest import duck_over
+
+CASES = {
+    "flatten_plays": (jobs.flatten_plays_job, sql.FLATTEN_PLAYS_SQL),
+    "play_keys": (jobs.play_keys_job, sql.PLAY_KEYS_SQL),
+    "build_song": (jobs.build_song_job, sql.BUILD_SONG_SQL),
+    "build_album": (jobs.build_album_job, sql.BUILD_ALBUM_SQL),
+    "build_artist": (jobs.build_artist_job, sql.BUILD_ARTIST_SQL),
+    "build_feature": (jobs.build_feature_job, sql.BUILD_FEATURE_SQL),
+    "lookup_features": (jobs.lookup_features_job, sql.LOOKUP_FEATURES_SQL),
+    "build_fact": (jobs.build_fact_job, sql.BUILD_FACT_SQL),
+    "album_decades": (jobs.album_decades_job, sql.ALBUM_DECADES_SQL),
+    "plays_with_artist": (jobs.plays_with_artist_job, sql.PLAYS_WITH_ARTIST_SQL),
+    "track_decades": (jobs.track_decades_job, sql.TRACK_DECADES_SQL),
+    "top_tracks": (jobs.top_tracks_job, sql.TOP_TRACKS_SQL),
+    "top_tracks_by_listener": (jobs.top_tracks_by_listener_job, sql.TOP_TRACKS_BY_LISTENER_SQL),
+    "total_hours": (jobs.total_hours_job, sql.TOTAL_HOURS_SQL),
+    "total_hours_by_listener": (jobs.total_hours_by_listener_job,
+                                sql.TOTAL_HOURS_BY_LISTENER_SQL),
+    "top_track_artists": (jobs.top_track_artists_job, sql.TOP_TRACK_ARTISTS_SQL),
+    "top_track_artists_by_listener": (jobs.top_track_artists_by_listener_job,
+                                      sql.TOP_TRACK_ARTISTS_BY_LISTENER_SQL),
+    "top_artists": (jobs.top_artists_job, sql.TOP_ARTISTS_SQL),
+    "top_artists_by_listener": (jobs.top_artists_by_listener_job,
+                                sql.TOP_ARTISTS_BY_LISTENER_SQL),
+    "top_decades": (jobs.top_decades_job, sql.TOP_DECADES_SQL),
+    "top_decades_by_listener": (jobs.top_decades_by_listener_job,
+                                sql.TOP_DECADES_BY_LISTENER_SQL),
+    "plays_by_decade": (jobs.plays_by_decade_job, sql.PLAYS_BY_DECADE_SQL),
+    "latest_plays": (jobs.latest_plays_job, sql.LATEST_PLAYS_SQL),
+}
+
+DROP_COLUMNS = {"build_song": ["date_time_inserted"]}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, name, folder):
+    import os
+    from .conftest import data_root
+    path = os.path.join(data_root(), folder)
+    job, statement = CASES[name]
+    df = job(spark, path)
+    df = df.drop(*DROP_COLUMNS.get(name, []))
+    assert_same_rows(spark_rows(df), duck_rows(duck_over(path), statement))
