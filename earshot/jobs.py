@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import as_date
+from earshot.operators import approx, history, increments, metrics, positional, quality, search
 from earshot.operators import dimensions as dims
-from earshot.operators import metrics
 from earshot.operators.flatten import flatten_plays
 from earshot.plans.model import ListeningModel
 from earshot.sources.landed import Landed
 
+PLAY_KEY = ["listener_id", "unique_identifier"]
+
 
 def landed_model(spark: SparkSession, data_dir: str, **kwargs) -> ListeningModel:
     """A :class:`ListeningModel` over the landed tables of ``data_dir``."""
@@ -191,3 +193,189 @@ def latest_plays_job(spark: SparkSession, data_dir: str, n: int = 50) -> DataFra
     """Each listener's ``n`` most recent plays."""
     m = landed_model(spark, data_dir)
     return metrics.latest_plays(m.plays, n)
+
+
+# --- landing checks and data quality ----------------------------------------------
+
+def run_span(responses: DataFrame) -> tuple[dt.date, dt.date]:
+    """Dates of the first and last landing runs (one aggregate, one row back)."""
+    first, last = responses.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first is None:
+        raise ValueError("no landed responses")
+    return run_date(first), run_date(last)
+
+
+def middle_run(responses: DataFrame) -> int:
+    """The run id (``yyyymmdd``) of the day halfway between the first and last run."""
+    first, last = run_span(responses)
+    middle = first + dt.timedelta(days=(last - first).days // 2)
+    return int(middle.strftime("%Y%m%d"))
+
+
+def duplicate_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses landed more than once."""
+    return quality.duplicate_responses(Landed(spark, data_dir).play_responses())
+
+
+def quarantine_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that cannot be loaded, with the reason."""
+    return quality.quarantine_plays(Landed(spark, data_dir).play_responses())
+
+
+def batch_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run counts of responses, repeats, empty responses, invalid items, new plays."""
+    m = landed_model(spark, data_dir)
+    return quality.batch_validation(m.responses, m.plays)
+
+
+def late_plays_job(spark: SparkSession, data_dir: str, lag_days: int = 7) -> DataFrame:
+    """Plays that reached the warehouse more than ``lag_days`` after they happened."""
+    return quality.late_plays(landed_model(spark, data_dir).plays, lag_days)
+
+
+def album_name_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Albums landed later under another name."""
+    m = landed_model(spark, data_dir)
+    return quality.album_name_changes(m.items, m.album)
+
+
+def play_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play keys shared by different plays."""
+    return quality.play_key_collisions(landed_model(spark, data_dir).items)
+
+
+def unmatched_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played tracks without any audio-feature record."""
+    m = landed_model(spark, data_dir)
+    return quality.unmatched_tracks(m.plays, m.features)
+
+
+def unmatched_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited artists without a catalogue record."""
+    m = landed_model(spark, data_dir)
+    return quality.unmatched_artists(m.artist, m.profiles, m.fact)
+
+
+def key_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or ambiguous keys among the rows offered to each table."""
+    m = landed_model(spark, data_dir)
+    return quality.key_violations(m.responses, m.features)
+
+
+def foreign_key_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact links without a parent row."""
+    m = landed_model(spark, data_dir)
+    return quality.foreign_key_violations(m.fact, m.song, m.album, m.artist, m.feature)
+
+
+# --- search resolution and positional facts --------------------------------------
+
+def resolve_artist_by_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist resolved through its name search."""
+    m = landed_model(spark, data_dir)
+    return search.resolve_artist_by_search(m.artist, m.searches, m.profiles)
+
+
+def search_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists whose name search resolves to another record or none."""
+    m = landed_model(spark, data_dir)
+    return search.search_mismatches(m.artist, m.searches, m.profiles)
+
+
+def build_fact_positional_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows aligned by position within each response."""
+    m = landed_model(spark, data_dir)
+    return positional.build_fact_positional(m.responses, m.feature, m.artist)
+
+
+def fact_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays whose positional fact links differ from the keyed ones."""
+    m = landed_model(spark, data_dir)
+    return positional.fact_reconciliation(
+        positional.build_fact_positional(m.responses, m.feature, m.artist), m.fact)
+
+
+# --- insert-if-absent between an earlier and a later load ------------------------
+
+def _split_models(spark: SparkSession, data_dir: str, split: int | None):
+    landed = Landed(spark, data_dir)
+    responses = landed.play_responses()
+    split = middle_run(responses) if split is None else split
+    lookups = dict(profiles=landed.artist_profiles(), features=landed.audio_features())
+    stored = ListeningModel(responses.where(F.col("batch_id") <= split), **lookups)
+    incoming = ListeningModel(responses.where(F.col("batch_id") > split), **lookups)
+    return stored, incoming
+
+
+def new_song_rows_job(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
+    """Songs of the later load whose play key is not stored."""
+    stored, incoming = _split_models(spark, data_dir, split)
+    return increments.new_table_rows(incoming.song, stored.song, PLAY_KEY).drop(
+        "date_time_inserted")
+
+
+def new_album_rows_job(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
+    """Albums of the later load not yet stored."""
+    stored, incoming = _split_models(spark, data_dir, split)
+    return increments.new_table_rows(incoming.album, stored.album, ["album_id"])
+
+
+def new_artist_rows_job(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
+    """Credited artists of the later load not yet stored."""
+    stored, incoming = _split_models(spark, data_dir, split)
+    return increments.new_table_rows(incoming.artist, stored.artist, ["artist_id"])
+
+
+def new_feature_rows_job(spark: SparkSession, data_dir: str,
+                         split: int | None = None) -> DataFrame:
+    """Feature rows of tracks first played in the later load."""
+    stored, incoming = _split_models(spark, data_dir, split)
+    return increments.new_table_rows(incoming.feature, stored.feature, ["feature_id"])
+
+
+def new_fact_rows_job(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
+    """Facts of the later load whose play key is not stored."""
+    stored, incoming = _split_models(spark, data_dir, split)
+    return increments.new_fact_rows(incoming.fact, stored.fact, "play")
+
+
+def new_fact_rows_all_keys_job(spark: SparkSession, data_dir: str,
+                               split: int | None = None) -> DataFrame:
+    """Facts of the later load matched on all links, as the original load did."""
+    stored, incoming = _split_models(spark, data_dir, split)
+    return increments.new_fact_rows(incoming.fact, stored.fact, "all_keys")
+
+
+# --- approximate counts and history ----------------------------------------------
+
+def approx_track_reach_job(spark: SparkSession, data_dir: str, as_of=None,
+                           until=None) -> DataFrame:
+    """Estimated distinct listeners per track in the week."""
+    m = landed_model(spark, data_dir)
+    return approx.approx_track_reach(m.plays, _as_of(m, as_of), until)
+
+
+def approx_active_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active listeners and exact plays per local date."""
+    return approx.approx_active_listeners(landed_model(spark, data_dir).song)
+
+
+def _report_span(m: ListeningModel, first, last) -> tuple[dt.date, dt.date]:
+    if first is None or last is None:
+        span = run_span(m.responses)
+        first = span[0] if first is None else first
+        last = span[1] if last is None else last
+    return as_date(first), as_date(last)
+
+
+def hours_history_job(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
+    """Weekly hours of every listener for every Sunday report date."""
+    m = landed_model(spark, data_dir)
+    return history.hours_history(m.song, *_report_span(m, first, last))
+
+
+def top_tracks_history_job(spark: SparkSession, data_dir: str, first=None,
+                           last=None) -> DataFrame:
+    """Weekly top-five titles of every listener for every Sunday report date."""
+    m = landed_model(spark, data_dir)
+    return history.top_tracks_history(m.song, *_report_span(m, first, last))

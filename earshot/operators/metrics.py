@@ -19,6 +19,9 @@ PLAY_KEY = ["listener_id", "unique_identifier"]
 
 
 def _window(df: DataFrame, as_of, until, days: int = 7) -> DataFrame:
+    """Rows of the trailing week; ``as_of=None`` means the rows are already windowed."""
+    if as_of is None:
+        return df
     return df.where(in_trailing_window("date_time_played", as_of, days, until))
 
 

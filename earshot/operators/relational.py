@@ -66,4 +66,4 @@ def in_trailing_window(ts: str | Column, as_of, days: int = 7,
 
 def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``stored`` (a left anti-join)."""
-    return batch.join(stored.select(*keys), list(keys), "left_anti")
+    return batch.join(stored.select(*keys), list(keys), "left_anti").select(*batch.columns)
