@@ -20,7 +20,9 @@ from earshot.functions import as_date
 from earshot.operators import approx, history, increments, metrics, positional, quality, search
 from earshot.operators import dimensions as dims
 from earshot.operators.flatten import flatten_plays
+from earshot.plans import load, report, sql_functions, weekly
 from earshot.plans.model import ListeningModel
+from earshot.session import new_workspace
 from earshot.sources.landed import Landed
 
 PLAY_KEY = ["listener_id", "unique_identifier"]
@@ -379,3 +381,87 @@ def top_tracks_history_job(spark: SparkSession, data_dir: str, first=None,
     """Weekly top-five titles of every listener for every Sunday report date."""
     m = landed_model(spark, data_dir)
     return history.top_tracks_history(m.song, *_report_span(m, first, last))
+
+
+# --- loads, reports and the weekly job -------------------------------------------
+
+def _landed_frames(spark: SparkSession, data_dir: str):
+    landed = Landed(spark, data_dir)
+    return landed.play_responses(), landed.artist_profiles(), landed.audio_features()
+
+
+def etl_load_job(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load every landed table into a warehouse (a fresh one under the checkpoint
+    folder unless ``warehouse`` is given); return rows inserted per table."""
+    wh = load.open_warehouse(spark, warehouse or new_workspace(spark, "warehouse"))
+    responses, profiles, features = _landed_frames(spark, data_dir)
+    searches = Landed(spark, data_dir).artist_searches()
+    return load.etl_load(spark, wh, responses, profiles, features, searches)
+
+
+def load_increment_job(spark: SparkSession, data_dir: str, split: int | None = None,
+                       warehouse: str | None = None) -> DataFrame:
+    """Load the runs up to ``split``, then the rest; return what the second load adds."""
+    wh = load.open_warehouse(spark, warehouse or new_workspace(spark, "warehouse"))
+    responses, profiles, features = _landed_frames(spark, data_dir)
+    split = middle_run(responses) if split is None else split
+    return load.load_in_two_runs(spark, wh, responses, profiles, features, split)
+
+
+def rerun_load_job(spark: SparkSession, data_dir: str, stop_after: str = "album",
+                   warehouse: str | None = None) -> DataFrame:
+    """Stop a load after ``stop_after`` and run it again; return what the rerun adds."""
+    wh = load.open_warehouse(spark, warehouse or new_workspace(spark, "warehouse"))
+    responses, profiles, features = _landed_frames(spark, data_dir)
+    return load.rerun_after_stop(spark, wh, responses, profiles, features, stop_after)
+
+
+def weekly_report_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every listener's weekly report."""
+    m = landed_model(spark, data_dir)
+    return report.weekly_report(m.song, m.plays_with_artist, m.track_decades, _as_of(m, as_of))
+
+
+def report_text_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every listener's weekly report as a subject line and plain text."""
+    m = landed_model(spark, data_dir)
+    day = _as_of(m, as_of)
+    return report.render_text(
+        report.weekly_report(m.song, m.plays_with_artist, m.track_decades, day), day)
+
+
+def report_html_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every listener's weekly report as an HTML document."""
+    m = landed_model(spark, data_dir)
+    day = _as_of(m, as_of)
+    return report.render_html(
+        report.weekly_report(m.song, m.plays_with_artist, m.track_decades, day), day)
+
+
+def weekly_report_backfill_job(spark: SparkSession, data_dir: str, first=None,
+                               last=None) -> DataFrame:
+    """Every listener's weekly report for every past Sunday."""
+    m = landed_model(spark, data_dir)
+    return report.weekly_report_history(m.song, m.plays_with_artist, m.track_decades,
+                                        *_report_span(m, first, last))
+
+
+def weekly_email_run_job(spark: SparkSession, data_dir: str, as_of=None,
+                         workspace: str | None = None) -> DataFrame:
+    """The weekly job: load, then write every listener's report to the outbox."""
+    root = workspace or new_workspace(spark, "weekly")
+    wh = load.open_warehouse(spark, f"{root}/warehouse")
+    landed = Landed(spark, data_dir)
+    responses = landed.play_responses()
+    day = as_date(as_of) if as_of is not None else latest_run_date(responses)
+    return weekly.weekly_email_run(spark, wh, f"{root}/outbox", responses,
+                                   landed.artist_profiles(), landed.audio_features(), day,
+                                   landed.artist_searches())
+
+
+def metric_table_functions_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Register the five metric table functions and call them all from SQL."""
+    m = landed_model(spark, data_dir)
+    sql_functions.register_metric_functions(spark, m.song, m.plays_with_artist,
+                                            m.track_decades, _as_of(m, as_of))
+    return sql_functions.metric_function_results(spark)

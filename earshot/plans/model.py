@@ -24,8 +24,10 @@ class ListeningModel:
 
     def __init__(self, responses: DataFrame, profiles: DataFrame | None = None,
                  features: DataFrame | None = None, searches: DataFrame | None = None,
-                 inserted_at: dt.datetime | None = None):
+                 inserted_at: dt.datetime | None = None, items: DataFrame | None = None):
         self.responses = responses
+        if items is not None:
+            self.__dict__["items"] = items
         self.profiles = profiles
         self.features = features
         self.searches = searches

@@ -166,3 +166,15 @@ WAREHOUSE_TABLES = {
     "fact": (FACT, PLAY_KEY, ("play_date",)),
 }
 LOAD_ORDER = ("song", "album", "artist", "feature", "fact")
+
+# Landed items that cannot be loaded, kept apart from the warehouse tables.
+QUARANTINE = T.StructType([
+    T.StructField("listener_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("item_pos", T.IntegerType()),
+    T.StructField("played_at", T.StringType()),
+    T.StructField("track_name", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+QUARANTINE_KEY = ("listener_id", "fetched_at", "item_pos")
