@@ -35,11 +35,16 @@ def kept_plays(items: DataFrame) -> DataFrame:
     return keep_first(plays, PLAY_KEY, ["batch_id", "fetched_at", "item_pos"])
 
 
-def build_song(plays: DataFrame, inserted_at: dt.datetime | None = None) -> DataFrame:
-    """The song table (one row per play) from :func:`kept_plays`."""
+def build_song(plays: DataFrame, inserted_at: dt.datetime | None = None,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """The song table (one row per play) from :func:`kept_plays`.
+
+    ``keep`` names extra columns of ``plays`` to carry along (such as the
+    ``batch_id`` the play was first landed in).
+    """
     inserted = (F.lit(inserted_at).cast("timestamp_ntz") if inserted_at is not None
                 else F.localtimestamp())
-    return plays.select(
+    return plays.select(*keep, 
         "track_id", "track_name",
         F.col("duration_ms").alias("track_duration"),
         F.col("popularity").alias("track_popularity"),
@@ -48,8 +53,11 @@ def build_song(plays: DataFrame, inserted_at: dt.datetime | None = None) -> Data
         "listener_id", "play_date")
 
 
-def build_album(items: DataFrame) -> DataFrame:
-    """One row per album id, from its first valid item in landing order."""
+def build_album(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per album id, from its first valid item in landing order.
+
+    ``keep`` may name landing columns of that first item (such as ``batch_id``).
+    """
     album = F.col("album")
     albums = (items.where(album["id"].isNotNull())
               .select(album["id"].alias("album_id"), *LANDING_ORDER,
@@ -58,7 +66,7 @@ def build_album(items: DataFrame) -> DataFrame:
                       album["total_tracks"].try_cast("smallint").alias("total_tracks"),
                       web_url(album["external_urls"]).alias("url")))
     return keep_first(albums, ["album_id"], LANDING_ORDER,
-                      ["name", "release_date", "total_tracks", "url"])
+                      ["name", "release_date", "total_tracks", "url", *keep])
 
 
 def profile_genres(profiles: DataFrame) -> DataFrame:
@@ -77,16 +85,17 @@ def artist_credits(items: DataFrame) -> DataFrame:
                     web_url(F.col("credit.external_urls")).alias("url")))
 
 
-def build_artist(items: DataFrame, profiles: DataFrame) -> DataFrame:
+def build_artist(items: DataFrame, profiles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per credited artist id from its first credit, with catalogue genres.
 
     Genre is null for an artist without a catalogue record and '' for one whose
     record lists no genres.
     """
     credits = artist_credits(items).where(F.col("artist_id").isNotNull())
-    first = keep_first(credits, ["artist_id"], [*LANDING_ORDER, "artist_pos"], ["name", "url"])
+    first = keep_first(credits, ["artist_id"], [*LANDING_ORDER, "artist_pos"],
+                       ["name", "url", *keep])
     return first.join(profile_genres(profiles), "artist_id", "left").select(
-        "artist_id", "name", "url", "genre")
+        "artist_id", "name", "url", "genre", *keep)
 
 
 def played_tracks(items: DataFrame) -> DataFrame:
@@ -100,7 +109,7 @@ def lookup_features(items: DataFrame, features: DataFrame) -> DataFrame:
                          "id", "left_semi")
 
 
-def build_feature(items: DataFrame, features: DataFrame) -> DataFrame:
+def build_feature(items: DataFrame, features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per played track with a feature record; the earliest run wins.
 
     Measures become decimal(18,10); key and mode are copied. Features are reduced
@@ -109,14 +118,20 @@ def build_feature(items: DataFrame, features: DataFrame) -> DataFrame:
     """
     earliest = keep_first(features.where(F.col("id").isNotNull()), ["id"], ["batch_id"],
                           list(schemas.FEATURE_MEASURES))
-    played = earliest.join(played_tracks(items).withColumnRenamed("track_id", "id"),
-                           "id", "left_semi")
+    if keep:
+        first_items = keep_first(items.select(F.col("track_id").alias("id"), *LANDING_ORDER),
+                                 ["id"], LANDING_ORDER, list(keep))
+        played = earliest.join(first_items, "id")
+    else:
+        played = earliest.join(played_tracks(items).withColumnRenamed("track_id", "id"),
+                               "id", "left_semi")
     measures = [F.col(m).cast(schemas.MEASURE_DECIMAL).alias(m) if m in schemas.DECIMAL_MEASURES
                 else F.col(m) for m in schemas.FEATURE_MEASURES]
-    return played.select(*measures, F.col("id").alias("feature_id"))
+    return played.select(*measures, F.col("id").alias("feature_id"), *keep)
 
 
-def build_fact(plays: DataFrame, feature: DataFrame, artist: DataFrame) -> DataFrame:
+def build_fact(plays: DataFrame, feature: DataFrame, artist: DataFrame,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per play, linked by key to its album, first credited artist and features.
 
     A missing lookup leaves nulls; no play is ever dropped.
@@ -125,8 +140,8 @@ def build_fact(plays: DataFrame, feature: DataFrame, artist: DataFrame) -> DataF
                            F.col("feature_id"))
     genres = artist.select("artist_id", "genre")
     return (plays.select(*PLAY_KEY, "play_date", "album_id", "artist_id", "track_id",
-                         F.col("duration_ms").alias("duration_played"))
+                         F.col("duration_ms").alias("duration_played"), *keep)
             .join(feats, "track_id", "left")
             .join(genres, "artist_id", "left")
             .select("unique_identifier", "album_id", "artist_id", "feature_id",
-                    "duration_played", "loudness", "genre", "listener_id", "play_date"))
+                    "duration_played", "loudness", "genre", "listener_id", "play_date", *keep))

@@ -73,6 +73,23 @@ class ListeningModel:
         """A warehouse table by name: song, album, artist, feature or fact."""
         return getattr(self, name)
 
+    def table_with_landing_run(self, name: str) -> DataFrame:
+        """A warehouse table plus ``batch_id``: the run its first occurrence landed in."""
+        keep = ("batch_id",)
+        if name == "song":
+            return dims.build_song(self.plays, self.inserted_at, keep)
+        if name == "album":
+            return dims.build_album(self.items, keep)
+        if name == "artist":
+            return dims.build_artist(self.items, self._need(self.profiles, "artist profiles"),
+                                     keep)
+        if name == "feature":
+            return dims.build_feature(self.items, self._need(self.features, "audio features"),
+                                      keep)
+        if name == "fact":
+            return dims.build_fact(self.plays, self.feature, self.artist, keep)
+        raise ValueError(f"unknown table {name!r}")
+
     @staticmethod
     def _need(df: DataFrame | None, what: str) -> DataFrame:
         if df is None:

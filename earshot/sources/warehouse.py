@@ -111,6 +111,14 @@ class Warehouse:
         return (batch.join(self.stored_keys(name, batch), keys, "left_anti")
                 .select(*self.schema(name).names))
 
+    def new_rows_with(self, name: str, batch: DataFrame,
+                      extra: Sequence[str] = ()) -> DataFrame:
+        """As :meth:`new_rows`, keeping the ``extra`` columns of ``batch``."""
+        schema = self.schema(name)
+        typed = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema],
+                             *[c for c in extra if c not in schema.names])
+        return typed.join(self.stored_keys(name, typed), list(self.keys(name)), "left_anti")
+
     def insert_if_absent(self, name: str, batch: DataFrame,
                          extra: Sequence[str] = ()) -> tuple[int, DataFrame]:
         """Append the batch rows whose key is not stored; return (count, rows).
