@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from earshot import jobs
 from earshot.operators import reference_sql as sql
 
 from .compare import assert_same_rows, duck_rows, spark_rows
-from .conftest import duck_over
+from .conftest import data_root, duck_over
 
 CASES = {
     "flatten_plays": (jobs.flatten_plays_job, sql.FLATTEN_PLAYS_SQL),
@@ -38,6 +40,32 @@ CASES = {
                                 sql.TOP_DECADES_BY_LISTENER_SQL),
     "plays_by_decade": (jobs.plays_by_decade_job, sql.PLAYS_BY_DECADE_SQL),
     "latest_plays": (jobs.latest_plays_job, sql.LATEST_PLAYS_SQL),
+    "hours_history": (jobs.hours_history_job, sql.HOURS_HISTORY_SQL),
+    "top_tracks_history": (jobs.top_tracks_history_job, sql.TOP_TRACKS_HISTORY_SQL),
+    "duplicate_responses": (jobs.duplicate_responses_job, sql.DUPLICATE_RESPONSES_SQL),
+    "quarantine_plays": (jobs.quarantine_plays_job, sql.QUARANTINE_PLAYS_SQL),
+    "batch_validation": (jobs.batch_validation_job, sql.BATCH_VALIDATION_SQL),
+    "late_plays": (jobs.late_plays_job, sql.LATE_PLAYS_SQL),
+    "album_name_changes": (jobs.album_name_changes_job, sql.ALBUM_NAME_CHANGES_SQL),
+    "play_key_collisions": (jobs.play_key_collisions_job, sql.PLAY_KEY_COLLISIONS_SQL),
+    "unmatched_tracks": (jobs.unmatched_tracks_job, sql.UNMATCHED_TRACKS_SQL),
+    "unmatched_artists": (jobs.unmatched_artists_job, sql.UNMATCHED_ARTISTS_SQL),
+    "foreign_key_violations": (jobs.foreign_key_violations_job, sql.FOREIGN_KEY_VIOLATIONS_SQL),
+    "key_violations": (jobs.key_violations_job, sql.KEY_VIOLATIONS_SQL),
+    "resolve_artist_by_search": (jobs.resolve_artist_by_search_job,
+                                 sql.RESOLVE_ARTIST_BY_SEARCH_SQL),
+    "search_mismatches": (jobs.search_mismatches_job, sql.SEARCH_MISMATCHES_SQL),
+    "build_fact_positional": (jobs.build_fact_positional_job, sql.BUILD_FACT_POSITIONAL_SQL),
+    "fact_reconciliation": (jobs.fact_reconciliation_job, sql.FACT_RECONCILIATION_SQL),
+    "new_song_rows": (jobs.new_song_rows_job, sql.NEW_SONG_ROWS_SQL),
+    "new_album_rows": (jobs.new_album_rows_job, sql.NEW_ALBUM_ROWS_SQL),
+    "new_artist_rows": (jobs.new_artist_rows_job, sql.NEW_ARTIST_ROWS_SQL),
+    "new_feature_rows": (jobs.new_feature_rows_job, sql.NEW_FEATURE_ROWS_SQL),
+    "new_fact_rows": (jobs.new_fact_rows_job, sql.NEW_FACT_ROWS_SQL),
+    "new_fact_rows_all_keys": (jobs.new_fact_rows_all_keys_job, sql.NEW_FACT_ROWS_ALL_KEYS_SQL),
+    "etl_load": (jobs.etl_load_job, sql.ETL_LOAD_SQL),
+    "load_increment": (jobs.load_increment_job, sql.LOAD_INCREMENT_SQL),
+    "rerun_load": (jobs.rerun_load_job, sql.RERUN_LOAD_SQL),
 }
 
 DROP_COLUMNS = {"build_song": ["date_time_inserted"]}
@@ -46,10 +74,29 @@ DROP_COLUMNS = {"build_song": ["date_time_inserted"]}
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, name, folder):
-    import os
-    from .conftest import data_root
     path = os.path.join(data_root(), folder)
     job, statement = CASES[name]
     df = job(spark, path)
     df = df.drop(*DROP_COLUMNS.get(name, []))
     assert_same_rows(spark_rows(df), duck_rows(duck_over(path), statement))
+
+
+APPROX = {
+    "approx_track_reach": (jobs.approx_track_reach_job, sql.APPROX_EXACT_TRACK_REACH_SQL),
+    "approx_active_listeners": (jobs.approx_active_listeners_job,
+                                sql.APPROX_EXACT_ACTIVE_LISTENERS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(APPROX))
+def test_estimates_within_five_percent_of_exact(spark, name, folder):
+    path = os.path.join(data_root(), folder)
+    job, statement = APPROX[name]
+    got = {tuple(r)[0]: tuple(r)[1:] for r in job(spark, path).collect()}
+    exact = {r[0]: r[1:] for r in duck_over(path).execute(statement).fetchall()}
+    assert set(got) == set(exact)
+    for key, (listeners, *rest) in exact.items():
+        estimate = got[key][0]
+        assert estimate >= 1 and abs(estimate - listeners) <= 0.05 * listeners
+        assert list(got[key][1:]) == rest
