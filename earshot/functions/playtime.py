@@ -18,36 +18,40 @@ LISTENING_ZONE = "America/Chicago"
 
 # Accepted shape of a landed play time: UTC with a Z suffix, optional fraction.
 _INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
-_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]X"
-_WALL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]'Z'"
+_MILLIS_TEXT_LENGTH = len("2024-01-14T03:00:00.500Z")
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _to_millis_text(text) -> Column:
+def _to_millis_text(text: Column) -> Column:
     """Cut any fraction beyond milliseconds (rounding down), keeping the Z."""
-    return F.regexp_replace(_col(text), r"(\.\d{3})\d+Z$", "$1Z")
+    return F.when(F.length(text) > _MILLIS_TEXT_LENGTH,
+                  F.regexp_replace(text, r"(\.\d{3})\d+Z$", "$1Z")).otherwise(text)
 
 
 def played_utc(text) -> Column:
-    """The play instant (timestamp), or null when the text is not a UTC instant."""
-    t = _col(text)
-    return F.when(t.rlike(_INSTANT_SHAPE),
-                  F.try_to_timestamp(_to_millis_text(t), F.lit(_INSTANT_FORMAT)))
-
+    """The play instant (timestamp), or null when the text is not a UTC instant.
 
-def is_valid_played_at(text) -> Column:
-    """True when the text is an ISO-8601 UTC instant that names a real time."""
-    return F.coalesce(played_utc(text).isNotNull(), F.lit(False))
+    Spark's own ISO-8601 cast does the parsing; the explicit Z makes the result
+    independent of the session time zone.
+    """
+    t = _col(text)
+    return F.when(t.rlike(_INSTANT_SHAPE), _to_millis_text(t).try_cast("timestamp"))
 
 
 def utc_wall_clock(text) -> Column:
     """The instant as a zone-less UTC wall-clock timestamp, to the millisecond."""
     t = _col(text)
-    return F.when(is_valid_played_at(t),
-                  F.to_timestamp_ntz(_to_millis_text(t), F.lit(_WALL_FORMAT)))
+    cut = _to_millis_text(t)
+    return F.when(t.rlike(_INSTANT_SHAPE),
+                  F.left(cut, F.length(cut) - 1).try_cast("timestamp_ntz"))
+
+
+def is_valid_played_at(text) -> Column:
+    """True when the text is an ISO-8601 UTC instant that names a real time."""
+    return F.coalesce(utc_wall_clock(text).isNotNull(), F.lit(False))
 
 
 def local_time(text, zone: str = LISTENING_ZONE) -> Column:

@@ -52,11 +52,19 @@ def _as_of(model: ListeningModel, as_of) -> dt.date:
     return as_date(as_of) if as_of is not None else latest_run_date(model.responses)
 
 
+def week_model(spark: SparkSession, data_dir: str, as_of=None, until=None,
+               days: int = 7) -> tuple[ListeningModel, dt.date]:
+    """The model restricted to the plays a trailing-week metric can see, and as_of."""
+    m = landed_model(spark, data_dir)
+    day = _as_of(m, as_of)
+    return m.restricted(day - dt.timedelta(days=days), until), day
+
+
 # --- flattening and the star schema ---------------------------------------------
 
 def flatten_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed item flattened, in response order."""
-    return flatten_plays(Landed(spark, data_dir).play_responses())
+    return flatten_plays(landed_model(spark, data_dir).responses)
 
 
 def play_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,78 +125,78 @@ def track_decades_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tracks_job(spark: SparkSession, data_dir: str, as_of=None, until=None) -> DataFrame:
     """The five most played titles of the week before ``as_of``."""
-    m = landed_model(spark, data_dir)
-    return metrics.top_tracks(m.song, _as_of(m, as_of), until=until)
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.top_tracks(m.song, day, until=until)
 
 
 def top_tracks_by_listener_job(spark: SparkSession, data_dir: str, as_of=None,
                                until=None) -> DataFrame:
     """Each listener's five most played titles of the week."""
-    m = landed_model(spark, data_dir)
-    return metrics.top_tracks(m.song, _as_of(m, as_of), until=until, by=["listener_id"])
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.top_tracks(m.song, day, until=until, by=["listener_id"])
 
 
 def total_hours_job(spark: SparkSession, data_dir: str, as_of=None, until=None) -> DataFrame:
     """Hours listened in the week, all listeners together."""
-    m = landed_model(spark, data_dir)
-    return metrics.total_hours(m.song, _as_of(m, as_of), until=until)
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.total_hours(m.song, day, until=until)
 
 
 def total_hours_by_listener_job(spark: SparkSession, data_dir: str, as_of=None,
                                 until=None) -> DataFrame:
     """Hours each listener listened in the week."""
-    m = landed_model(spark, data_dir)
-    return metrics.total_hours(m.song, _as_of(m, as_of), until=until, by=["listener_id"])
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.total_hours(m.song, day, until=until, by=["listener_id"])
 
 
 def top_track_artists_job(spark: SparkSession, data_dir: str, as_of=None,
                           until=None) -> DataFrame:
     """The ten most played title and artist pairs of the week."""
-    m = landed_model(spark, data_dir)
-    return metrics.top_track_artists(m.plays_with_artist, _as_of(m, as_of), until=until)
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.top_track_artists(m.plays_with_artist, day, until=until)
 
 
 def top_track_artists_by_listener_job(spark: SparkSession, data_dir: str, as_of=None,
                                       until=None) -> DataFrame:
     """Each listener's ten most played title and artist pairs of the week."""
-    m = landed_model(spark, data_dir)
-    return metrics.top_track_artists(m.plays_with_artist, _as_of(m, as_of), until=until,
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.top_track_artists(m.plays_with_artist, day, until=until,
                                      by=["listener_id"])
 
 
 def top_artists_job(spark: SparkSession, data_dir: str, as_of=None, until=None) -> DataFrame:
     """The ten artist names with most plays in the week."""
-    m = landed_model(spark, data_dir)
-    return metrics.top_artists(m.plays_with_artist, _as_of(m, as_of), until=until)
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.top_artists(m.plays_with_artist, day, until=until)
 
 
 def top_artists_by_listener_job(spark: SparkSession, data_dir: str, as_of=None,
                                 until=None) -> DataFrame:
     """Each listener's ten artist names with most plays in the week."""
-    m = landed_model(spark, data_dir)
-    return metrics.top_artists(m.plays_with_artist, _as_of(m, as_of), until=until,
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.top_artists(m.plays_with_artist, day, until=until,
                                by=["listener_id"])
 
 
 def top_decades_job(spark: SparkSession, data_dir: str, as_of=None, until=None) -> DataFrame:
     """Plays of the week per release decade, most played first."""
-    m = landed_model(spark, data_dir)
-    return metrics.top_decades(m.track_decades, _as_of(m, as_of), until=until)
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.top_decades(m.track_decades, day, until=until)
 
 
 def top_decades_by_listener_job(spark: SparkSession, data_dir: str, as_of=None,
                                 until=None) -> DataFrame:
     """Each listener's plays of the week per release decade."""
-    m = landed_model(spark, data_dir)
-    return metrics.top_decades(m.track_decades, _as_of(m, as_of), until=until,
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.top_decades(m.track_decades, day, until=until,
                                by=["listener_id"])
 
 
 def plays_by_decade_job(spark: SparkSession, data_dir: str, as_of=None,
                         until=None) -> DataFrame:
     """Plays of the week per release decade, by label descending."""
-    m = landed_model(spark, data_dir)
-    return metrics.plays_by_decade(m.track_decades, _as_of(m, as_of), until=until)
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.plays_by_decade(m.track_decades, day, until=until)
 
 
 def latest_plays_job(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
@@ -216,12 +224,12 @@ def middle_run(responses: DataFrame) -> int:
 
 def duplicate_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses landed more than once."""
-    return quality.duplicate_responses(Landed(spark, data_dir).play_responses())
+    return quality.duplicate_responses(landed_model(spark, data_dir).responses)
 
 
 def quarantine_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that cannot be loaded, with the reason."""
-    return quality.quarantine_plays(Landed(spark, data_dir).play_responses())
+    return quality.quarantine_plays(landed_model(spark, data_dir).responses)
 
 
 def batch_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,8 +361,8 @@ def new_fact_rows_all_keys_job(spark: SparkSession, data_dir: str,
 def approx_track_reach_job(spark: SparkSession, data_dir: str, as_of=None,
                            until=None) -> DataFrame:
     """Estimated distinct listeners per track in the week."""
-    m = landed_model(spark, data_dir)
-    return approx.approx_track_reach(m.plays, _as_of(m, as_of), until)
+    m, day = week_model(spark, data_dir, as_of, until)
+    return approx.approx_track_reach(m.plays, day, until)
 
 
 def approx_active_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,17 +378,23 @@ def _report_span(m: ListeningModel, first, last) -> tuple[dt.date, dt.date]:
     return as_date(first), as_date(last)
 
 
+def _history_model(spark: SparkSession, data_dir: str, first, last):
+    m = landed_model(spark, data_dir)
+    first, last = _report_span(m, first, last)
+    return m.restricted(first - dt.timedelta(days=7), last + dt.timedelta(days=1)), first, last
+
+
 def hours_history_job(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
     """Weekly hours of every listener for every Sunday report date."""
-    m = landed_model(spark, data_dir)
-    return history.hours_history(m.song, *_report_span(m, first, last))
+    m, first, last = _history_model(spark, data_dir, first, last)
+    return history.hours_history(m.song, first, last)
 
 
 def top_tracks_history_job(spark: SparkSession, data_dir: str, first=None,
                            last=None) -> DataFrame:
     """Weekly top-five titles of every listener for every Sunday report date."""
-    m = landed_model(spark, data_dir)
-    return history.top_tracks_history(m.song, *_report_span(m, first, last))
+    m, first, last = _history_model(spark, data_dir, first, last)
+    return history.top_tracks_history(m.song, first, last)
 
 
 # --- loads, reports and the weekly job -------------------------------------------
@@ -416,34 +430,38 @@ def rerun_load_job(spark: SparkSession, data_dir: str, stop_after: str = "album"
     return load.rerun_after_stop(spark, wh, responses, profiles, features, stop_after)
 
 
+def _weekly_report(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, dt.date]:
+    m = landed_model(spark, data_dir)
+    day = _as_of(m, as_of)
+    week = m.restricted(day - dt.timedelta(days=7))
+    listeners = m.items.select("listener_id")
+    return report.weekly_report(week.song, week.plays_with_artist, week.track_decades, day,
+                                listeners=listeners), day
+
+
 def weekly_report_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every listener's weekly report."""
-    m = landed_model(spark, data_dir)
-    return report.weekly_report(m.song, m.plays_with_artist, m.track_decades, _as_of(m, as_of))
+    return _weekly_report(spark, data_dir, as_of)[0]
 
 
 def report_text_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every listener's weekly report as a subject line and plain text."""
-    m = landed_model(spark, data_dir)
-    day = _as_of(m, as_of)
-    return report.render_text(
-        report.weekly_report(m.song, m.plays_with_artist, m.track_decades, day), day)
+    rep, day = _weekly_report(spark, data_dir, as_of)
+    return report.render_text(rep, day)
 
 
 def report_html_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every listener's weekly report as an HTML document."""
-    m = landed_model(spark, data_dir)
-    day = _as_of(m, as_of)
-    return report.render_html(
-        report.weekly_report(m.song, m.plays_with_artist, m.track_decades, day), day)
+    rep, day = _weekly_report(spark, data_dir, as_of)
+    return report.render_html(rep, day)
 
 
 def weekly_report_backfill_job(spark: SparkSession, data_dir: str, first=None,
                                last=None) -> DataFrame:
     """Every listener's weekly report for every past Sunday."""
-    m = landed_model(spark, data_dir)
+    m, first, last = _history_model(spark, data_dir, first, last)
     return report.weekly_report_history(m.song, m.plays_with_artist, m.track_decades,
-                                        *_report_span(m, first, last))
+                                        first, last)
 
 
 def weekly_email_run_job(spark: SparkSession, data_dir: str, as_of=None,
@@ -461,7 +479,7 @@ def weekly_email_run_job(spark: SparkSession, data_dir: str, as_of=None,
 
 def metric_table_functions_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Register the five metric table functions and call them all from SQL."""
-    m = landed_model(spark, data_dir)
+    m, day = week_model(spark, data_dir, as_of)
     sql_functions.register_metric_functions(spark, m.song, m.plays_with_artist,
-                                            m.track_decades, _as_of(m, as_of))
+                                            m.track_decades, day)
     return sql_functions.metric_function_results(spark)

@@ -214,7 +214,7 @@ SELECT {lead}CAST(rank AS INTEGER) AS rank, {outs}, {measure} FROM (
 {limit}"""
 
 
-def _hours_expr(ms: str = "track_duration") -> str:
+def hours_expr(ms: str = "track_duration") -> str:
     return f"CAST(((sum({ms}) + 18000) // 36000) / 100.0 AS DECIMAL(38,2))"
 
 
@@ -222,7 +222,7 @@ def _hours(by: bool) -> str:
     lead = "listener_id, " if by else ""
     group = "GROUP BY listener_id" if by else ""
     return f"""
-SELECT {lead}{_hours_expr()} AS total_time_listened_hrs
+SELECT {lead}{hours_expr()} AS total_time_listened_hrs
 FROM song WHERE {_window()} {group}"""
 
 
@@ -285,7 +285,7 @@ def _tagged(source: str) -> str:
 
 
 HOURS_HISTORY_SQL = with_ctes(METRIC_BASE, REPORT_DATES_SQL) + f"""
-SELECT listener_id, as_of, {_hours_expr()} AS total_time_listened_hrs, count(*) AS plays
+SELECT listener_id, as_of, {hours_expr()} AS total_time_listened_hrs, count(*) AS plays
 FROM {_tagged('song')} GROUP BY listener_id, as_of"""
 
 TOP_TRACKS_HISTORY_SQL = with_ctes(METRIC_BASE, REPORT_DATES_SQL) + _top(
@@ -547,15 +547,15 @@ UNION ALL SELECT 'fact', count(*) FROM i_fact i WHERE NOT EXISTS (
 # --- whole loads: rows per table, per landing run and per listener and date ----------
 
 
-def _table_counts(column: str, skip: tuple[str, ...] = ()) -> str:
+def table_counts(column: str, skip: tuple[str, ...] = ()) -> str:
     parts = [f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS {column}" if t in skip
              else f"SELECT '{t}' AS table_name, count(*) AS {column} FROM {t}"
              for t in ("song", "album", "artist", "feature", "fact")]
     return "\nUNION ALL ".join(parts)
 
 
-ETL_LOAD_SQL = with_ctes(ctes(STAR)) + _table_counts("rows_inserted")
-RERUN_LOAD_SQL = with_ctes(ctes(STAR)) + _table_counts("rows_inserted", ("song", "album"))
+ETL_LOAD_SQL = with_ctes(ctes(STAR)) + table_counts("rows_inserted")
+RERUN_LOAD_SQL = with_ctes(ctes(STAR)) + table_counts("rows_inserted", ("song", "album"))
 APPROX_EXACT_TRACK_REACH_SQL = with_ctes(METRIC_BASE) + f"""
 SELECT track_id, count(DISTINCT listener_id) AS listeners FROM song
 WHERE {_window()} GROUP BY track_id"""

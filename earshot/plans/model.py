@@ -10,10 +10,12 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.operators import dimensions as dims
 from earshot.operators import metrics
 from earshot.operators.flatten import valid_items
+from earshot.operators.relational import spread_over_cores
 
 
 class ListeningModel:
@@ -25,7 +27,7 @@ class ListeningModel:
     def __init__(self, responses: DataFrame, profiles: DataFrame | None = None,
                  features: DataFrame | None = None, searches: DataFrame | None = None,
                  inserted_at: dt.datetime | None = None, items: DataFrame | None = None):
-        self.responses = responses
+        self.responses = spread_over_cores(responses)
         if items is not None:
             self.__dict__["items"] = items
         self.profiles = profiles
@@ -69,6 +71,29 @@ class ListeningModel:
     def track_decades(self) -> DataFrame:
         return metrics.track_decades(self.fact, self.album, self.song)
 
+    def restricted(self, start: dt.datetime | dt.date, end: dt.datetime | None = None
+                   ) -> "ListeningModel":
+        """A model whose plays are cut to local times from ``start`` to ``end``.
+
+        Every item of one play key shares its local second, so keeping the items
+        whose second lies in the range keeps whole keys and the same first item
+        per key: the plays in the range are exactly those of the full model.
+        Items outside the range never reach the key shuffle, so a weekly metric
+        costs one week of data, not the whole history. Albums and artists (first
+        versions over all items) still come from the full model.
+        """
+        start_ts = F.lit(start).cast("timestamp_ntz")
+        cond = F.col("local_time") >= start_ts
+        if end is not None:
+            cond = cond & (F.col("local_seconds")
+                           <= F.unix_timestamp(F.lit(end).cast("timestamp_ntz")))
+        child = ListeningModel(self.responses, self.profiles, self.features, self.searches,
+                               self.inserted_at, items=self.items.where(cond))
+        child.__dict__["album"] = self.album
+        if self.profiles is not None:
+            child.__dict__["artist"] = self.artist
+        return child
+
     def table(self, name: str) -> DataFrame:
         """A warehouse table by name: song, album, artist, feature or fact."""
         return getattr(self, name)

@@ -60,16 +60,17 @@ def _assemble(population: DataFrame, song: DataFrame, pwa: DataFrame, decades: D
 
 
 def weekly_report(song: DataFrame, pwa: DataFrame, decades: DataFrame, as_of,
-                  until=None) -> DataFrame:
+                  until=None, listeners: DataFrame | None = None) -> DataFrame:
     """Every listener's report for the week before ``as_of``.
 
-    Listeners with no play in the week still get a row, with 0.00 hours and
-    empty sections.
+    ``listeners`` (one ``listener_id`` column) names who gets a report; by
+    default every listener of ``song``. Listeners with no play in the week
+    still get a row, with 0.00 hours and empty sections.
     """
     def window(df: DataFrame) -> DataFrame:
         return df.where(in_trailing_window("date_time_played", as_of, 7, until))
 
-    population = song.select("listener_id").distinct()
+    population = (song if listeners is None else listeners).select("listener_id").distinct()
     report = _assemble(population, window(song), window(pwa), window(decades), ["listener_id"])
     return report.select("listener_id", report_period(as_date(as_of)).alias("period"),
                          "total_hours", *SECTIONS)

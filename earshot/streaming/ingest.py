@@ -93,23 +93,36 @@ class StreamingLoad:
             new = self.warehouse.new_rows_with(name, model.table_with_landing_run(name),
                                                ("batch_id",))
             pending[name] = new.checkpoint(eager=True)
-        self._log_once(epoch_id, pending)
+        logged = self._log_once(epoch_id, pending)
         self.warehouse.insert_if_absent(QUARANTINE, quarantine_plays(batch))
         for name in schemas.LOAD_ORDER:
-            self.warehouse.insert_if_absent(name, pending[name].drop("batch_id"))
+            # Pending rows were checked against the tables before any append of this
+            # attempt, and no table's key check depends on another table, so they
+            # are appended as they are. A replayed epoch recomputes them afresh.
+            has_rows = logged.get(name, 0) > 0 if logged is not None \
+                else not pending[name].isEmpty()
+            if has_rows:
+                self.warehouse.append(name, pending[name].drop("batch_id"))
         if self.keep_daily_hours:
             self._refresh_daily_hours(model.plays)
 
-    def _log_once(self, epoch_id: int, pending: dict[str, DataFrame]) -> None:
+    def _log_once(self, epoch_id: int, pending: dict[str, DataFrame]) -> dict | None:
+        """Write the epoch's rows per (landing run, table) unless already written.
+
+        Returns the rows per table when this call wrote the log, else None (a
+        replayed epoch keeps the counts of its first attempt).
+        """
         target = f"{self.log_path()}/epoch={epoch_id}"
         if path_exists(self.spark, target):
-            return
+            return None
         counts = None
         for name, rows in pending.items():
             part = (rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
                     .withColumn("table_name", F.lit(name)))
             counts = part if counts is None else counts.unionByName(part)
         counts.select("batch_id", "table_name", "rows").coalesce(1).write.parquet(target)
+        written = self.spark.read.parquet(target).groupBy("table_name").agg(F.sum("rows"))
+        return {name: total for name, total in written.collect()}
 
     def _refresh_daily_hours(self, plays: DataFrame) -> None:
         """Recompute the daily totals of every date the micro-batch has plays on.
