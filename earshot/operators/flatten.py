@@ -54,11 +54,20 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def valid_items(responses: DataFrame) -> DataFrame:
     """Valid items with their play time, local time and play key derived.
 
-    Keeps the nested album and the credited artists for the dimensions.
+    The times are derived inside the array, before the explode, so each landed
+    text is parsed once even when later filters (validity, a time range) refer
+    to the result: a filter on a generated column cannot be pushed below the
+    generator and re-evaluate the parse. Keeps the nested album and the
+    credited artists for the dimensions.
     """
-    items = explode_items(responses).where(item_is_valid())
+    timed = F.transform("items", lambda i: F.struct(
+        i["played_at"].alias("played_at"), i["track"].alias("track"),
+        played_utc(i["played_at"]).alias("played_utc"),
+        local_time(i["played_at"]).alias("local_time")))
+    items = (responses.select("listener_id", "batch_id", "fetched_at",
+                              F.posexplode(timed).alias("item_pos", "item"))
+             .where(F.col("item.track.id").isNotNull() & F.col("item.local_time").isNotNull()))
     track = F.col("item.track")
-    local = local_time(F.col("item.played_at"))
     return (items
             .select("listener_id", "batch_id", "fetched_at", "item_pos",
                     F.col("item.played_at").alias("played_at"),
@@ -68,8 +77,8 @@ def valid_items(responses: DataFrame) -> DataFrame:
                     track["popularity"].alias("popularity"),
                     track["album"].alias("album"),
                     track["artists"].alias("artists"),
-                    played_utc(F.col("item.played_at")).alias("played_utc"),
-                    local.alias("local_time"))
+                    F.col("item.played_utc").alias("played_utc"),
+                    F.col("item.local_time").alias("local_time"))
             .withColumn("local_seconds", local_epoch_seconds("local_time"))
             .withColumn("unique_identifier", play_identifier("track_id", "local_seconds"))
             .withColumn("play_date", F.to_date("local_time")))
