@@ -8,6 +8,8 @@ reads the outbox.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,33 @@ OUTBOX_SCHEMA = ("listener_id bigint, subject string, text string, html string,
                  "as_of date")
 
 
+def week_partitions(df: DataFrame, as_of, until=None, days: int = 7) -> DataFrame:
+    """Rows of the ``play_date`` partitions a trailing-week window can touch.
+
+    A play strictly after midnight of ``as_of - days`` has a local date on or
+    after that day, so this partition filter only drops rows the window would
+    drop anyway, and the Parquet scan opens one week of partitions.
+    """
+    day = as_date(as_of)
+    cond = F.col("play_date") >= F.lit(day - dt.timedelta(days=days))
+    if until is not None:
+        cond = cond & (F.col("play_date") <= F.to_date(F.lit(until).cast("timestamp_ntz")))
+    return df.where(cond)
+
+
 def report_from_warehouse(warehouse: Warehouse, as_of, until=None) -> DataFrame:
-    """The weekly report computed from the stored tables."""
-    song, fact = warehouse.read("song"), warehouse.read("fact")
+    """The weekly report computed from the stored tables.
+
+    Song and fact are read only for the week's play dates; every listener with
+    any stored play still gets a report row.
+    """
+    song = week_partitions(warehouse.read("song"), as_of, until)
+    fact = week_partitions(warehouse.read("fact"), as_of, until)
     artist, album = warehouse.read("artist"), warehouse.read("album")
     pwa = metrics.plays_with_artist(fact, song, artist)
     decades = metrics.track_decades(fact, album, song)
-    return weekly_report(song, pwa, decades, as_of, until)
+    listeners = warehouse.read("song").select("listener_id")
+    return weekly_report(song, pwa, decades, as_of, until, listeners=listeners)
 
 
 def outbox_rows(report: DataFrame, as_of) -> DataFrame:
