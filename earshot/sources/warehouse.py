@@ -72,6 +72,30 @@ class Warehouse:
                  .parquet(self.path(name)))
         return self
 
+    def register(self, namespace: str) -> list[str]:
+        """Declare the stored tables in Spark's catalog under ``namespace``.
+
+        Tables are external (their files stay where they are) and partitioned
+        tables have their existing partitions recovered, so SQL users can query
+        ``namespace.song`` and friends. Returns the qualified table names.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        names = []
+        for name in self.tables:
+            if not self.exists(name):
+                continue
+            qualified = f"{namespace}.{name}"
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                                for f in self.schema(name))
+            parts = self.partitions(name)
+            partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet"
+                           f"{partitioned} LOCATION '{self.path(name)}'")
+            if parts:
+                self.spark.catalog.recoverPartitions(qualified)
+            names.append(qualified)
+        return names
+
     def read(self, name: str) -> DataFrame:
         """A stored table, read with its declared schema (empty if not created)."""
         schema = self.schema(name)

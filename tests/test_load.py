@@ -134,3 +134,14 @@ def test_conform_rejects_missing_columns(spark):
     bad = spark.createDataFrame([("x",)], "album_id string")
     with pytest.raises(ValueError):
         wh.append("album", bad)
+
+
+def test_tables_registered_in_the_catalog(spark):
+    wh = load.open_warehouse(spark, fresh_root())
+    load.etl_load(spark, wh, golden.golden_responses(spark), golden.profiles_df(spark),
+                  golden.features_df(spark))
+    names = wh.register("listening_test")
+    assert "listening_test.fact" in names
+    assert spark.sql("SELECT count(*) FROM listening_test.song").first()[0] == 6
+    dates = spark.sql("SELECT count(DISTINCT play_date) FROM listening_test.fact").first()[0]
+    assert dates == 4
