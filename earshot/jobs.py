@@ -483,3 +483,18 @@ def metric_table_functions_job(spark: SparkSession, data_dir: str, as_of=None) -
     sql_functions.register_metric_functions(spark, m.song, m.plays_with_artist,
                                             m.track_decades, day)
     return sql_functions.metric_function_results(spark)
+
+
+# --- reports on columns the load stores but the weekly report leaves out ----------
+
+def top_genres_job(spark: SparkSession, data_dir: str, as_of=None, until=None) -> DataFrame:
+    """The ten genres with most plays in the week (by the first credited artist)."""
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.top_genres(m.fact, m.song, day, until=until)
+
+
+def audio_profile_by_listener_job(spark: SparkSession, data_dir: str, as_of=None,
+                                  until=None) -> DataFrame:
+    """Each listener's average audio measures over the week's plays."""
+    m, day = week_model(spark, data_dir, as_of, until)
+    return metrics.audio_profile(m.fact, m.song, m.feature, day, until=until)

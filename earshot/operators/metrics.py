@@ -125,3 +125,37 @@ def latest_plays(song: DataFrame, n: int = 50) -> DataFrame:
     ranked = top_k(song, "played_utc", ["unique_identifier"], n, ["listener_id"])
     return ranked.select("listener_id", F.col("rank").cast("int"), "unique_identifier",
                          "track_id", "track_name", "date_time_played")
+
+
+def top_genres(fact: DataFrame, song: DataFrame, as_of, k: int = 10, until=None,
+               by: Sequence[str] = ()) -> DataFrame:
+    """``rank, genre, times_played``: plays per genre of the first credited artist.
+
+    A play counts once for each genre of its artist; artists without genres or
+    without a catalogue record contribute nothing.
+    """
+    plays = (fact.where(F.col("genre").isNotNull() & (F.col("genre") != ""))
+             .select(*PLAY_KEY, "genre")
+             .join(song.select(*PLAY_KEY, "date_time_played"), PLAY_KEY))
+    genres = (_window(plays, as_of, until)
+              .select(*by, F.explode(F.split("genre", ", ")).alias("genre")))
+    counts = genres.groupBy(*by, "genre").agg(F.count(F.lit(1)).cast("int").alias("times_played"))
+    return top_k(counts, "times_played", ["genre"], k, by).select(
+        *by, F.col("rank").cast("int"), "genre", "times_played")
+
+
+AUDIO_MEASURES = ("danceability", "energy", "valence", "tempo")
+
+
+def audio_profile(fact: DataFrame, song: DataFrame, feature: DataFrame, as_of, until=None,
+                  by: Sequence[str] = ("listener_id",)) -> DataFrame:
+    """Average danceability, energy, valence and tempo of the week's plays.
+
+    Only plays whose track has audio features count; ``plays`` says how many.
+    """
+    plays = (fact.where(F.col("feature_id").isNotNull()).select(*PLAY_KEY, "feature_id")
+             .join(song.select(*PLAY_KEY, "date_time_played"), PLAY_KEY)
+             .join(feature.select("feature_id", *AUDIO_MEASURES), "feature_id"))
+    return (_window(plays, as_of, until).groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 *[F.avg(m).cast("double").alias(m) for m in AUDIO_MEASURES]))

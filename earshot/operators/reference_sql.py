@@ -563,3 +563,25 @@ WHERE {_window()} GROUP BY track_id"""
 APPROX_EXACT_ACTIVE_LISTENERS_SQL = with_ctes(METRIC_BASE) + """
 SELECT play_date, count(DISTINCT listener_id) AS listeners, count(*) AS plays
 FROM song GROUP BY play_date"""
+
+# --- genres and audio measures of the week ----------------------------------------
+
+TOP_GENRES_SQL = with_ctes(METRIC_STAR) + """,
+genre_plays AS (
+  SELECT unnest(string_split(f.genre, ', ')) AS genre
+  FROM fact f JOIN song s USING (listener_id, unique_identifier)
+  WHERE f.genre IS NOT NULL AND f.genre <> ''
+    AND s.date_time_played > CAST((SELECT d FROM as_of) - INTERVAL 7 DAY AS TIMESTAMP))
+SELECT CAST(rank AS INTEGER) AS rank, genre, times_played FROM (
+  SELECT *, row_number() OVER (ORDER BY times_played DESC, genre ASC NULLS LAST) AS rank
+  FROM (SELECT genre, CAST(count(*) AS INTEGER) AS times_played FROM genre_plays
+        GROUP BY genre))
+WHERE rank <= 10"""
+
+AUDIO_PROFILE_BY_LISTENER_SQL = with_ctes(METRIC_STAR) + f"""
+SELECT f.listener_id, count(*) AS plays, avg(ft.danceability) AS danceability,
+       avg(ft.energy) AS energy, avg(ft.valence) AS valence, avg(ft.tempo) AS tempo
+FROM fact f JOIN song s USING (listener_id, unique_identifier)
+JOIN feature ft ON ft.feature_id = f.feature_id
+WHERE {_window('s.date_time_played')}
+GROUP BY f.listener_id"""

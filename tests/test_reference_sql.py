@@ -66,6 +66,9 @@ CASES = {
     "etl_load": (jobs.etl_load_job, sql.ETL_LOAD_SQL),
     "load_increment": (jobs.load_increment_job, sql.LOAD_INCREMENT_SQL),
     "rerun_load": (jobs.rerun_load_job, sql.RERUN_LOAD_SQL),
+    "top_genres": (jobs.top_genres_job, sql.TOP_GENRES_SQL),
+    "audio_profile_by_listener": (jobs.audio_profile_by_listener_job,
+                                  sql.AUDIO_PROFILE_BY_LISTENER_SQL),
 }
 
 DROP_COLUMNS = {"build_song": ["date_time_inserted"]}
