@@ -44,15 +44,19 @@ def require_plays(items: DataFrame) -> None:
 
 def prepare(responses: DataFrame, profiles: DataFrame, features: DataFrame,
             searches: DataFrame | None = None, genre_source: str = "id") -> ListeningModel:
-    """The model of one load, with its valid items checkpointed once.
+    """The model of one load, with its valid items and kept plays checkpointed.
 
     Every table of the load reads the same flattened items, so they are
     materialised in the shared checkpoint folder instead of re-reading and
-    re-flattening the responses five times.
+    re-flattening the responses five times; the checkpoints also cut the
+    lineage, so a lost executor never forces the whole flattening to rerun.
     """
     model = ListeningModel(responses, profiles, features, searches)
     items = model.items.checkpoint(eager=True)
     model = ListeningModel(responses, profiles, features, searches, items=items)
+    # Song and fact both start from the kept plays; materialising them once
+    # keeps the load to a single play-key shuffle.
+    model.__dict__["plays"] = model.plays.checkpoint(eager=True)
     if genre_source == "search":
         if searches is None:
             raise ValueError("genre_source='search' needs the landed artist searches")

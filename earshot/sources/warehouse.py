@@ -104,8 +104,18 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
+        """Append rows; partitioned tables get few, evenly sized files per partition.
+
+        The ``rebalance`` hint lets adaptive execution group each partition's rows
+        into few tasks, splitting a partition that is too big (a very busy day)
+        and merging small ones, instead of every task writing a small file into
+        every partition it touches.
+        """
         rows = conform_to_table(rows, self.schema(name))
-        rows.write.mode("append").partitionBy(*self.partitions(name)).parquet(self.path(name))
+        parts = self.partitions(name)
+        if parts:
+            rows = rows.hint("rebalance", *parts)
+        rows.write.mode("append").partitionBy(*parts).parquet(self.path(name))
 
     def stored_keys(self, name: str, batch: DataFrame) -> DataFrame:
         """Stored keys that rows of ``batch`` could collide with.
