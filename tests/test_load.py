@@ -145,3 +145,16 @@ def test_tables_registered_in_the_catalog(spark):
     assert spark.sql("SELECT count(*) FROM listening_test.song").first()[0] == 6
     dates = spark.sql("SELECT count(DISTINCT play_date) FROM listening_test.fact").first()[0]
     assert dates == 4
+
+
+def test_genres_by_name_search_when_asked(spark):
+    wh = load.open_warehouse(spark, fresh_root())
+    searches = golden.searches_df(spark, {"Amber": "a1", "Birch": "a3", "Cedar": None,
+                                          "Dune": "a4"})
+    load.etl_load(spark, wh, golden.golden_responses(spark), golden.profiles_df(spark),
+                  golden.features_df(spark), searches, genre_source="search")
+    genres = {r.artist_id: r.genre for r in wh.read("artist").collect()}
+    assert genres == {"a1": "pop, dance pop", "a2": "jazz", "a3": None, "a4": ""}
+    with pytest.raises(ValueError):
+        load.etl_load(spark, wh, golden.golden_responses(spark), golden.profiles_df(spark),
+                      golden.features_df(spark), genre_source="search")
