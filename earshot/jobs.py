@@ -71,8 +71,7 @@ def play_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play time, local time, local seconds and play identifier of each distinct play."""
     items = landed_model(spark, data_dir).items
     return items.select("listener_id", "played_at", "track_id", "played_utc", "local_time",
-                        "local_seconds", "unique_identifier").dropDuplicates(
-        ["listener_id", "played_at", "track_id"])
+                        "local_seconds", "unique_identifier").distinct()
 
 
 def build_song_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,8 +71,8 @@ def build_album(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def profile_genres(profiles: DataFrame) -> DataFrame:
     """``artist_id, genre`` per catalogue record; identical repeated records once."""
-    return (profiles.select("id", "genres").dropDuplicates(["id"])
-            .select(F.col("id").alias("artist_id"), join_genres("genres").alias("genre")))
+    return (profiles.select(F.col("id").alias("artist_id"), join_genres("genres").alias("genre"))
+            .distinct())
 
 
 def artist_credits(items: DataFrame) -> DataFrame:

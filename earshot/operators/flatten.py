@@ -46,11 +46,6 @@ def flatten_plays(responses: DataFrame) -> DataFrame:
     )
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses landed more than once (retries are identical) counted once."""
-    return responses.dropDuplicates(list(RESPONSE_KEY))
-
-
 def valid_items(responses: DataFrame) -> DataFrame:
     """Valid items with their play time, local time and play key derived.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions import is_valid_played_at, local_epoch_seconds, local_time, play_identifier
-from earshot.operators.flatten import RESPONSE_KEY, distinct_responses
+from earshot.operators.flatten import RESPONSE_KEY
 
 
 def _first_occurrences(values) -> F.Column:
@@ -27,12 +27,16 @@ def _first_occurrences(values) -> F.Column:
 
 def build_fact_positional(responses: DataFrame, feature: DataFrame,
                           artist: DataFrame) -> DataFrame:
-    """Fact rows of every distinct, fully valid response, aligned by position."""
+    """Fact rows of every distinct, fully valid response, aligned by position.
+
+    Retried responses are identical copies, so their aligned rows are identical
+    too; they are removed after the explode with a ``distinct`` on narrow rows,
+    instead of shuffling whole nested responses to drop the copies first.
+    """
     def valid(i):
         return i["track"]["id"].isNotNull() & is_valid_played_at(i["played_at"])
 
-    whole = (distinct_responses(responses)
-             .where((F.size("items") > 0) & F.forall("items", valid)))
+    whole = responses.where((F.size("items") > 0) & F.forall("items", valid))
     albums = F.transform("items", lambda i: i["track"]["album"]["id"])
     tracks = F.transform("items", lambda i: i["track"]["id"])
     credits = F.flatten(F.transform("items", lambda i: F.coalesce(
@@ -54,7 +58,7 @@ def build_fact_positional(responses: DataFrame, feature: DataFrame,
         F.get("album_list", F.col("item_pos")).alias("album_id"),
         F.get("artist_list", F.col("item_pos")).alias("artist_id"),
         F.get("track_list", F.col("item_pos")).alias("track_entry"),
-        F.col("item.track.duration_ms").alias("duration_played"))
+        F.col("item.track.duration_ms").alias("duration_played")).distinct()
     feats = feature.select(F.col("feature_id").alias("track_entry"), "feature_id", "loudness")
     return (aligned.join(feats, "track_entry", "left")
             .join(artist.select("artist_id", "genre"), "artist_id", "left")

@@ -32,8 +32,9 @@ def duplicate_responses(responses: DataFrame) -> DataFrame:
 def quarantine_plays(responses: DataFrame) -> DataFrame:
     """Items that cannot be loaded, once per distinct response, with the reason.
 
-    Invalid items are filtered before the duplicate copies are removed, so only
-    the (few) invalid items are shuffled, never whole responses.
+    Invalid items are filtered before the duplicate copies (identical, as
+    retries are) are removed, so only the few invalid items are shuffled, never
+    whole responses.
     """
     items = explode_items(responses).where(~item_is_valid())
     return (items.select(
@@ -42,7 +43,7 @@ def quarantine_plays(responses: DataFrame) -> DataFrame:
                 F.col("item.track.name").alias("track_name"),
                 F.when(F.col("item.track.id").isNull(), F.lit("null_track_id"))
                 .otherwise(F.lit("bad_played_at")).alias("reason"))
-            .dropDuplicates([*RESPONSE_KEY, "item_pos"]))
+            .distinct())
 
 
 def batch_validation(responses: DataFrame, plays: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def album_name_changes(items: DataFrame, album: DataFrame) -> DataFrame:
     named = (items.where(F.col("album.id").isNotNull())
              .select(*RESPONSE_KEY, "item_pos", F.col("album.id").alias("album_id"),
                      F.col("album.name").alias("other_name"))
-             .dropDuplicates([*RESPONSE_KEY, "item_pos"])
+             .distinct()
              .groupBy("album_id", "other_name").agg(F.count(F.lit(1)).alias("plays")))
     stored = album.select("album_id", F.col("name").alias("stored_name"))
     return (named.join(stored, "album_id")

@@ -15,11 +15,15 @@ from earshot.functions import first_field, join_genres, web_url
 
 
 def first_hit_urls(searches: DataFrame) -> DataFrame:
-    """``query, search_url``: the URL of the first artist of each search's first hit."""
+    """``query, search_url``: the URL of the first artist of each search's first hit.
+
+    Repeated searches are identical copies, so a plain ``distinct`` on the two
+    narrow columns removes them (a hash aggregate, no sort).
+    """
     hit_artist = first_field(F.col("tracks.items"), "artists")
-    return (searches.dropDuplicates(["query"])
-            .select("query", web_url(first_field(hit_artist, "external_urls"))
-                    .alias("search_url")))
+    return (searches.select("query", web_url(first_field(hit_artist, "external_urls"))
+                            .alias("search_url"))
+            .distinct())
 
 
 def profiles_by_url(profiles: DataFrame) -> DataFrame:
