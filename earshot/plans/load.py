@@ -80,6 +80,10 @@ def etl_load(spark: SparkSession, warehouse: Warehouse, responses: DataFrame,
     model = prepare(responses, profiles, features, searches, genre_source)
     require_plays(model.items)
     warehouse.insert_if_absent(QUARANTINE, quarantine_plays(responses))
+    # The fact takes genres and loudness from the artist and feature builds;
+    # materialise them once rather than rebuilding them for the fact.
+    for name in ("artist", "feature"):
+        model.__dict__[name] = model.table(name).checkpoint(eager=True)
     counts = []
     for name in schemas.LOAD_ORDER:
         inserted, _ = warehouse.insert_if_absent(name, model.table(name))
