@@ -49,7 +49,7 @@ def latest_run_date(responses: DataFrame) -> dt.date:
 
 
 def _as_of(model: ListeningModel, as_of) -> dt.date:
-    return as_date(as_of) if as_of is not None else latest_run_date(model.responses)
+    return as_date(as_of) if as_of is not None else latest_run_date(model.landed_responses)
 
 
 def week_model(spark: SparkSession, data_dir: str, as_of=None, until=None,
@@ -371,7 +371,7 @@ def approx_active_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _report_span(m: ListeningModel, first, last) -> tuple[dt.date, dt.date]:
     if first is None or last is None:
-        span = run_span(m.responses)
+        span = run_span(m.landed_responses)
         first = span[0] if first is None else first
         last = span[1] if last is None else last
     return as_date(first), as_date(last)

@@ -19,10 +19,14 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     parsed by one core. Only then is the input redistributed (round robin, no
     key); an input already read in enough splits, as at scale, is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df if splits >= cores else df.repartition(cores)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],

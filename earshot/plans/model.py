@@ -27,6 +27,7 @@ class ListeningModel:
     def __init__(self, responses: DataFrame, profiles: DataFrame | None = None,
                  features: DataFrame | None = None, searches: DataFrame | None = None,
                  inserted_at: dt.datetime | None = None, items: DataFrame | None = None):
+        self.landed_responses = responses
         self.responses = spread_over_cores(responses)
         if items is not None:
             self.__dict__["items"] = items
