@@ -585,3 +585,88 @@ FROM fact f JOIN song s USING (listener_id, unique_identifier)
 JOIN feature ft ON ft.feature_id = f.feature_id
 WHERE {_window('s.date_time_played')}
 GROUP BY f.listener_id"""
+
+# --- the weekly report: one row per listener with four ranked sections -------------
+
+
+def _section(name: str, inner: str, fields: list[str], by: str) -> str:
+    packed = ", ".join(f"{f} := {f}" for f in fields)
+    return f"""{name} AS (
+  SELECT {by}, list(struct_pack({packed}) ORDER BY rank) AS {name}
+  FROM ({inner}) GROUP BY {by})"""
+
+
+def _report_sections(by: str, where: str | None, song: str, pwa: str, decades: str) -> list[str]:
+    where = where or "TRUE"
+    return [
+        f"""hours AS (
+  SELECT {by}, {hours_expr()} AS total FROM {song} WHERE {where} GROUP BY {by})""",
+        _section("top_track_artists", _top(pwa, ["track_name", "artist_name"], "times_played",
+                                           "count(*)", 10, by, where=where),
+                 ["rank", "track_name", "artist_name", "times_played"], by),
+        _section("top_tracks", _top(song, ["track_name"], "most_listened", "count(track_name)",
+                                    5, by, {"track_name": "track"}, where=where),
+                 ["rank", "track", "most_listened"], by),
+        _section("top_artists", _top(pwa, ["artist_name"], "number_of_song_played", "count(*)",
+                                     10, by, {"artist_name": "name"}, where=where),
+                 ["rank", "name", "number_of_song_played"], by),
+        _section("decade_list", _top(decades, ["decade"], "total_played", "count(*)", None, by,
+                                     where=where),
+                 ["rank", "decade", "total_played"], by),
+    ]
+
+
+def _report_select(by_join: str, period: str) -> str:
+    return f"""
+SELECT {by_join}, {period} AS period,
+       coalesce(h.total, CAST(0 AS DECIMAL(38,2))) AS total_hours,
+       coalesce(a.top_track_artists, []) AS top_track_artists,
+       coalesce(t.top_tracks, []) AS top_tracks,
+       coalesce(r.top_artists, []) AS top_artists,
+       coalesce(d.decade_list, []) AS decades
+FROM population p
+LEFT JOIN hours h USING (BY_COLS) LEFT JOIN top_track_artists a USING (BY_COLS)
+LEFT JOIN top_tracks t USING (BY_COLS) LEFT JOIN top_artists r USING (BY_COLS)
+LEFT JOIN decade_list d USING (BY_COLS)"""
+
+
+WEEKLY_REPORT_SQL = with_ctes(
+    METRIC_STAR, "population AS (SELECT DISTINCT listener_id FROM song)",
+    _report_sections("listener_id", _window(), "song", "pwa", "decades")) + _report_select(
+    "p.listener_id",
+    "strftime((SELECT d FROM as_of) - 6, '%Y-%m-%d') || ' - ' || "
+    "strftime((SELECT d FROM as_of), '%Y-%m-%d')").replace("BY_COLS", "listener_id")
+
+WEEKLY_REPORT_BACKFILL_SQL = with_ctes(
+    METRIC_STAR, REPORT_DATES_SQL,
+    f"tagged_song AS {_tagged('song')}", f"tagged_pwa AS {_tagged('pwa')}",
+    f"tagged_decades AS {_tagged('decades')}",
+    "population AS (SELECT DISTINCT listener_id, as_of FROM tagged_song)",
+    _report_sections("listener_id, as_of", None, "tagged_song", "tagged_pwa",
+                     "tagged_decades")) + _report_select(
+    "p.listener_id, p.as_of",
+    "strftime(p.as_of - 6, '%Y-%m-%d') || ' - ' || strftime(p.as_of, '%Y-%m-%d')").replace(
+    "BY_COLS", "listener_id, as_of")
+
+# --- the five metric table functions, called together --------------------------------
+
+METRIC_TABLE_FUNCTIONS_SQL = with_ctes(METRIC_STAR) + f"""
+SELECT 'get_most_listened_last_7days' AS function, rank, track AS label1,
+       CAST(NULL AS VARCHAR) AS label2, CAST(most_listened AS DECIMAL(38,2)) AS value
+FROM ({_top("song", ["track_name"], "most_listened", "count(track_name)", 5, "",
+            {"track_name": "track"})})
+UNION ALL
+SELECT 'get_total_time_listened_hrs_last_7days', CAST(NULL AS INTEGER), NULL, NULL,
+       total_time_listened_hrs FROM ({_hours(False)})
+UNION ALL
+SELECT 'get_song_artist_most_popular_last_7days', rank, track_name, artist_name,
+       CAST(times_played AS DECIMAL(38,2))
+FROM ({_top("pwa", ["track_name", "artist_name"], "times_played", "count(*)", 10)})
+UNION ALL
+SELECT 'get_artist_played_last_7days', rank, name, NULL,
+       CAST(number_of_song_played AS DECIMAL(38,2))
+FROM ({_top("pwa", ["artist_name"], "number_of_song_played", "count(*)", 10, "",
+            {"artist_name": "name"})})
+UNION ALL
+SELECT 'get_top_decades_last_7days', rank, decade, NULL, CAST(total_played AS DECIMAL(38,2))
+FROM ({_top("decades", ["decade"], "total_played", "count(*)", None)})"""

@@ -16,7 +16,7 @@ def canonical(value):
     if isinstance(value, Row):
         return tuple(canonical(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, canonical(v)) for k, v in value.items()))
+        return tuple(canonical(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(canonical(v) for v in value)
     if isinstance(value, bool):

@@ -67,6 +67,10 @@ CASES = {
     "load_increment": (jobs.load_increment_job, sql.LOAD_INCREMENT_SQL),
     "rerun_load": (jobs.rerun_load_job, sql.RERUN_LOAD_SQL),
     "top_genres": (jobs.top_genres_job, sql.TOP_GENRES_SQL),
+    "weekly_report": (jobs.weekly_report_job, sql.WEEKLY_REPORT_SQL),
+    "weekly_report_backfill": (jobs.weekly_report_backfill_job, sql.WEEKLY_REPORT_BACKFILL_SQL),
+    "metric_table_functions": (jobs.metric_table_functions_job,
+                               sql.METRIC_TABLE_FUNCTIONS_SQL),
     "audio_profile_by_listener": (jobs.audio_profile_by_listener_job,
                                   sql.AUDIO_PROFILE_BY_LISTENER_SQL),
 }
