@@ -6,6 +6,7 @@ session names in ``spark.checkpoint.dir``, which on a cluster is shared storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,19 +38,21 @@ def build_session(app_name: str = "earshot", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When it is
-    unset there is no shared place to cut lineage, so this raises instead of
-    silently using a machine-local folder.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). On a
+    cluster an unset folder is an error: there is no shared place to cut lineage,
+    and a machine-local folder would be lost with its executor. A local-mode
+    session (one machine, as in tests) gets a fresh temporary folder instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(for example a bucket or HDFS path) before running earshot jobs")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder "
+                "(for example a bucket or HDFS path) before running earshot jobs")
+        root = tempfile.mkdtemp(prefix="earshot-checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
