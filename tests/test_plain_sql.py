@@ -7,7 +7,7 @@ import os
 import pytest
 
 from earshot import jobs
-from earshot.operators import reference_sql as sql
+from earshot.operators import plain_sql as sql
 
 from .compare import assert_same_rows, duck_rows, spark_rows
 from .conftest import data_root, duck_over
