@@ -51,7 +51,8 @@ def top_k(df: DataFrame, measure: str, labels: Sequence[str], k: int | None,
     With ``by``, ranking is per group: Spark plans the ``rank <= k`` filter as a
     window group limit, which trims each group inside every map task before the
     shuffle. Without ``by``, a distributed take-ordered keeps ``k`` rows before the
-    final single-partition numbering.
+    final single-partition numbering; an overall ranking without a limit is only
+    used for inputs of bounded size (the eleven decade labels).
     """
     order = [F.col(measure).desc()] + [F.col(c).asc_nulls_last() for c in labels]
     if by:
