@@ -17,6 +17,7 @@ from earshot.functions import as_date
 from earshot.operators import metrics
 from earshot.plans.load import etl_load
 from earshot.plans.report import render_html, render_text, weekly_report
+from earshot.plans.sql_functions import register_metric_functions
 from earshot.sources.warehouse import Warehouse
 
 OUTBOX_SCHEMA = ("listener_id bigint, subject string, text string, html string, "
@@ -37,21 +38,32 @@ def week_partitions(df: DataFrame, as_of, until=None, days: int = 7) -> DataFram
     return df.where(cond)
 
 
+def week_tables(warehouse: Warehouse, as_of, until=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(song, plays_with_artist, track_decades)`` of the stored week, pruned by date."""
+    song = week_partitions(warehouse.read("song"), as_of, until)
+    fact = week_partitions(warehouse.read("fact"), as_of, until)
+    artist, album = warehouse.read("artist"), warehouse.read("album")
+    return (song, metrics.plays_with_artist(fact, song, artist),
+            metrics.track_decades(fact, album, song))
+
+
 def report_from_warehouse(warehouse: Warehouse, as_of, until=None) -> DataFrame:
     """The weekly report computed from the stored tables.
 
     Song and fact are read only for the week's play dates; every listener with
     any stored play still gets a report row.
     """
-    song = week_partitions(warehouse.read("song"), as_of, until)
-    fact = week_partitions(warehouse.read("fact"), as_of, until)
-    artist, album = warehouse.read("artist"), warehouse.read("album")
-    pwa = metrics.plays_with_artist(fact, song, artist)
-    decades = metrics.track_decades(fact, album, song)
+    song, pwa, decades = week_tables(warehouse, as_of, until)
     listeners = warehouse.read("song").select("listener_id")
     return weekly_report(song, pwa, decades, as_of, until, listeners=listeners)
 
 
+def register_warehouse_functions(spark: SparkSession, warehouse: Warehouse, as_of) -> list[str]:
+    """Register the five metric table functions over the stored week."""
+    song, pwa, decades = week_tables(warehouse, as_of)
+    return register_metric_functions(spark, song, pwa, decades, as_of)
+
+
 def outbox_rows(report: DataFrame, as_of) -> DataFrame:
     """``listener_id, as_of, subject, text, html`` for each report row."""
     text = render_text(report, as_of)

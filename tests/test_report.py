@@ -116,3 +116,17 @@ def test_sql_functions_agree_with_dataframes(spark):
     decades = [(r.label1, int(r.value)) for r in union
                if r.function == "get_top_decades_last_7days"]
     assert decades == [("1990's", 3), ("2020's", 1), ("Other", 1)]
+
+
+def test_sql_functions_over_the_stored_week(spark):
+    wh = load.open_warehouse(spark, tempfile.mkdtemp(prefix="earshot-fn-"))
+    load.etl_load(spark, wh, golden.golden_responses(spark), golden.profiles_df(spark),
+                  golden.features_df(spark))
+    weekly.register_warehouse_functions(spark, wh, AS_OF)
+    pairs = spark.sql("SELECT * FROM get_song_artist_most_popular_last_7days()").collect()
+    assert [(r.track_name, r.artist_name, r.times_played) for r in pairs] == [
+        ("Alpha", "Amber", 2), ("Alpha", "Birch", 1), ("Beta & <Co>", "Birch", 1),
+        ("Delta", "Dune", 1)]
+    plan = spark.sql("SELECT * FROM get_top_decades_last_7days()")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(play_date" in plan
