@@ -153,6 +153,15 @@ class Warehouse:
                              *[c for c in extra if c not in schema.names])
         return typed.join(self.stored_keys(name, typed), list(self.keys(name)), "left_anti")
 
+    def append_absent(self, name: str, batch: DataFrame) -> None:
+        """Append the batch rows whose key is not stored, in one write job.
+
+        The key check and the write run in the same job, and the job's files only
+        become visible when it commits, so a retried task sees the same stored
+        keys. Use :meth:`insert_if_absent` when the number of new rows is needed.
+        """
+        self.append(name, self.new_rows(name, batch))
+
     def insert_if_absent(self, name: str, batch: DataFrame,
                          extra: Sequence[str] = ()) -> tuple[int, DataFrame]:
         """Append the batch rows whose key is not stored; return (count, rows).

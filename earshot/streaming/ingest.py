@@ -82,11 +82,9 @@ class StreamingLoad:
         return self.warehouse.path(DAILY_HOURS)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         model = prepare(batch, self.profiles, self.features)
         if model.items.isEmpty():
-            self.warehouse.insert_if_absent(QUARANTINE, quarantine_plays(batch))
+            self.warehouse.append_absent(QUARANTINE, quarantine_plays(batch))
             return
         pending = {}
         for name in schemas.LOAD_ORDER:
@@ -94,7 +92,7 @@ class StreamingLoad:
                                                ("batch_id",))
             pending[name] = new.checkpoint(eager=True)
         logged = self._log_once(epoch_id, pending)
-        self.warehouse.insert_if_absent(QUARANTINE, quarantine_plays(batch))
+        self.warehouse.append_absent(QUARANTINE, quarantine_plays(batch))
         for name in schemas.LOAD_ORDER:
             # Pending rows were checked against the tables before any append of this
             # attempt, and no table's key check depends on another table, so they
