@@ -130,3 +130,22 @@ def test_sql_functions_over_the_stored_week(spark):
     plan = spark.sql("SELECT * FROM get_top_decades_last_7days()")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(play_date" in plan
+
+
+def test_report_from_warehouse_equals_report_from_landed_data(spark):
+    import os
+
+    from earshot import jobs
+    from earshot.sources.landed import Landed
+
+    from .compare import assert_same_rows, spark_rows
+    from .conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    landed = Landed(spark, folder)
+    wh = load.open_warehouse(spark, tempfile.mkdtemp(prefix="earshot-wr-"))
+    load.etl_load(spark, wh, landed.play_responses(), landed.artist_profiles(),
+                  landed.audio_features())
+    day = jobs.latest_run_date(landed.play_responses())
+    assert_same_rows(spark_rows(weekly.report_from_warehouse(wh, day)),
+                     spark_rows(jobs.weekly_report_job(spark, folder)))
