@@ -7,10 +7,12 @@ long texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, language_id, substring_dedup, suffix_dedup
+from earshot.llm import decontamination, language_id, packing, substring_dedup, suffix_dedup, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(marked["items"]).cast("long").alias("n_items"),
         F.sha2(F.array_join(marked["items"], ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(marked).alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1024 tokens."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return packing.pack(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                        os.path.join(folder, "byte_bpe_50k.json"))
+
+
+#: Verdict, host and path beginning.
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
