@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, language_id, packing, substring_dedup, suffix_dedup, url_filter
+from earshot.llm import decontamination, language_id, near_duplicates, packing, substring_dedup, suffix_dedup, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by 90% equal sets of three-word shingles."""
+    return near_duplicates.near_duplicates(
+        _table(spark, data_dir, "documents").select("doc_id", "text"), width=3, percent=90)
