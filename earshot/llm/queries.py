@@ -12,7 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, language_id, near_duplicates, packing, substring_dedup, suffix_dedup, url_filter
+from earshot.llm import (
+    decontamination, language_id, near_duplicates, packing, substring_dedup, suffix_dedup, url_filter,
+    vector_search, web_archive,
+)
+from earshot.session import new_workspace
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +91,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by 90% equal sets of three-word shingles."""
     return near_duplicates.near_duplicates(
         _table(spark, data_dir, "documents").select("doc_id", "text"), width=3, percent=90)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, make them seekable and report what they hold."""
+    folder = new_workspace(spark, "archives")
+    web_archive.write_archives(_table(spark, data_dir, "pages").select("page_id", "url", "html"), f"{folder}/whole")
+    web_archive.normalise_archives(spark, f"{folder}/whole", f"{folder}/records")
+    return web_archive.read_archives(spark, f"{folder}/records").select(
+        web_archive.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        web_archive.page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
