@@ -32,7 +32,8 @@ def landed_model(spark: SparkSession, data_dir: str, **kwargs) -> ListeningModel
     """A :class:`ListeningModel` over the landed tables of ``data_dir``."""
     landed = Landed(spark, data_dir)
     return ListeningModel(landed.play_responses(), landed.artist_profiles(),
-                          landed.audio_features(), landed.artist_searches(), **kwargs)
+                          landed.audio_features(), landed.artist_searches(),
+                          parts=landed.response_parts(), **kwargs)
 
 
 def run_date(batch_id: int) -> dt.date:
@@ -49,7 +50,7 @@ def latest_run_date(responses: DataFrame) -> dt.date:
 
 
 def _as_of(model: ListeningModel, as_of) -> dt.date:
-    return as_date(as_of) if as_of is not None else latest_run_date(model.landed_responses)
+    return as_date(as_of) if as_of is not None else latest_run_date(model.responses)
 
 
 def week_model(spark: SparkSession, data_dir: str, as_of=None, until=None,
@@ -69,7 +70,7 @@ def flatten_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play time, local time, local seconds and play identifier of each distinct play."""
-    items = landed_model(spark, data_dir).items
+    items = landed_model(spark, data_dir).items_for("plays")
     return items.select("listener_id", "played_at", "track_id", "played_utc", "local_time",
                         "local_seconds", "unique_identifier").distinct()
 
@@ -97,7 +98,7 @@ def build_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feature records of played tracks, as landed."""
     m = landed_model(spark, data_dir)
-    return dims.lookup_features(m.items, m.features)
+    return dims.lookup_features(m.items_for("plays"), m.features)
 
 
 def build_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,6 +235,7 @@ def quarantine_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-run counts of responses, repeats, empty responses, invalid items, new plays."""
     m = landed_model(spark, data_dir)
+    load.require_plays(m.items_for("plays"))
     return quality.batch_validation(m.responses, m.plays)
 
 
@@ -245,12 +247,12 @@ def late_plays_job(spark: SparkSession, data_dir: str, lag_days: int = 7) -> Dat
 def album_name_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Albums landed later under another name."""
     m = landed_model(spark, data_dir)
-    return quality.album_name_changes(m.items, m.album)
+    return quality.album_name_changes(m.items_for("albums"), m.album)
 
 
 def play_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play keys shared by different plays."""
-    return quality.play_key_collisions(landed_model(spark, data_dir).items)
+    return quality.play_key_collisions(landed_model(spark, data_dir).items_for("plays"))
 
 
 def unmatched_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,9 +313,12 @@ def _split_models(spark: SparkSession, data_dir: str, split: int | None):
     responses = landed.play_responses()
     split = middle_run(responses) if split is None else split
     lookups = dict(profiles=landed.artist_profiles(), features=landed.audio_features())
-    stored = ListeningModel(responses.where(F.col("batch_id") <= split), **lookups)
-    incoming = ListeningModel(responses.where(F.col("batch_id") > split), **lookups)
-    return stored, incoming
+
+    def model(runs) -> ListeningModel:
+        parts = {name: part.where(runs) for name, part in landed.response_parts().items()}
+        return ListeningModel(responses.where(runs), parts=parts, **lookups)
+
+    return model(F.col("batch_id") <= split), model(F.col("batch_id") > split)
 
 
 def new_song_rows_job(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
@@ -345,7 +350,7 @@ def new_feature_rows_job(spark: SparkSession, data_dir: str,
 def new_fact_rows_job(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
     """Facts of the later load whose play key is not stored."""
     stored, incoming = _split_models(spark, data_dir, split)
-    return increments.new_fact_rows(incoming.fact, stored.fact, "play")
+    return increments.new_fact_rows(incoming.fact, stored.plays, "play")
 
 
 def new_fact_rows_all_keys_job(spark: SparkSession, data_dir: str,
@@ -371,7 +376,7 @@ def approx_active_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _report_span(m: ListeningModel, first, last) -> tuple[dt.date, dt.date]:
     if first is None or last is None:
-        span = run_span(m.landed_responses)
+        span = run_span(m.responses)
         first = span[0] if first is None else first
         last = span[1] if last is None else last
     return as_date(first), as_date(last)
@@ -409,7 +414,8 @@ def etl_load_job(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     wh = load.open_warehouse(spark, warehouse or new_workspace(spark, "warehouse"))
     responses, profiles, features = _landed_frames(spark, data_dir)
     searches = Landed(spark, data_dir).artist_searches()
-    return load.etl_load(spark, wh, responses, profiles, features, searches)
+    return load.etl_load(spark, wh, responses, profiles, features, searches,
+                         parts=Landed(spark, data_dir).response_parts())
 
 
 def load_increment_job(spark: SparkSession, data_dir: str, split: int | None = None,
@@ -418,7 +424,8 @@ def load_increment_job(spark: SparkSession, data_dir: str, split: int | None = N
     wh = load.open_warehouse(spark, warehouse or new_workspace(spark, "warehouse"))
     responses, profiles, features = _landed_frames(spark, data_dir)
     split = middle_run(responses) if split is None else split
-    return load.load_in_two_runs(spark, wh, responses, profiles, features, split)
+    return load.load_in_two_runs(spark, wh, responses, profiles, features, split,
+                                 Landed(spark, data_dir).response_parts())
 
 
 def rerun_load_job(spark: SparkSession, data_dir: str, stop_after: str = "album",
@@ -433,7 +440,7 @@ def _weekly_report(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame
     m = landed_model(spark, data_dir)
     day = _as_of(m, as_of)
     week = m.restricted(day - dt.timedelta(days=7))
-    listeners = m.items.select("listener_id")
+    listeners = m.items_for("plays").select("listener_id")
     return report.weekly_report(week.song, week.plays_with_artist, week.track_decades, day,
                                 listeners=listeners), day
 
@@ -489,7 +496,7 @@ def metric_table_functions_job(spark: SparkSession, data_dir: str, as_of=None) -
 def top_genres_job(spark: SparkSession, data_dir: str, as_of=None, until=None) -> DataFrame:
     """The ten genres with most plays in the week (by the first credited artist)."""
     m, day = week_model(spark, data_dir, as_of, until)
-    return metrics.top_genres(m.fact, m.song, day, until=until)
+    return metrics.top_genres(m.plays, m.profiles, day, until=until)
 
 
 def audio_profile_by_listener_job(spark: SparkSession, data_dir: str, as_of=None,

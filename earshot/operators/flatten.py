@@ -53,7 +53,8 @@ def valid_items(responses: DataFrame) -> DataFrame:
     text is parsed once even when later filters (validity, a time range) refer
     to the result: a filter on a generated column cannot be pushed below the
     generator and re-evaluate the parse. Keeps the nested album and the
-    credited artists for the dimensions.
+    credited artists for the dimensions. Responses may have been read in part; only
+    the track fields that are there are kept.
     """
     timed = F.transform("items", lambda i: F.struct(
         i["played_at"].alias("played_at"), i["track"].alias("track"),
@@ -63,15 +64,14 @@ def valid_items(responses: DataFrame) -> DataFrame:
                               F.posexplode(timed).alias("item_pos", "item"))
              .where(F.col("item.track.id").isNotNull() & F.col("item.local_time").isNotNull()))
     track = F.col("item.track")
+    read = responses.schema["items"].dataType.elementType["track"].dataType.names
+    names = {"name": "track_name", "duration_ms": "duration_ms", "popularity": "popularity",
+             "album": "album", "artists": "artists"}
     return (items
             .select("listener_id", "batch_id", "fetched_at", "item_pos",
                     F.col("item.played_at").alias("played_at"),
                     track["id"].alias("track_id"),
-                    track["name"].alias("track_name"),
-                    track["duration_ms"].alias("duration_ms"),
-                    track["popularity"].alias("popularity"),
-                    track["album"].alias("album"),
-                    track["artists"].alias("artists"),
+                    *[track[field].alias(name) for field, name in names.items() if field in read],
                     F.col("item.played_utc").alias("played_utc"),
                     F.col("item.local_time").alias("local_time"))
             .withColumn("local_seconds", local_epoch_seconds("local_time"))

@@ -48,9 +48,15 @@ def total_hours(song: DataFrame, as_of, until=None, by: Sequence[str] = ()) -> D
 
 
 def plays_with_artist(fact: DataFrame, song: DataFrame, artist: DataFrame) -> DataFrame:
-    """Plays joined to their fact row and first credited artist (inner joins)."""
-    return (fact.where(F.col("artist_id").isNotNull()).select(*PLAY_KEY, "artist_id")
-            .join(song.select(*PLAY_KEY, "date_time_played", "track_name"), PLAY_KEY)
+    """Stored plays joined to their fact row and first credited artist (inner joins)."""
+    linked = fact.where(F.col("artist_id").isNotNull()).select(*PLAY_KEY, "artist_id")
+    return name_artists(linked.join(song.select(*PLAY_KEY, "date_time_played", "track_name"), PLAY_KEY),
+                        artist)
+
+
+def name_artists(plays: DataFrame, artist: DataFrame) -> DataFrame:
+    """Plays that carry an ``artist_id``, joined to that artist."""
+    return (plays.where(F.col("artist_id").isNotNull())
             .join(artist.select("artist_id", F.col("name").alias("artist_name"), "genre"),
                   "artist_id")
             .select(*PLAY_KEY, "date_time_played", "track_name", "artist_id", "artist_name",
@@ -83,11 +89,17 @@ def album_decades(album: DataFrame) -> DataFrame:
 
 
 def track_decades(fact: DataFrame, album: DataFrame, song: DataFrame) -> DataFrame:
-    """Plays joined to their album, with release year and decade; no date filter."""
+    """Stored plays joined to their album, with release year and decade; no date filter."""
+    linked = fact.where(F.col("album_id").isNotNull()).select(*PLAY_KEY, "album_id")
+    return date_albums(linked.join(song.select(*PLAY_KEY, "date_time_played", "track_name"), PLAY_KEY),
+                       album)
+
+
+def date_albums(plays: DataFrame, album: DataFrame) -> DataFrame:
+    """Plays that carry an ``album_id``, joined to that album's year and decade."""
     year = release_year("release_date")
-    return (fact.where(F.col("album_id").isNotNull()).select(*PLAY_KEY, "album_id")
+    return (plays.where(F.col("album_id").isNotNull())
             .join(album.select("album_id", "name", "release_date"), "album_id")
-            .join(song.select(*PLAY_KEY, "date_time_played", "track_name"), PLAY_KEY)
             .select("listener_id", "album_id", "name", "release_date", "unique_identifier",
                     "date_time_played", "track_name", year.alias("release_year"),
                     decade_label(year).alias("decade")))
@@ -127,18 +139,16 @@ def latest_plays(song: DataFrame, n: int = 50) -> DataFrame:
                          "track_id", "track_name", "date_time_played")
 
 
-def top_genres(fact: DataFrame, song: DataFrame, as_of, k: int = 10, until=None,
+def top_genres(plays: DataFrame, profiles: DataFrame, as_of, k: int = 10, until=None,
                by: Sequence[str] = ()) -> DataFrame:
     """``rank, genre, times_played``: plays per genre of the first credited artist.
 
-    A play counts once for each genre of its artist; artists without genres or
-    without a catalogue record contribute nothing.
+    A play counts once for each genre that the catalogue lists for its artist; artists
+    without genres or without a catalogue record contribute nothing.
     """
-    plays = (fact.where(F.col("genre").isNotNull() & (F.col("genre") != ""))
-             .select(*PLAY_KEY, "genre")
-             .join(song.select(*PLAY_KEY, "date_time_played"), PLAY_KEY))
-    genres = (_window(plays, as_of, until)
-              .select(*by, F.explode(F.split("genre", ", ")).alias("genre")))
+    listed = (profiles.select(F.col("id").alias("artist_id"), "genres").distinct()
+              .select("artist_id", F.explode("genres").alias("genre")))
+    genres = _window(plays, as_of, until).select(*by, "artist_id").join(listed, "artist_id")
     counts = genres.groupBy(*by, "genre").agg(F.count(F.lit(1)).cast("int").alias("times_played"))
     return top_k(counts, "times_played", ["genre"], k, by).select(
         *by, F.col("rank").cast("int"), "genre", "times_played")

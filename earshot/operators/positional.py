@@ -59,9 +59,15 @@ def build_fact_positional(responses: DataFrame, feature: DataFrame,
         F.get("artist_list", F.col("item_pos")).alias("artist_id"),
         F.get("track_list", F.col("item_pos")).alias("track_entry"),
         F.col("item.track.duration_ms").alias("duration_played")).distinct()
-    feats = feature.select(F.col("feature_id").alias("track_entry"), "feature_id", "loudness")
-    return (aligned.join(feats, "track_entry", "left")
-            .join(artist.select("artist_id", "genre"), "artist_id", "left")
+    # About a third of the rows have no key. A null key would send them all to one task, so
+    # they get keys of their own, which match nothing.
+    def spread(key: str) -> F.Column:
+        return F.coalesce(key, F.concat(F.lit("none "), F.col("unique_identifier")))
+
+    feats = feature.select(F.col("feature_id").alias("track_key"), "feature_id", "loudness")
+    genres = artist.select(F.col("artist_id").alias("artist_key"), "genre")
+    return (aligned.withColumns({"track_key": spread("track_entry"), "artist_key": spread("artist_id")})
+            .join(feats, "track_key", "left").join(genres, "artist_key", "left")
             .select(*RESPONSE_KEY, F.col("item_pos").cast("int"), "unique_identifier",
                     "album_id", "artist_id", "feature_id", "duration_played", "loudness",
                     "genre"))

@@ -144,30 +144,25 @@ def key_violations(responses: DataFrame, features: DataFrame) -> DataFrame:
     """
     items = explode_items(responses)
     track = F.col("item.track")
-    seconds = local_epoch_seconds(local_time(F.col("item.played_at")))
-    uid = play_identifier(track["id"], seconds)
-    song = items.select(
-        F.lit("song").alias("table_name"),
-        F.when(uid.isNotNull(), F.concat_ws(":", F.col("listener_id").cast("string"), uid))
-        .alias("key"),
-        F.to_json(F.struct(F.col("listener_id"), uid.alias("unique_identifier"),
-                           F.col("item.played_at"))).alias("candidate"))
-    album = items.select(
-        F.lit("album").alias("table_name"), track["album"]["id"].alias("key"),
-        F.to_json(F.struct(track["album"]["id"], track["album"]["name"],
-                           track["album"]["release_date"], track["album"]["total_tracks"],
-                           web_url(track["album"]["external_urls"]).alias("url")))
-        .alias("candidate"))
+    album = track["album"]
+    uid = play_identifier(track["id"], local_epoch_seconds(local_time(F.col("item.played_at"))))
+
+    def offered(table: str, rows: DataFrame, key: F.Column, *values: F.Column) -> DataFrame:
+        named = [v.alias(f"v{i}") for i, v in enumerate(values)]
+        return (rows.select(key.alias("key"), *named).distinct()
+                .groupBy("key").agg(F.count(F.lit(1)).alias("candidates"))
+                .select(F.lit(table).alias("table_name"), "key", "candidates"))
+
     credit = items.select(F.explode(track["artists"]).alias("a"))
-    artist = credit.select(
-        F.lit("artist").alias("table_name"), F.col("a.id").alias("key"),
-        F.to_json(F.struct(F.col("a.id"), F.col("a.name"),
-                           web_url(F.col("a.external_urls")).alias("url"))).alias("candidate"))
-    feature = features.select(
-        F.lit("feature").alias("table_name"), F.col("id").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in features.columns])).alias("candidate"))
-    offered = reduce(DataFrame.unionByName, [song, album, artist, feature]).distinct()
-    return (offered.groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("candidates"))
+    tables = [
+        # Without an identifier the key is null, whoever listened.
+        offered("song", items, F.when(uid.isNotNull(), F.concat_ws(
+            ":", F.col("listener_id").cast("string"), uid)), F.col("listener_id"), F.col("item.played_at")),
+        offered("album", items, album["id"], album["name"], album["release_date"],
+                album["total_tracks"], web_url(album["external_urls"])),
+        offered("artist", credit, F.col("a.id"), F.col("a.name"), web_url(F.col("a.external_urls"))),
+        offered("feature", features, F.col("id"), *[F.col(c) for c in features.columns])]
+    return (reduce(DataFrame.unionByName, tables)
             .where(F.col("key").isNull() | (F.col("candidates") > 1))
             .select("table_name", "key",
                     F.when(F.col("key").isNull(), F.lit("null_key"))

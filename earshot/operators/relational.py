@@ -11,24 +11,6 @@ from pyspark.sql import functions as F
 from earshot.functions.values import as_date
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the cluster has cores.
-
-    Landed files are sometimes a single large row group, which Spark can only read
-    as one task; the nested items of such a file would then be flattened and
-    parsed by one core. Only then is the input redistributed (round robin, no
-    key); an input already read in enough splits, as at scale, is left alone.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if splits >= cores else df.repartition(cores)
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the values of the row that comes first in ``order``.

@@ -15,6 +15,7 @@ from earshot import schemas
 from earshot.operators.quality import quarantine_plays
 from earshot.operators.search import resolve_artist_by_search
 from earshot.plans.model import ListeningModel
+from earshot.session import checkpoint_root
 from earshot.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine"
@@ -43,17 +44,16 @@ def require_plays(items: DataFrame) -> None:
 
 
 def prepare(responses: DataFrame, profiles: DataFrame, features: DataFrame,
-            searches: DataFrame | None = None, genre_source: str = "id") -> ListeningModel:
-    """The model of one load, with its valid items and kept plays checkpointed.
+            searches: DataFrame | None = None, genre_source: str = "id",
+            parts: dict[str, DataFrame] | None = None) -> ListeningModel:
+    """The model of one load, with its kept plays checkpointed.
 
-    Every table of the load reads the same flattened items, so they are
-    materialised in the shared checkpoint folder instead of re-reading and
-    re-flattening the responses five times; the checkpoints also cut the
-    lineage, so a lost executor never forces the whole flattening to rerun.
+    Only what is left after repeated items are dropped goes to the shared checkpoint
+    folder. Albums, artists and features each read the responses once more, which with
+    ``parts`` (see :class:`ListeningModel`) means just the fields they need.
     """
-    model = ListeningModel(responses, profiles, features, searches)
-    items = model.items.checkpoint(eager=True)
-    model = ListeningModel(responses, profiles, features, searches, items=items)
+    checkpoint_root(responses.sparkSession)
+    model = ListeningModel(responses, profiles, features, searches, parts=parts)
     # Song and fact both start from the kept plays; materialising them once
     # keeps the load to a single play-key shuffle.
     model.__dict__["plays"] = model.plays.checkpoint(eager=True)
@@ -70,15 +70,16 @@ def prepare(responses: DataFrame, profiles: DataFrame, features: DataFrame,
 
 def etl_load(spark: SparkSession, warehouse: Warehouse, responses: DataFrame,
              profiles: DataFrame, features: DataFrame, searches: DataFrame | None = None,
-             genre_source: str = "id", stop_after: str | None = None) -> DataFrame:
+             genre_source: str = "id", stop_after: str | None = None,
+             parts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load landed data into ``warehouse``; return ``table_name, rows_inserted``.
 
     Empty responses contribute nothing; invalid items are written to the
     quarantine table instead of failing the load. ``stop_after`` ends the load
     right after writing that table (a deliberate stop, as a crash would).
     """
-    model = prepare(responses, profiles, features, searches, genre_source)
-    require_plays(model.items)
+    model = prepare(responses, profiles, features, searches, genre_source, parts)
+    require_plays(model.plays)
     warehouse.insert_if_absent(QUARANTINE, quarantine_plays(responses))
     # The fact takes genres and loudness from the artist and feature builds;
     # materialise them once rather than rebuilding them for the fact.
@@ -94,11 +95,15 @@ def etl_load(spark: SparkSession, warehouse: Warehouse, responses: DataFrame,
 
 
 def load_in_two_runs(spark: SparkSession, warehouse: Warehouse, responses: DataFrame,
-                     profiles: DataFrame, features: DataFrame, split: int) -> DataFrame:
+                     profiles: DataFrame, features: DataFrame, split: int,
+                     parts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load runs up to ``split``, then the later runs; return what the second adds."""
-    etl_load(spark, warehouse, responses.where(F.col("batch_id") <= split), profiles, features)
-    return etl_load(spark, warehouse, responses.where(F.col("batch_id") > split),
-                    profiles, features)
+    def load(runs) -> DataFrame:
+        return etl_load(spark, warehouse, responses.where(runs), profiles, features,
+                        parts={name: part.where(runs) for name, part in (parts or {}).items()})
+
+    load(F.col("batch_id") <= split)
+    return load(F.col("batch_id") > split)
 
 
 def rerun_after_stop(spark: SparkSession, warehouse: Warehouse, responses: DataFrame,

@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 from earshot.operators import dimensions as dims
 from earshot.operators import metrics
 from earshot.operators.flatten import valid_items
-from earshot.operators.relational import spread_over_cores
 
 
 class ListeningModel:
     """Song, album, artist, feature and fact derived from landed responses.
 
     ``profiles`` and ``features`` are only needed by the tables that use them.
+    ``parts`` may hold the same responses read with fewer nested fields, one entry for
+    each of ``schemas.RESPONSE_PARTS``; each table then reads only what it needs.
     """
 
     def __init__(self, responses: DataFrame, profiles: DataFrame | None = None,
                  features: DataFrame | None = None, searches: DataFrame | None = None,
-                 inserted_at: dt.datetime | None = None, items: DataFrame | None = None):
-        self.landed_responses = responses
-        self.responses = spread_over_cores(responses)
+                 inserted_at: dt.datetime | None = None, items: DataFrame | None = None,
+                 parts: dict[str, DataFrame] | None = None):
+        self.responses = responses
+        self.parts = parts or {}
         if items is not None:
             self.__dict__["items"] = items
         self.profiles = profiles
@@ -40,9 +42,15 @@ class ListeningModel:
     def items(self) -> DataFrame:
         return valid_items(self.responses)
 
+    def items_for(self, part: str) -> DataFrame:
+        """Valid items with at least the nested fields of ``part``."""
+        if "items" in self.__dict__ or part not in self.parts:
+            return self.items
+        return valid_items(self.parts[part])
+
     @cached_property
     def plays(self) -> DataFrame:
-        return dims.kept_plays(self.items)
+        return dims.kept_plays(self.items_for("plays"))
 
     @cached_property
     def song(self) -> DataFrame:
@@ -50,15 +58,17 @@ class ListeningModel:
 
     @cached_property
     def album(self) -> DataFrame:
-        return dims.build_album(self.items)
+        return dims.build_album(self.items_for("albums"))
 
     @cached_property
     def artist(self) -> DataFrame:
-        return dims.build_artist(self.items, self._need(self.profiles, "artist profiles"))
+        return dims.build_artist(self.items_for("credits"),
+                                 self._need(self.profiles, "artist profiles"))
 
     @cached_property
     def feature(self) -> DataFrame:
-        return dims.build_feature(self.items, self._need(self.features, "audio features"))
+        return dims.build_feature(self.items_for("plays"),
+                                  self._need(self.features, "audio features"))
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -66,11 +76,11 @@ class ListeningModel:
 
     @cached_property
     def plays_with_artist(self) -> DataFrame:
-        return metrics.plays_with_artist(self.fact, self.song, self.artist)
+        return metrics.name_artists(self.plays, self.artist)
 
     @cached_property
     def track_decades(self) -> DataFrame:
-        return metrics.track_decades(self.fact, self.album, self.song)
+        return metrics.date_albums(self.plays, self.album)
 
     def restricted(self, start: dt.datetime | dt.date, end: dt.datetime | None = None
                    ) -> "ListeningModel":
@@ -89,7 +99,7 @@ class ListeningModel:
             cond = cond & (F.col("local_seconds")
                            <= F.unix_timestamp(F.lit(end).cast("timestamp_ntz")))
         child = ListeningModel(self.responses, self.profiles, self.features, self.searches,
-                               self.inserted_at, items=self.items.where(cond))
+                               self.inserted_at, items=self.items_for("plays").where(cond))
         child.__dict__["album"] = self.album
         if self.profiles is not None:
             child.__dict__["artist"] = self.artist
@@ -105,13 +115,13 @@ class ListeningModel:
         if name == "song":
             return dims.build_song(self.plays, self.inserted_at, keep)
         if name == "album":
-            return dims.build_album(self.items, keep)
+            return dims.build_album(self.items_for("albums"), keep)
         if name == "artist":
-            return dims.build_artist(self.items, self._need(self.profiles, "artist profiles"),
-                                     keep)
+            return dims.build_artist(self.items_for("credits"),
+                                     self._need(self.profiles, "artist profiles"), keep)
         if name == "feature":
-            return dims.build_feature(self.items, self._need(self.features, "audio features"),
-                                      keep)
+            return dims.build_feature(self.items_for("plays"),
+                                      self._need(self.features, "audio features"), keep)
         if name == "fact":
             return dims.build_fact(self.plays, self.feature, self.artist, keep)
         raise ValueError(f"unknown table {name!r}")

@@ -108,13 +108,18 @@ def _lines(section: str, render) -> Column:
     return F.array_join(F.transform(F.col(section), render), "\n")
 
 
-def render_text(report: DataFrame, as_of=None) -> DataFrame:
-    """``listener_id, as_of, subject, text``: a dated subject and a plain-text body.
+def _day(as_of) -> Column:
+    return F.col("as_of") if as_of is None else F.lit(as_date(as_of))
 
-    ``as_of`` is a date, or None when the report has an ``as_of`` column.
-    """
-    day = F.col("as_of") if as_of is None else F.lit(as_date(as_of))
-    body = F.concat(
+
+def subject_line(day: Column) -> Column:
+    """The dated subject of a report."""
+    return F.concat(F.lit("Your weekly listening report, "), F.date_format(day, "yyyy-MM-dd"))
+
+
+def text_body() -> Column:
+    """A report row as plain text."""
+    return F.concat(
         F.lit("Your listening for "), F.col("period"), F.lit("\n"),
         F.lit("Hours listened: "), F.col("total_hours").cast("string"), F.lit("\n\n"),
         F.lit("Most played songs and artists:\n"),
@@ -134,10 +139,16 @@ def render_text(report: DataFrame, as_of=None) -> DataFrame:
             e["rank"].cast("string"), F.lit(". "), _text(e["decade"]), F.lit(": "),
             e["total_played"].cast("string"))),
         F.lit("\n"))
-    subject = F.concat(F.lit("Your weekly listening report, "),
-                       F.date_format(day, "yyyy-MM-dd"))
-    return report.select("listener_id", day.alias("as_of"), subject.alias("subject"),
-                         body.alias("text"))
+
+
+def render_text(report: DataFrame, as_of=None) -> DataFrame:
+    """``listener_id, as_of, subject, text``: a dated subject and a plain-text body.
+
+    ``as_of`` is a date, or None when the report has an ``as_of`` column.
+    """
+    day = _day(as_of)
+    return report.select("listener_id", day.alias("as_of"), subject_line(day).alias("subject"),
+                         text_body().alias("text"))
 
 
 def _html_table(section: str, headers: Sequence[str], fields: Sequence[str]) -> Column:
@@ -149,10 +160,9 @@ def _html_table(section: str, headers: Sequence[str], fields: Sequence[str]) ->
     return F.concat(F.lit(f"<table>{head}"), F.array_join(rows, ""), F.lit("</table>"))
 
 
-def render_html(report: DataFrame, as_of=None) -> DataFrame:
-    """``listener_id, as_of, html``: the report as one HTML document with four tables."""
-    day = F.col("as_of") if as_of is None else F.lit(as_date(as_of))
-    html = F.concat(
+def html_body() -> Column:
+    """A report row as one HTML document with four tables."""
+    return F.concat(
         F.lit("<html><body><h2>Your listening for "), escape_html(F.col("period")),
         F.lit("</h2><p>Hours listened: "), F.col("total_hours").cast("string"),
         F.lit("</p><h3>Most played songs and artists</h3>"),
@@ -166,4 +176,16 @@ def render_html(report: DataFrame, as_of=None) -> DataFrame:
         F.lit("<h3>Plays by release decade</h3>"),
         _html_table("decades", ["Decade", "Times Played"], ["decade", "total_played"]),
         F.lit("</body></html>"))
-    return report.select("listener_id", day.alias("as_of"), html.alias("html"))
+
+
+def render_html(report: DataFrame, as_of=None) -> DataFrame:
+    """``listener_id, as_of, html``: each report as an HTML document."""
+    return report.select("listener_id", _day(as_of).alias("as_of"), html_body().alias("html"))
+
+
+def render_messages(report: DataFrame, as_of=None) -> DataFrame:
+    """``listener_id, as_of, subject, text, html``: both bodies of each report, made from
+    one evaluation of it."""
+    day = _day(as_of)
+    return report.select("listener_id", day.alias("as_of"), subject_line(day).alias("subject"),
+                         text_body().alias("text"), html_body().alias("html"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from earshot.functions import as_date
 from earshot.operators import metrics
 from earshot.plans.load import etl_load
-from earshot.plans.report import render_html, render_text, weekly_report
+from earshot.plans.report import render_messages, weekly_report
 from earshot.plans.sql_functions import register_metric_functions
 from earshot.sources.warehouse import Warehouse
 
@@ -64,14 +64,6 @@ def register_warehouse_functions(spark: SparkSession, warehouse: Warehouse, as_o
     return register_metric_functions(spark, song, pwa, decades, as_of)
 
 
-def outbox_rows(report: DataFrame, as_of) -> DataFrame:
-    """``listener_id, as_of, subject, text, html`` for each report row."""
-    text = render_text(report, as_of)
-    html = render_html(report, as_of).select("listener_id", "html")
-    return text.join(html, "listener_id").select(
-        "listener_id", "as_of", "subject", "text", "html")
-
-
 def write_outbox(rows: DataFrame, outbox: str) -> None:
     """Replace the outbox partitions of the report dates present in ``rows``."""
     (rows.select("listener_id", "subject", "text", "html", "as_of")
@@ -95,5 +87,5 @@ def weekly_email_run(spark: SparkSession, warehouse: Warehouse, outbox: str,
     stored tables.
     """
     etl_load(spark, warehouse, responses, profiles, features, searches)
-    write_outbox(outbox_rows(report_from_warehouse(warehouse, as_of), as_of), outbox)
+    write_outbox(render_messages(report_from_warehouse(warehouse, as_of), as_of), outbox)
     return read_outbox(spark, outbox, as_of)

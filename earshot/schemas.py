@@ -52,6 +52,25 @@ PLAY_RESPONSES = T.StructType([
     T.StructField("items", T.ArrayType(PLAY_ITEM)),
 ])
 
+
+
+def _response_of(track: list[T.StructField]) -> T.StructType:
+    """A landed response of which only some fields of each track are read."""
+    item = T.StructType([T.StructField("played_at", T.StringType()),
+                         T.StructField("track", T.StructType(track))])
+    return T.StructType([*PLAY_RESPONSES.fields[:3], T.StructField("items", T.ArrayType(item))])
+
+
+_ID = T.StructField("id", T.StringType())
+# What each table needs of the responses. Nested fields that a scan declares are read, also
+# unused ones, so each table declares its own.
+RESPONSE_PARTS = {
+    "plays": _response_of([*TRACK.fields[:4], T.StructField("artists", T.ArrayType(T.StructType([_ID]))),
+                           T.StructField("album", T.StructType([_ID]))]),
+    "albums": _response_of([_ID, T.StructField("album", T.StructType(ALBUM.fields[:5]))]),
+    "credits": _response_of([_ID, T.StructField("artists", T.ArrayType(ARTIST_CREDIT))]),
+}
+
 # One artist record of the catalogue.
 ARTIST_PROFILES = T.StructType([
     T.StructField("id", T.StringType()),

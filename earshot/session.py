@@ -24,6 +24,8 @@ def build_session(app_name: str = "earshot", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Checkpoints of a load go once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A landed response holds up to 50 nested items, so the Parquet reader's
         # default batch of 4096 rows can hold ~100 MB per task; smaller batches
         # keep the scan well inside a modest executor heap.

@@ -17,17 +17,28 @@ from earshot import schemas
 from earshot.sources.warehouse import Warehouse
 
 
+#: How databases say that a table is missing: SQL states, then wordings.
+MISSING_TABLE = ("42p01", "42s02", "does not exist", "doesn't exist", "no such table",
+                 "invalid object name", "not found")
+
+
 def _read(spark: SparkSession, url: str, query: str, properties: dict) -> DataFrame:
     return spark.read.jdbc(url, f"({query}) exported", properties=properties)
 
 
 def table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
-    """Whether ``table`` can be read over the connection."""
+    """Whether the database knows ``table``.
+
+    Only an error that says so counts as a missing table. Any other, such as a lost
+    connection, is raised: taking it for one would export every row again.
+    """
     try:
         _read(spark, url, f"SELECT * FROM {table} WHERE 1 = 0", properties).schema
         return True
-    except Exception:
-        return False
+    except Exception as error:
+        if any(sign in str(error).lower() for sign in MISSING_TABLE):
+            return False
+        raise
 
 
 def export_table(warehouse: Warehouse, name: str, url: str, properties: dict,

@@ -22,9 +22,14 @@ def _read(spark: SparkSession, path: str, schema, fmt: str | None) -> DataFrame:
     return reader.format(fmt).load(path)
 
 
-def read_play_responses(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Landed "recently played" responses: listener_id, batch_id, fetched_at, items."""
-    return _read(spark, path, schemas.PLAY_RESPONSES, fmt)
+def read_play_responses(spark: SparkSession, path: str, fmt: str | None = None,
+                        part: str | None = None) -> DataFrame:
+    """Landed "recently played" responses: listener_id, batch_id, fetched_at, items.
+
+    ``part`` names an entry of ``schemas.RESPONSE_PARTS``, to read only the nested
+    fields that one kind of table needs.
+    """
+    return _read(spark, path, schemas.RESPONSE_PARTS[part] if part else schemas.PLAY_RESPONSES, fmt)
 
 
 def read_artist_profiles(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -58,8 +63,12 @@ class Landed:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}{self.suffix}"
 
-    def play_responses(self) -> DataFrame:
-        return read_play_responses(self.spark, self.path("play_responses"))
+    def play_responses(self, part: str | None = None) -> DataFrame:
+        return read_play_responses(self.spark, self.path("play_responses"), part=part)
+
+    def response_parts(self) -> dict[str, DataFrame]:
+        """The responses once for each kind of table, with just the fields it needs."""
+        return {part: self.play_responses(part) for part in schemas.RESPONSE_PARTS}
 
     def artist_profiles(self) -> DataFrame:
         return read_artist_profiles(self.spark, self.path("artist_profiles"))

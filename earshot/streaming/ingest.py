@@ -15,6 +15,8 @@ recomputed from stored plays for the dates a micro-batch touched.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,14 +46,14 @@ DAILY_HOURS_SCHEMA = T.StructType([
 ])
 
 
-def read_landing_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed responses as a stream, oldest files first, with the declared schema."""
-    reader = (spark.readStream.schema(schemas.PLAY_RESPONSES).format(fmt)
-              .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing)
+def read_landing_stream(spark: SparkSession, landing: str, fmt: str = "parquet") -> DataFrame:
+    """Landed responses as a stream with the declared schema.
+
+    A micro-batch takes all that has landed: which version of an album or artist is first
+    is decided among the responses of a micro-batch, so the files of a run belong together.
+    """
+    return (spark.readStream.schema(schemas.PLAY_RESPONSES).format(fmt)
+            .option("recursiveFileLookup", "true").load(landing))
 
 
 def daily_hours(song: DataFrame) -> DataFrame:
@@ -65,8 +67,10 @@ class StreamingLoad:
     """The ``foreachBatch`` handler that loads one micro-batch into a warehouse."""
 
     def __init__(self, warehouse: Warehouse, profiles: DataFrame, features: DataFrame,
-                 keep_daily_hours: bool = True):
+                 keep_daily_hours: bool = True, stream: str = "stream"):
         self.warehouse = warehouse
+        # Epochs are counted from 0 for each checkpoint folder, so each logs apart.
+        self.stream = hashlib.sha256(stream.encode()).hexdigest()[:16]
         self.profiles = profiles
         self.features = features
         self.keep_daily_hours = keep_daily_hours
@@ -83,7 +87,7 @@ class StreamingLoad:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         model = prepare(batch, self.profiles, self.features)
-        if model.items.isEmpty():
+        if model.plays.isEmpty():
             self.warehouse.append_absent(QUARANTINE, quarantine_plays(batch))
             return
         pending = {}
@@ -108,17 +112,18 @@ class StreamingLoad:
         """Write the epoch's rows per (landing run, table) unless already written.
 
         Returns the rows per table when this call wrote the log, else None (a
-        replayed epoch keeps the counts of its first attempt).
+        replayed epoch keeps the counts of its first attempt). A write that was stopped
+        lacks its success marker and is done again; no table has rows of it yet.
         """
-        target = f"{self.log_path()}/epoch={epoch_id}"
-        if path_exists(self.spark, target):
+        target = f"{self.log_path()}/stream={self.stream}/epoch={epoch_id}"
+        if path_exists(self.spark, f"{target}/_SUCCESS"):
             return None
         counts = None
         for name, rows in pending.items():
             part = (rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
                     .withColumn("table_name", F.lit(name)))
             counts = part if counts is None else counts.unionByName(part)
-        counts.select("batch_id", "table_name", "rows").coalesce(1).write.parquet(target)
+        counts.select("batch_id", "table_name", "rows").coalesce(1).write.mode("overwrite").parquet(target)
         written = self.spark.read.parquet(target).groupBy("table_name").agg(F.sum("rows"))
         return {name: total for name, total in written.collect()}
 
@@ -140,15 +145,14 @@ class StreamingLoad:
 
 def start_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
                  profiles: DataFrame, features: DataFrame, available_now: bool = True,
-                 max_files_per_trigger: int | None = None,
                  keep_daily_hours: bool = True) -> StreamingQuery:
     """Start the stream from ``landing`` into ``warehouse``.
 
     With ``available_now`` the query processes what has landed and stops; run it
     on a schedule, or pass False to keep it running.
     """
-    stream = read_landing_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    handler = StreamingLoad(warehouse, profiles, features, keep_daily_hours)
+    stream = read_landing_stream(spark, landing)
+    handler = StreamingLoad(warehouse, profiles, features, keep_daily_hours, checkpoint)
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

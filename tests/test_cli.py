@@ -1,4 +1,4 @@
-"""The command-line runner, and spreading few-split inputs over the cores."""
+"""The command-line runner."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import os
 import tempfile
 
 from earshot.__main__ import available_jobs, main
-from earshot.operators.relational import spread_over_cores
 
 from .conftest import data_root
 
@@ -18,11 +17,3 @@ def test_cli_writes_a_job_result(spark):
     rows = spark.read.parquet(out).collect()
     assert 0 < len(rows) <= 5 and {"rank", "track", "most_listened"} <= set(rows[0].asDict())
     assert "weekly_report" in available_jobs() and "etl_load" in available_jobs()
-
-
-def test_spread_only_when_splits_are_fewer_than_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread_over_cores(few).rdd.getNumPartitions() == cores
-    assert spread_over_cores(many) is many

@@ -51,8 +51,19 @@ def test_warehouse_report_reads_only_the_week(spark):
         ("Alpha", 3), ("Beta & <Co>", 1), ("Delta", 1)]
 
 
-def test_landed_scan_reads_only_needed_columns(spark, sf_dir):
-    df = jobs.duplicate_responses_job(spark, sf_dir)
-    plan = plan_text(df)
-    assert "ReadSchema: struct<listener_id:bigint,batch_id:bigint,fetched_at:timestamp," in plan
+@pytest.mark.parametrize("name", ["total_hours", "top_tracks", "total_hours_by_listener"])
+def test_landed_scan_reads_only_needed_fields(spark, sf_dir, name):
+    # Plans cut long schemas short unless told otherwise.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_text(getattr(jobs, f"{name}_job")(spark, sf_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "duration_ms:int" in plan
     assert "external_urls" not in plan
+
+
+def test_artist_metrics_leave_features_alone(spark, sf_dir):
+    plan = plan_text(jobs.top_track_artists_job(spark, sf_dir))
+    assert "audio_features" not in plan
+    assert plan.count("play_responses.parquet") <= 2

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+from earshot import schemas
 from earshot.plans import load
 from earshot.streaming import ingest
 
@@ -36,7 +38,7 @@ def test_stream_equals_batch_load(spark):
     for i, batch in enumerate(runs.batches(spark)):
         batch.coalesce(1).write.parquet(f"{root}/landing/run-{i}")
     ingest.start_ingest(spark, f"{root}/landing", wh, f"{root}/checkpoint", profiles,
-                        features, max_files_per_trigger=1).awaitTermination()
+                        features).awaitTermination()
     batch_wh = load.open_warehouse(spark, f"{root}/batch")
     everything = spark.read.parquet(f"{root}/landing/*")
     load.etl_load(spark, batch_wh, everything, profiles, features)
@@ -45,3 +47,40 @@ def test_stream_equals_batch_load(spark):
         b = (batch_wh.read(name).drop("date_time_inserted") if name == "song"
              else batch_wh.read(name))
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_first_version_wins_whatever_file_it_lies_in(spark):
+    # Made up: one run in two files, the later response written first under another album name.
+    root = tempfile.mkdtemp(prefix="earshot-stream-")
+    earlier = runs.response(20240101, "2024-01-01T10:00:00", [runs.item("2024-01-01T09:00:00Z", "t1")])
+    later = runs.response(20240101, "2024-01-01T12:00:00", [runs.item("2024-01-01T11:00:00Z", "t1")])
+    later["items"][0]["track"]["album"]["name"] = "Later Name"
+    for i, response in enumerate((later, earlier)):
+        spark.createDataFrame([response], schemas.PLAY_RESPONSES).coalesce(1).write.parquet(f"{root}/landing/{i}")
+    wh = load.open_warehouse(spark, f"{root}/warehouse")
+    ingest.start_ingest(spark, f"{root}/landing", wh, f"{root}/checkpoint", runs.profiles_df(spark),
+                        runs.features_df(spark)).awaitTermination()
+    assert [r["name"] for r in wh.read("album").collect()] == ["Made Up Album"]
+
+
+def logged_rows(spark, wh) -> dict:
+    return dict(ingest.read_inserts_log(spark, wh).groupBy("table_name").sum("rows").collect())
+
+
+def test_log_survives_a_stop_and_a_new_checkpoint(spark):
+    root = tempfile.mkdtemp(prefix="earshot-stream-")
+    profiles, features = runs.profiles_df(spark), runs.features_df(spark)
+    first, _, second, _ = runs.batches(spark)
+    wh = load.open_warehouse(spark, f"{root}/warehouse")
+    # A stop while the log was being written leaves a folder without the success marker.
+    handler = ingest.StreamingLoad(wh, profiles, features, stream=f"{root}/checkpoint")
+    os.makedirs(f"{handler.log_path()}/stream={handler.stream}/epoch=0/_temporary")
+    first.write.parquet(f"{root}/landing/0")
+    ingest.start_ingest(spark, f"{root}/landing", wh, f"{root}/checkpoint", profiles, features).awaitTermination()
+    stored = {k: n for k, n in load.stored_counts(spark, wh).collect() if n}
+    assert stored["song"] == 2 and logged_rows(spark, wh) == stored
+    # A new checkpoint counts its epochs from 0 again.
+    second.write.parquet(f"{root}/landing/1")
+    ingest.start_ingest(spark, f"{root}/landing", wh, f"{root}/other", profiles, features).awaitTermination()
+    stored = {k: n for k, n in load.stored_counts(spark, wh).collect() if n}
+    assert stored["song"] == 3 and logged_rows(spark, wh) == stored
