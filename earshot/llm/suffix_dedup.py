@@ -18,12 +18,25 @@ from pyspark.sql import types as T
 from earshot.llm.arrays import BYTE_CODES, RunHashes, Texts, text_slices
 from earshot.llm.repeats import covered_units, keyed, kept_bytes, repeated_ranges
 
-GRAM_BYTES = 24
-
-
-def _names(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Ranks from 1 of pairs of non-negative numbers; equal pairs share one."""
-    return np.unique(high * (int(low.max(initial=0)) + 1) + low, return_inverse=True)[1] + 1
+#: Only strings that share so many bytes are compared: longer than common lines and phrases.
+GRAM_BYTES = 120
+#: Segments that share a gram and are indexed by one task, at about 500 bytes each.
+CROWD = 8192
+
+
+def _names(*symbols: np.ndarray) -> np.ndarray:
+    """Ranks from 1 of rows of non-negative numbers; equal rows share one."""
+    key, top = symbols[0], int(symbols[0].max(initial=0)) + 1
+    for column in symbols[1:]:
+        size = int(column.max(initial=0)) + 1
+        if top * size >= 1 << 63:
+            key = _names(key)
+            top = int(key.max(initial=0)) + 1
+        key, top = key * size + column, top * size
+    order = np.argsort(key)
+    ranks = np.empty(len(key), np.int64)
+    ranks[order] = np.cumsum(np.diff(key[order], prepend=-1) != 0)
+    return ranks
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -34,7 +47,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     s = np.concatenate([symbols.astype(np.int64), np.zeros(3, np.int64)])
     # The position n, if it is among these, ends the first part of the names with a lowest one.
     sample = np.concatenate([np.arange(1, n + 1, 3), np.arange(2, n, 3)])
-    rank = _names(_names(s[sample], s[sample + 1]), s[np.minimum(sample + 2, n + 2)])
+    rank = _names(s[sample], s[sample + 1], s[np.minimum(sample + 2, n + 2)])
     if rank.max() < len(sample):
         order = suffix_array(rank)
         rank[order] = np.arange(1, len(order) + 1)
@@ -115,7 +128,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = keyed(docs, id_col, text_col)
     ranges = repeated_ranges(texts, text_col, byte_units, repeated_by_suffix_array, width,
-                             min(GRAM_BYTES, width))
+                             min(GRAM_BYTES, width // 2), CROWD)
     return (texts.join(ranges, ["text_key", "text_key2"], "left")
             .select("row", _cut_bytes(F.col("row")[text_col], "ranges").alias("made"))
             .select(F.col("row.*"), F.col("made").alias("made by suffix dedup"))
