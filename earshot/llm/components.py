@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = both.join(nearest(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.filter("a <> b").distinct()
+        larger = larger.filter("a <> b")
         low = nearest(larger)
         smaller = (larger.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                    .unionByName(low.select("a", F.col("low").alias("b"))))

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ from earshot.session import new_workspace
 #: A task joins regions of at most so many shingles (8 bytes each).
 REGION_SHINGLES = 2_000_000
 PIVOTS = 8
-PROFILE = "text_key long, n long, set_id long, classes array<long>"
+PROFILE = "text_key long, n long, set_id long"
 NOTHING = np.zeros(0, U64)
 MEMBER = "region long, set_id long, n long, shingles binary"
 
@@ -87,7 +87,8 @@ class Classes:
         return keys if count - filled.sum() > spare else keys[filled]
 
 
-def _profiles(width: int, classes: Classes):
+def _profiles(width: int, classes: Classes | None = None):
+    """Size and id of each text's set; with ``classes`` also the keys of its classes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch["text"]):
@@ -95,13 +96,17 @@ def _profiles(width: int, classes: Classes):
                 for shingles in shingle_sets(texts, width):
                     n.append(len(shingles))
                     ids.append(mix(np.sum(mix(shingles ^ U64(0x5851F42D4C957F2D)), dtype=U64, keepdims=True))[0])
-                    keys.append(classes.keys(shingles) if len(shingles) else NOTHING)
-                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch["text_key"].slice(texts.first, len(texts)), pa.array(n, pa.int64()),
-                    pa.array(signed(np.array(ids, U64))),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(np.concatenate([NOTHING, *keys]))))],
-                    ["text_key", "n", "set_id", "classes"])
+                    if classes:
+                        keys.append(classes.keys(shingles) if len(shingles) else NOTHING)
+                ids = signed(np.array(ids, U64))
+                if classes:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(ids, [len(k) for k in keys])), pa.array(signed(np.concatenate(keys)))],
+                        ["set_id", "class"])
+                else:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["text_key"].slice(texts.first, len(texts)), pa.array(n, pa.int64()), pa.array(ids)],
+                        ["text_key", "n", "set_id"])
     return run
 
 
@@ -272,20 +277,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     path = new_workspace(spark, "near-duplicates")
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("text_key"),
                         F.col(text_col).alias("text"))
-    texts.select("text_key", "text").mapInArrow(_profiles(width, Classes(similarity)), PROFILE).write.parquet(f"{path}/profiles")
+    narrow = texts.select("text_key", "text")
+    narrow.mapInArrow(_profiles(width), PROFILE).write.parquet(f"{path}/profiles")
     profiles = spark.read.schema(PROFILE).parquet(f"{path}/profiles")
 
     # Equal sets are one from here on. Of each class, all sets are tied to the lowest.
-    rows = profiles.select("set_id", F.explode("classes").alias("class"))
-    shared = rows.groupBy("class").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low <> high")
-    ties = rows.join(shared.select("class", "low"), "class").filter("set_id <> low").select(
-        F.col("set_id").alias("a"), F.col("low").alias("b"))
+    # This is by far the most rows of the join, so they are computed and moved only once.
+    rows = texts.select("text").mapInArrow(_profiles(width, Classes(similarity)), "set_id long, class long")
+    ties = rows.select(F.col("set_id").alias("a"), F.min("set_id").over(Window.partitionBy("class")).alias("b")).filter("a <> b")
     near = connected_components(ties).select(F.col("node").alias("set_id"), F.col("component").alias("region"))
 
-    one = profiles.groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(near, "set_id")
-    texts.select("text_key", "text").join(one, "text_key").select("region", "set_id", "text").mapInArrow(
-        _members(width), MEMBER).write.parquet(f"{path}/members")
-    members = _bounded_regions(spark.read.schema(MEMBER).parquet(f"{path}/members"), percent, region_shingles)
+    one = profiles.groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n").alias("n")).join(near, "set_id")
+    members = narrow.join(one.drop("n"), "text_key").select("region", "set_id", "text").mapInArrow(_members(width), MEMBER)
+    if not one.groupBy("region").agg(F.sum("n").alias("total")).filter(F.col("total") > region_shingles).isEmpty():
+        members.write.parquet(f"{path}/members")
+        members = _bounded_regions(spark.read.schema(MEMBER).parquet(f"{path}/members"), percent, region_shingles)
     links = members.repartition("region").sortWithinPartitions("region").mapInArrow(_join_regions(percent), "a long, b long")
     linked = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
 
