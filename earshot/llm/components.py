@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.session import checkpoint_root
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results have been written.
+
+    It does so when the driver collects garbage, which can be half an hour away; a job of
+    several large steps would hold the files of all of them until then.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (the smallest node reachable) for every node of ``a, b`` edges.
 
@@ -25,7 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     # From here on a > b in every edge.
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+    spark = links.sparkSession
     links = links.checkpoint()
+    del edges
+    release_shuffles(spark)
     before = state(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
