@@ -6,9 +6,10 @@ pivots, and only those near a border belong to more than one. Documents without
 text, however, are all at distance 1, where no pivot tells them apart. So the join runs in
 two parts, neither of which loses a link:
 
-1. *Neighbourhoods.* The universe of shingles is cut into more classes than the shingles in
-   which two linked documents can differ. They agree on at least one whole class, so
-   documents that agree on a class share a neighbourhood.
+1. *Neighbourhoods.* The universe of shingles is cut into half as many classes again as the
+   shingles in which two linked documents can differ, so they agree on a third of them.
+   Documents that agree on a class share a neighbourhood; the most frequent classes of
+   each document, as many as that third allows, are left out.
 2. *Metric join.* Neighbourhoods too large for one task are divided by pivots, with
    triangle-inequality windows, again and again. Each region is then joined exactly.
 """
@@ -60,56 +61,84 @@ class Classes:
             edges.append(max(edges[-1] + 1, int(edges[-1] * max(1.4, 1 / similarity + 0.05))))
         self.edges = np.array(edges)
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        n = len(shingles)
-        size = int(np.searchsorted(self.edges, n, side="right")) - 1
+    def keys(self, shingles: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """Keys for each range of sizes a partner may have, and how many of them, whichever
+        they are, a linked document shares beyond the first."""
+        size = int(np.searchsorted(self.edges, len(shingles), side="right")) - 1
         sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(shingles))])
-        keys = [self._of_size(shingles, sums, size)]
         # A partner may be larger, but not beyond the next range of sizes.
-        if n >= self.similarity * self.edges[size + 1] - 1e-9:
-            keys.append(self._of_size(shingles, sums, size + 1))
-        return np.concatenate(keys)
+        larger = len(shingles) >= self.similarity * self.edges[size + 1] - 1e-9
+        return [self._of_size(shingles, sums, s) for s in range(size, size + 1 + larger)]
 
-    def _of_size(self, shingles: np.ndarray, sums: np.ndarray, size: int) -> np.ndarray:
+    def _of_size(self, shingles: np.ndarray, sums: np.ndarray, size: int) -> tuple[np.ndarray, int]:
         largest = int(self.edges[size + 1]) - 1
-        differ = int((1 - self.similarity) * 2 * largest / (1 + self.similarity) + 1e-9)
-        if not differ:
-            return NOTHING  # only equal sets are linked
-        spare = 1 + differ // 25
-        count = differ + 1 + spare
+        most = int((1 - self.similarity) * 2 * largest / (1 + self.similarity) + 1e-9)
+        if not most:
+            return NOTHING, 0  # only equal sets are linked
+        # Half as many classes again as can differ: linked documents agree on a third.
+        count = most + 1 + (most + 1) // 2
         of = ((shingles >> U64(32)) * U64(count)) >> U64(32)
         ends = np.searchsorted(of, np.arange(count + 1, dtype=U64))
         content = sums[ends[1:]] - sums[ends[:-1]]
         filled = ends[1:] > ends[:-1]
         keys = mix(content ^ mix(np.arange(count, dtype=U64) + U64(size << 40)))
-        # Agreeing on nothing at all says little. With up to `spare` empty classes, linked
-        # documents also agree on a filled one; beyond that the empty ones count too.
-        return keys if count - filled.sum() > spare else keys[filled]
+        differ = min(most, int((1 / self.similarity - 1) * len(shingles) + 1e-9))
+        # Agreeing on nothing at all says little. Empty classes count only where all that
+        # are filled might differ.
+        shared = int(filled.sum()) - differ
+        return (keys[filled], shared - 1) if shared > 0 else (keys, 0)
 
 
-def _profiles(width: int, classes: Classes | None = None):
-    """Size and id of each text's set; with ``classes`` also the keys of its classes."""
+def _profiles(width: int):
+    """Size and id of each text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                n, ids, keys = [], [], []
-                for shingles in shingle_sets(texts, width):
-                    n.append(len(shingles))
-                    ids.append(mix(np.sum(mix(shingles ^ U64(0x5851F42D4C957F2D)), dtype=U64, keepdims=True))[0])
-                    if classes:
-                        keys.append(classes.keys(shingles) if len(shingles) else NOTHING)
-                ids = signed(np.array(ids, U64))
-                if classes:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(ids, [len(k) for k in keys])), pa.array(signed(np.concatenate(keys)))],
-                        ["set_id", "class"])
-                else:
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["text_key"].slice(texts.first, len(texts)), pa.array(n, pa.int64()), pa.array(ids)],
-                        ["text_key", "n", "set_id"])
+                sets = list(shingle_sets(texts, width))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["text_key"].slice(texts.first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array(signed(np.array([_set_id(s) for s in sets], U64)))], ["text_key", "n", "set_id"])
+    return run
+
+
+def _set_id(shingles: np.ndarray) -> np.uint64:
+    return mix(np.sum(mix(shingles ^ U64(0x5851F42D4C957F2D)), dtype=U64, keepdims=True))[0]
+
+
+def _classes(width: int, similarity: float):
+    """A row for each class of each text's set, with the number of keys it may spare."""
+    classes = Classes(similarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                found = {_set_id(s): classes.keys(s) for s in shingle_sets(texts, width) if len(s)}
+                rows = [(one, keys, spare) for one, lists in found.items() for keys, spare in lists]
+                sizes = np.array([len(keys) for _, keys, _ in rows], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signed(np.repeat(np.array([one for one, _, _ in rows], U64), sizes))),
+                     pa.array(signed(np.concatenate([NOTHING, *(keys for _, keys, _ in rows)]))),
+                     pa.array(np.repeat(np.array([spare for _, _, spare in rows], np.int32), sizes))],
+                    ["set_id", "class", "spare"])
     return run
 
 
+def _ties(classes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets that chain all linked sets together.
+
+    Linked sets agree on ``spare`` keys besides one. In any order of keys that all sets
+    follow, they therefore agree on one that is not among the last ``spare`` of either.
+    With the most frequent keys last, passages that many documents share tie nothing.
+    """
+    sharing = Window.partitionBy("class")
+    shared = (classes.select("*", F.count("*").over(sharing).alias("sets"), F.min("set_id").over(sharing).alias("low"),
+                             F.max("set_id").over(sharing).alias("high"))
+              .filter("low <> high").select("set_id", "class", "spare", "sets").distinct())
+    common_first = Window.partitionBy("set_id", "spare").orderBy(F.desc("sets"), "class")
+    rare = shared.withColumn("rank", F.row_number().over(common_first)).filter("rank > spare").select("set_id", "class")
+    return rare.select(F.col("set_id").alias("a"), F.min("set_id").over(sharing).alias("b")).filter("a <> b").distinct()
+
+
 def _members(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,10 +310,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     narrow.mapInArrow(_profiles(width), PROFILE).write.parquet(f"{path}/profiles")
     profiles = spark.read.schema(PROFILE).parquet(f"{path}/profiles")
 
-    # Equal sets are one from here on. Of each class, all sets are tied to the lowest.
-    # This is by far the most rows of the join, so they are computed and moved only once.
-    rows = texts.select("text").mapInArrow(_profiles(width, Classes(similarity)), "set_id long, class long")
-    ties = rows.select(F.col("set_id").alias("a"), F.min("set_id").over(Window.partitionBy("class")).alias("b")).filter("a <> b")
+    # Equal sets are one from here on. Rows of classes are by far the most of the join, so
+    # they are computed and moved only once.
+    ties = _ties(texts.select("text").mapInArrow(_classes(width, similarity), "set_id long, class long, spare int"))
     near = connected_components(ties).select(F.col("node").alias("set_id"), F.col("component").alias("region"))
 
     one = profiles.groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n").alias("n")).join(near, "set_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from earshot.llm.components import connected_components
-from earshot.llm.near_duplicates import near_duplicates
+from earshot.llm.near_duplicates import _classes, _ties, near_duplicates
 
 
 def groups(texts: list, width: int, percent: int) -> list[tuple]:
@@ -35,6 +35,14 @@ def test_groups(docs, texts, width, percent, region):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_a_common_passage_ties_nothing(spark):
+    passage = " ".join(f"p{i}" for i in range(120))
+    own = [" ".join(f"d{d}w{i}" for i in range(180)) for d in range(40)]
+    texts = [(f"{passage} {o}",) for o in own] + [(f"{passage} {own[0]} more",), ("",), (None,)]
+    classes = spark.createDataFrame(texts, "text string").mapInArrow(_classes(5, 0.8), "set_id long, class long, spare int")
+    assert _ties(classes).count() == 1
+
+
 def test_empty_table(no_docs):
     assert near_duplicates(no_docs).count() == 0
 
