@@ -18,7 +18,7 @@ BASE = U64(0x9E3779B97F4A7C15)
 #: The inverse of BASE modulo 2**64.
 INVERSE = U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Texts are handled in slices of about this many bytes; one longer text is a slice alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: One random number for each byte value.
 BYTE_CODES = np.random.default_rng(20240331).integers(1, 1 << 63, 256, dtype=np.uint64)
