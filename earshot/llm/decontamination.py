@@ -150,12 +150,14 @@ def _marker(windows: Windows, prefix: Shingles, first: np.ndarray, window: np.nd
     return run
 
 
-@F.arrow_udf(T.LongType())
-def _union_length(ranges: pa.Array) -> pa.Array:
-    def total(parts: list[dict]) -> int:
-        low, high = merge_ranges(np.array([p["start"] for p in parts]), np.array([p["stop"] for p in parts]))
-        return int((high - low).sum())
-    return pa.array([total(parts) if parts else 0 for parts in ranges.to_pylist()], pa.int64())
+def _union_length(ranges: Column) -> Column:
+    """How many words the ranges cover together; they may overlap."""
+    def add(done: Column, part: Column) -> Column:
+        new = part["stop"] - F.greatest(done["reach"], part["start"])
+        return F.struct(F.greatest(done["reach"], part["stop"]).alias("reach"),
+                        (done["total"] + F.greatest(new, F.lit(0))).alias("total"))
+    nothing = F.struct(F.lit(0).cast("long").alias("reach"), F.lit(0).cast("long").alias("total"))
+    return F.aggregate(F.array_sort(ranges), nothing, add, lambda done: done["total"])
 
 
 def _marks(docs: DataFrame, text_col: str, items: pa.Table, width: int):

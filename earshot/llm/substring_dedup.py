@@ -136,7 +136,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = keyed(docs, id_col, text_col)
     ranges = repeated_ranges(texts, text_col, word_units, repeated_by_automaton, width,
                              min(GRAM_WORDS, width))
+    # Spark would run a deterministic function once more for each filter on its result.
+    cut = _cut_words.asNondeterministic()
     return (texts.join(ranges, ["text_key", "text_key2"], "left")
-            .select("row", _cut_words(F.col("row")[text_col], "ranges").alias("made"))
+            .select("row", cut(F.col("row")[text_col], "ranges").alias("made"))
             .select(F.col("row.*"), F.col("made").alias("made by substring dedup"))
             .withColumn(output, F.col("made by substring dedup")).drop("made by substring dedup"))

@@ -129,7 +129,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = keyed(docs, id_col, text_col)
     ranges = repeated_ranges(texts, text_col, byte_units, repeated_by_suffix_array, width,
                              min(GRAM_BYTES, width // 2), CROWD)
+    # Spark would run a deterministic function once more for each filter on its result.
+    cut = _cut_bytes.asNondeterministic()
     return (texts.join(ranges, ["text_key", "text_key2"], "left")
-            .select("row", _cut_bytes(F.col("row")[text_col], "ranges").alias("made"))
+            .select("row", cut(F.col("row")[text_col], "ranges").alias("made"))
             .select(F.col("row.*"), F.col("made").alias("made by suffix dedup"))
             .withColumn(output, F.col("made by suffix dedup")).drop("made by suffix dedup"))
