@@ -227,6 +227,11 @@ def duplicate_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_responses(landed_model(spark, data_dir).responses)
 
 
+def history_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of listeners' histories where plays may be lost between two fetches."""
+    return quality.history_gaps(Landed(spark, data_dir).play_responses("times"))
+
+
 def quarantine_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that cannot be loaded, with the reason."""
     return quality.quarantine_plays(landed_model(spark, data_dir).responses)

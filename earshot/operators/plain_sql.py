@@ -299,6 +299,16 @@ SELECT listener_id, fetched_at, min(batch_id) AS batch_id, count(*) AS copies,
        CAST(min(len(items)) AS INTEGER) AS n_items
 FROM play_responses GROUP BY listener_id, fetched_at HAVING count(*) > 1"""
 
+HISTORY_GAPS_SQL = with_ctes(ctes(KEYED)) + """,
+fetched AS (
+  SELECT listener_id, fetched_at, count(DISTINCT item_pos) AS n, min(utc) AS earliest,
+         max(utc) AS latest
+  FROM parsed GROUP BY listener_id, fetched_at)
+SELECT f.listener_id, f.fetched_at, max(e.latest) AS gap_start, f.earliest AS gap_end
+FROM fetched f JOIN fetched e ON e.listener_id = f.listener_id AND e.fetched_at < f.fetched_at
+WHERE f.n >= 50
+GROUP BY f.listener_id, f.fetched_at, f.earliest HAVING f.earliest > max(e.latest)"""
+
 QUARANTINE_PLAYS_SQL = with_ctes(ctes(KEYED)) + """
 SELECT DISTINCT p.listener_id, p.batch_id, p.fetched_at, CAST(p.item_pos AS INTEGER) AS item_pos,
        p.it.played_at AS played_at, p.it.track.name AS track_name,

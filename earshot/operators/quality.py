@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions import (
     is_valid_played_at, local_epoch_seconds, local_time, play_identifier, web_url)
+from earshot.functions.playtime import played_utc
 from earshot.operators.flatten import LANDING_ORDER, RESPONSE_KEY, explode_items, item_is_valid
 
 PLAY_KEY = ["listener_id", "unique_identifier"]
@@ -29,6 +30,31 @@ def duplicate_responses(responses: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def history_gaps(responses: DataFrame, page_size: int = 50) -> DataFrame:
+    """Stretches in which plays may be lost: ``listener_id, fetched_at, gap_start, gap_end``.
+
+    A fetch returns a listener's newest ``page_size`` plays. If a full response does not
+    reach back to a play that earlier responses hold, those in between may be missing.
+    The latest known play is carried from month to month first, so that no task has to
+    order all responses of a very active listener.
+    """
+    times = F.transform("items", lambda i: played_utc(i["played_at"]))
+    month = F.date_trunc("month", "fetched_at").alias("month")
+    fetched = responses.select(*RESPONSE_KEY, month, F.size("items").alias("n_items"),
+                               F.array_min(times).alias("earliest"),
+                               F.array_max(times).alias("latest")).distinct()
+    earlier_months = (Window.partitionBy("listener_id").orderBy("month")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (fetched.groupBy("listener_id", "month").agg(F.max("latest").alias("latest"))
+               .select("listener_id", "month", F.max("latest").over(earlier_months).alias("carried")))
+    same_month = (Window.partitionBy("listener_id", "month").orderBy("fetched_at")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    known = F.greatest("carried", F.max("latest").over(same_month))
+    return (fetched.join(carried, ["listener_id", "month"]).withColumn("gap_start", known)
+            .where((F.col("n_items") >= page_size) & (F.col("earliest") > F.col("gap_start")))
+            .select(*RESPONSE_KEY, "gap_start", F.col("earliest").alias("gap_end")))
+
+
 def quarantine_plays(responses: DataFrame) -> DataFrame:
     """Items that cannot be loaded, once per distinct response, with the reason.
 

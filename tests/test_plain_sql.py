@@ -43,6 +43,7 @@ CASES = {
     "hours_history": (jobs.hours_history_job, sql.HOURS_HISTORY_SQL),
     "top_tracks_history": (jobs.top_tracks_history_job, sql.TOP_TRACKS_HISTORY_SQL),
     "duplicate_responses": (jobs.duplicate_responses_job, sql.DUPLICATE_RESPONSES_SQL),
+    "history_gaps": (jobs.history_gaps_job, sql.HISTORY_GAPS_SQL),
     "quarantine_plays": (jobs.quarantine_plays_job, sql.QUARANTINE_PLAYS_SQL),
     "batch_validation": (jobs.batch_validation_job, sql.BATCH_VALIDATION_SQL),
     "late_plays": (jobs.late_plays_job, sql.LATE_PLAYS_SQL),
