@@ -169,7 +169,7 @@ def pack_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[list[in
     """Patterns of lengths that fit into ``capacity``, each with the number of its packs.
 
     From the longest length to the shortest, each goes to the shortest packs so far; only
-    when it fits nowhere do new packs begin.
+    when it fits nowhere do new packs begin, as few as hold what is left of it.
     """
     by_room: dict[int, list[tuple[list[int], int]]] = {}
     for length in sorted(histogram, reverse=True):
@@ -177,8 +177,10 @@ def pack_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[list[in
         while left:
             room = max(by_room, default=0)
             if room < length:
-                by_room.setdefault(capacity - length, []).append(([length], left))
-                break
+                begun = -(-left // (capacity // length))
+                by_room.setdefault(capacity - length, []).append(([length], begun))
+                left -= begun
+                continue
             pattern, packs = by_room[room].pop()
             used = min(packs, left)
             if packs > used:

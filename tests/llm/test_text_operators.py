@@ -107,3 +107,9 @@ def test_patterns_use_every_length():
         for length in pattern:
             used[length] += packs
     assert used == histogram
+
+
+def test_pieces_of_one_short_length_share_packs():
+    assert sum(packs for _, packs in packing.pack_lengths({200: 100_000}, 1024)) == 20_000
+    # 900 leaves room for one piece of 100; the other 95 need ten packs of ten.
+    assert sum(packs for _, packs in packing.pack_lengths({900: 5, 100: 100}, 1024)) == 15
