@@ -9,6 +9,7 @@ Pieces then find their place by their rank among those of equal length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,10 +39,15 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class WordIds:
-    """Token ids of texts, from a tokenizer's JSON file. Each different word is encoded once."""
+    """Token ids of texts, from a tokenizer's JSON file. Each different word is encoded once.
+
+    Where a text holds one of the file's added tokens, such as ``<|endoftext|>``, that
+    token's id stands, and the text before and after it is encoded apart.
+    """
 
     def __init__(self, tokenizer_json: str):
-        model = json.loads(tokenizer_json)["model"]
+        file = json.loads(tokenizer_json)
+        model = file["model"]
         letters, vocab = _byte_of_letter(), model["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         merged = [vocab[a + b] for a, b in merges]
@@ -53,6 +59,13 @@ class WordIds:
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
             self.token_bytes[i] = len(token)
+        added = file.get("added_tokens") or []
+        if any(token.get(option) for token in added for option in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self.added = {token["content"].encode(): token["id"] for token in added}
+        # Of those that begin at one place, the longest counts.
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.find_added = re.compile(b"|".join(map(re.escape, longest_first))) if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -108,6 +121,24 @@ class WordIds:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's ids begin (one entry more)."""
+        data = texts.data.tobytes()
+        if not self.find_added or not self.find_added.search(data):
+            return self._encode(texts)
+        found = [match for low, high in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())
+                 for match in self.find_added.finditer(data, low, high)]
+        # Added tokens and what lies between them are encoded as texts of their own.
+        starts = np.array([match.start() for match in found], np.int64)
+        edges = np.sort(np.concatenate([texts.offsets, starts, np.array([match.end() for match in found], np.int64)]))
+        ids, bounds = self._encode(Texts(texts.first, texts.data, edges))
+        part = np.searchsorted(edges, starts, side="right") - 1
+        keep = np.ones(len(ids), bool)
+        for match, low, high in zip(found, bounds[part].tolist(), bounds[part + 1].tolist()):
+            ids[low] = self.added[match.group()]
+            keep[low + 1:high] = False
+        kept = np.concatenate([[0], np.cumsum(keep)])
+        return ids[keep], kept[bounds[np.searchsorted(edges, texts.offsets)]]
+
+    def _encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         if len(self.hashes) > REMEMBERED:
             self._forget()
         starts, spaced = self._cuts(texts)
@@ -219,7 +250,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     """Tokenize texts, end each with ``end_id`` and pack them into sequences.
 
     ``tokenizer_path`` is a byte-level BPE vocabulary in the JSON format of ``tokenizers``,
-    read on the driver; strings of special tokens in texts are ordinary text. Returns a row
+    read on the driver; its added tokens keep their ids where texts hold them. Returns a row
     for each piece: the document's id, ``start`` (its ids before the piece), ``length``,
     ``ids_crc32`` (of little-endian 32-bit ids), ``doc_tokens``, ``sequence_id`` and
     ``offset`` there, and with ``with_ids`` the ``ids``. Null and empty texts consist of

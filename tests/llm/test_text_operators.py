@@ -68,7 +68,6 @@ def test_benchmark_text(spark, docs, texts):
 def test_word_ids_equal_the_tokenizer():
     rng = random.Random(5)
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     parts = [" ", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u3000", "\u0085", "\x1c", "a", "the", "é", "É", "Â", "9", ".",
              "'s", "漢", "😀", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(1500)]
@@ -80,6 +79,17 @@ def test_word_ids_equal_the_tokenizer():
                 texts[part.first + i], add_special_tokens=False).ids
 
 
+def test_added_tokens_keep_their_ids():
+    word_ids = packing.WordIds(open(VOCABULARY, encoding="utf-8").read())
+    # Made-up texts; the third and fourth hold the token only when read as one.
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endof", "text|>", "", None, "a"]
+    (part,) = text_slices(pa.array(texts))
+    ids, bounds = word_ids.encode(part)
+    found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+    assert found[:2] == [[64, 220, 50256, 275], [50256, 50256]]
+    assert 50256 not in found[2] + found[3] and found[4:] == [[], [], [64]]
+
+
 def test_packing_holds_every_token_once(docs, no_docs, texts):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     rows = packing.pack(docs, VOCABULARY, capacity=128, with_ids=True, group_rows=50).collect()
