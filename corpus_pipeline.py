@@ -24,11 +24,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by 80% equal shingles of
-    five words; of repeated rows of it, one."""
-    groups = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    kept = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group linked by 80% equal shingles of five words.
+
+    It is the one with the smallest id, or any if all lack one. Ids may be missing or
+    repeat: each row counts as a document.
+    """
+    path = new_workspace(spark, "numbered-documents")
+    docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    key = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), "number")
+    groups = near_duplicates.near_duplicates(rows.select(key.alias("key"), "row.text"), id_col="key", width=5, percent=80)
+    kept = groups.filter("key.number = component_id.number").select("key.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
