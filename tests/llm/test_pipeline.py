@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -17,3 +20,10 @@ def test_documents_without_own_id_are_kept(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(None, one), (7, near), (3, three), (7, four)]))
+
+
+def test_packed_sequences_hold_the_text(spark):
+    docs = spark.createDataFrame([(1, "two words"), (2, "é 漢")], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert {r["doc_id"]: tokenizer.decode(r["ids"][:-1]) for r in packed} == {1: "two words", 2: "é 漢"}
