@@ -8,7 +8,7 @@ receives the keys it does not hold yet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot import schemas
@@ -16,9 +16,11 @@ from earshot.operators.quality import quarantine_plays
 from earshot.operators.search import resolve_artist_by_search
 from earshot.plans.model import ListeningModel
 from earshot.session import checkpoint_root
-from earshot.sources.warehouse import Warehouse
+from earshot.sources.warehouse import Warehouse, path_exists
 
 QUARANTINE = "quarantine"
+#: Landing runs that were taken back (:mod:`earshot.plans.retract`).
+RETRACTED = "retracted_runs"
 
 
 class NoValidPlays(ValueError):
@@ -43,6 +45,15 @@ def require_plays(items: DataFrame) -> None:
         raise NoValidPlays("the landed responses hold no valid play")
 
 
+def standing_runs(warehouse: Warehouse) -> Column:
+    """A condition on ``batch_id``: the landing run has not been taken back."""
+    path = warehouse.path(RETRACTED)
+    if not path_exists(warehouse.spark, path):
+        return F.lit(True)
+    runs = [row[0] for row in warehouse.spark.read.parquet(path).collect()]
+    return ~F.col("batch_id").isin(runs) if runs else F.lit(True)
+
+
 def prepare(responses: DataFrame, profiles: DataFrame, features: DataFrame,
             searches: DataFrame | None = None, genre_source: str = "id",
             parts: dict[str, DataFrame] | None = None) -> ListeningModel:
@@ -78,9 +89,11 @@ def etl_load(spark: SparkSession, warehouse: Warehouse, responses: DataFrame,
     quarantine table instead of failing the load. ``stop_after`` ends the load
     right after writing that table (a deliberate stop, as a crash would).
     """
-    model = prepare(responses, profiles, features, searches, genre_source, parts)
+    standing = standing_runs(warehouse)
+    parts = {name: part.where(standing) for name, part in (parts or {}).items()}
+    model = prepare(responses.where(standing), profiles, features.where(standing), searches, genre_source, parts)
     require_plays(model.plays)
-    warehouse.insert_if_absent(QUARANTINE, quarantine_plays(responses))
+    warehouse.insert_if_absent(QUARANTINE, quarantine_plays(parts.get("names", model.responses)))
     # The fact takes genres and loudness from the artist and feature builds;
     # materialise them once rather than rebuilding them for the fact.
     for name in ("artist", "feature"):
@@ -107,12 +120,13 @@ def load_in_two_runs(spark: SparkSession, warehouse: Warehouse, responses: DataF
 
 
 def rerun_after_stop(spark: SparkSession, warehouse: Warehouse, responses: DataFrame,
-                     profiles: DataFrame, features: DataFrame, stop_after: str) -> DataFrame:
+                     profiles: DataFrame, features: DataFrame, stop_after: str,
+                     parts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Stop a load after ``stop_after``, run it again; return what the rerun adds."""
     if stop_after not in schemas.LOAD_ORDER[:-1]:
         raise ValueError(f"stop_after must be one of {schemas.LOAD_ORDER[:-1]}")
-    etl_load(spark, warehouse, responses, profiles, features, stop_after=stop_after)
-    return etl_load(spark, warehouse, responses, profiles, features)
+    etl_load(spark, warehouse, responses, profiles, features, stop_after=stop_after, parts=parts)
+    return etl_load(spark, warehouse, responses, profiles, features, parts=parts)
 
 
 def stored_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

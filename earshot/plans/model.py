@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators import dimensions as dims
@@ -82,6 +82,12 @@ class ListeningModel:
     def track_decades(self) -> DataFrame:
         return metrics.date_albums(self.plays, self.album)
 
+    def where(self, runs: Column) -> "ListeningModel":
+        """The model of only some landing runs, by a condition on ``batch_id``."""
+        features = self.features.where(runs) if self.features is not None else None
+        return ListeningModel(self.responses.where(runs), self.profiles, features, self.searches, self.inserted_at,
+                              parts={name: part.where(runs) for name, part in self.parts.items()})
+
     def restricted(self, start: dt.datetime | dt.date, end: dt.datetime | None = None
                    ) -> "ListeningModel":
         """A model whose plays are cut to local times from ``start`` to ``end``.

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from earshot.functions import as_date
 from earshot.operators import metrics
@@ -20,8 +21,8 @@ from earshot.plans.report import render_messages, weekly_report
 from earshot.plans.sql_functions import register_metric_functions
 from earshot.sources.warehouse import Warehouse
 
-OUTBOX_SCHEMA = ("listener_id bigint, subject string, text string, html string, "
-                 "as_of date")
+OUTBOX_COLUMNS = (T.StructType().add("listener_id", "long").add("subject", "string").add("text", "string")
+                  .add("html", "string").add("as_of", "date"))
 
 
 def week_partitions(df: DataFrame, as_of, until=None, days: int = 7) -> DataFrame:
@@ -72,7 +73,7 @@ def write_outbox(rows: DataFrame, outbox: str) -> None:
 
 
 def read_outbox(spark: SparkSession, outbox: str, as_of=None) -> DataFrame:
-    rows = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox)
+    rows = spark.read.schema(OUTBOX_COLUMNS).parquet(outbox)
     if as_of is not None:
         rows = rows.where(F.col("as_of") == F.lit(as_date(as_of)))
     return rows.select("listener_id", "as_of", "subject", "text", "html")
@@ -80,12 +81,13 @@ def read_outbox(spark: SparkSession, outbox: str, as_of=None) -> DataFrame:
 
 def weekly_email_run(spark: SparkSession, warehouse: Warehouse, outbox: str,
                      responses: DataFrame, profiles: DataFrame, features: DataFrame,
-                     as_of, searches: DataFrame | None = None) -> DataFrame:
+                     as_of, searches: DataFrame | None = None,
+                     parts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load, then report on the loaded warehouse; return the outbox rows of ``as_of``.
 
     The load finishes (its writes are committed) before the report reads the
-    stored tables.
+    stored tables. ``parts`` spares the load the nested fields it doesn't need.
     """
-    etl_load(spark, warehouse, responses, profiles, features, searches)
+    etl_load(spark, warehouse, responses, profiles, features, searches, parts=parts)
     write_outbox(render_messages(report_from_warehouse(warehouse, as_of), as_of), outbox)
     return read_outbox(spark, outbox, as_of)

@@ -5,11 +5,17 @@ weekly reads and load-time key checks only open the dates they need. Plain
 Parquet has no transactions or key constraints, so loads append only rows whose
 key is not yet stored (insert-if-absent) and never update a stored row; with one
 writer per table, a load can simply be re-run after a failure.
+
+Maintenance jobs do change stored rows. They replace whole partitions (or a whole
+table without partitions): the new rows are first written in full beside the tables,
+then over the old ones, and a replacement that was stopped is completed when the
+warehouse is next opened. No one else may write or read the table meanwhile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +76,8 @@ class Warehouse:
                 empty = self.spark.createDataFrame([], self.schema(name))
                 (empty.write.mode("errorifexists").partitionBy(*self.partitions(name))
                  .parquet(self.path(name)))
+            else:
+                self.finish_replacement(name)
         return self
 
     def register(self, namespace: str) -> list[str]:
@@ -188,3 +196,78 @@ class Warehouse:
         if count:
             self.append(name, new.select(*names))
         return count, new
+
+    # --- replacing stored rows ----------------------------------------------------
+
+    def staged_path(self, name: str) -> str:
+        """Where a replacement keeps its rows until they are in their table."""
+        return f"{self.root}/_pending/{name}/rows"
+
+    def _pending(self, name: str) -> tuple[str, str]:
+        """The staged rows and the list of partitions that they replace."""
+        return self.staged_path(name), f"{self.root}/_pending/{name}/partitions"
+
+    def in_partitions(self, name: str, values: Sequence) -> DataFrame:
+        """The stored rows of some partitions; of the whole table if it has none."""
+        stored, parts = self.read(name), self.partitions(name)
+        return stored.where(F.col(parts[0]).isin(list(values))) if parts else stored
+
+    def replace(self, name: str, rows: DataFrame, values: Sequence = (),
+                arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Put ``rows`` in place of all that the partitions ``values`` hold.
+
+        ``rows`` may be read from the table itself. Tables without partitions are replaced
+        whole. ``arrange`` may deal the written rows out to files; by default each partition
+        gets few, evenly sized ones.
+        """
+        staged, partitions = self._pending(name)
+        self.finish_replacement(name)
+        column = self.partitions(name)
+        self._write(conform_to_table(rows, self.schema(name)), name, staged)
+        folders = [(f"{column[0]}={value}",) for value in values] if column else [("",)]
+        # Written last, as one file: from here on the replacement is bound to happen.
+        self.spark.createDataFrame(folders, "folder string").coalesce(1).write.mode("overwrite").parquet(partitions)
+        self.finish_replacement(name, arrange)
+
+    def _write(self, rows: DataFrame, name: str, path: str, mode: str = "static") -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy(*self.partitions(name)).parquet(path))
+
+    def finish_replacement(self, name: str,
+                           arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Complete a replacement whose rows are all written; nothing happens without one."""
+        staged, partitions = self._pending(name)
+        if not path_exists(self.spark, partitions):
+            return
+        listed = self.spark.read.schema("folder string").parquet(partitions)
+        folders = {row["folder"] for row in listed.collect()}
+        if not folders:
+            return
+        schema, parts = self.schema(name), self.partitions(name)
+        rows = self.spark.read.schema(schema).parquet(staged)
+        arranged = arrange(rows) if arrange else rows.hint("rebalance", *parts) if parts else rows
+        self._write(arranged.select(*schema.names), name, self.path(name), "dynamic" if parts else "static")
+        if parts:  # partitions that keep no row are not touched by that write
+            filled = {f"{parts[0]}={row[0]}" for row in rows.select(*parts).distinct().collect()}
+            stored = T.StructType([field for field in schema if field.name not in parts])
+            none = self.spark.createDataFrame([], stored).coalesce(1)
+            with ThreadPoolExecutor(8) as pool:
+                list(pool.map(lambda folder: none.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}"),
+                              sorted(folders - filled)))
+        listed.limit(0).coalesce(1).write.mode("overwrite").parquet(partitions)
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(staged)
+
+    def delete_where(self, name: str, condition) -> tuple[int, int]:
+        """Delete the rows that meet ``condition`` from the stored files.
+
+        Only partitions that hold such rows are written again. Returns how many rows were
+        deleted and how many are left.
+        """
+        doomed, parts = F.coalesce(condition, F.lit(False)), list(self.partitions(name))
+        counts = (self.read(name).groupBy(*parts)
+                  .agg(F.count(F.lit(1)).alias("total"), F.count_if(doomed).alias("hit")).collect())
+        removed = sum(row["hit"] for row in counts)
+        if removed:
+            values = [row[0] for row in counts if row["hit"]]
+            self.replace(name, self.in_partitions(name, values).where(~doomed), values)
+        return removed, sum(row["total"] for row in counts) - removed
