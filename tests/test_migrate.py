@@ -1,46 +1,62 @@
-"""Migrating a warehouse filled positionally by the original single-listener job."""
+"""Importing the warehouses of an earlier load: links set by key, nothing stored changes."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
-
-from earshot.operators import positional
-from earshot.plans import load
-from earshot.plans.migrate import (
-    LEGACY_FACT_COLUMNS, LEGACY_SONG_COLUMNS, migrate_legacy_warehouse)
+from earshot import schemas
+from earshot.plans import load, migrate
 from earshot.plans.model import ListeningModel
 
 from . import golden
 from .compare import assert_same_rows, spark_rows
 
-
-def test_positional_facts_are_repaired_and_migration_repeats_cleanly(spark):
-    m = ListeningModel(golden.golden_responses(spark), golden.profiles_df(spark),
-                       golden.features_df(spark))
-    pos = positional.build_fact_positional(m.responses, m.feature, m.artist)
-    legacy = {"song": m.song.select(*LEGACY_SONG_COLUMNS), "album": m.album,
-              "artist": m.artist, "feature": m.feature,
-              "fact": pos.select(*LEGACY_FACT_COLUMNS)}
-    wh = load.open_warehouse(spark, tempfile.mkdtemp(prefix="earshot-migrate-"))
-    first = {r.table_name: r for r in
-             migrate_legacy_warehouse(spark, legacy, 1, m.fact, wh).collect()}
-    assert first["fact"].rows_inserted == 6 and first["fact"].facts_repaired == 4
-    assert_same_rows(spark_rows(wh.read("fact")), spark_rows(m.fact))
-    again = migrate_legacy_warehouse(spark, legacy, 1, m.fact, wh).collect()
-    assert all(r.rows_inserted == 0 for r in again)
-
-
-def test_plays_missing_from_landed_data_keep_stored_links(spark):
-    m = ListeningModel(golden.golden_responses(spark), golden.profiles_df(spark),
-                       golden.features_df(spark))
-    pos = positional.build_fact_positional(m.responses, m.feature, m.artist)
-    legacy = {"song": m.song.select(*LEGACY_SONG_COLUMNS), "album": m.album,
-              "artist": m.artist, "feature": m.feature,
-              "fact": pos.select(*LEGACY_FACT_COLUMNS)}
-    partial_keyed = m.fact.where(F.col("unique_identifier") != "t11705060800")
-    wh = load.open_warehouse(spark, tempfile.mkdtemp(prefix="earshot-migrate-"))
-    migrate_legacy_warehouse(spark, legacy, 1, partial_keyed, wh).collect()
-    kept = wh.read("fact").where(F.col("unique_identifier") == "t11705060800").first()
-    assert (kept.album_id, kept.artist_id, kept.feature_id) == (None, "a3", None)
+TIME = dt.datetime(2023, 5, 1, 12)
+
+
+def old_tables(spark):
+    """Made up: listener 1 has a play that also landed; t9 never landed; rows repeat."""
+    def song(listener, track, key):
+        return (listener, track, "Title", 1000, 5, TIME, key, TIME)
+    songs = [song(1, "t1", "t11705179600"), song(8, "t2", "t21"), song(8, "t9", "t91"), song(8, "t9", "t91"), song(9, "t9", "t92")]
+    facts = [(1, "t11705179600", None, "a9", "t1", 1, -1.0, None),
+             (8, "t21", "al2", "a2", "t2", 1, -1.0, None),
+             (8, "t91", None, "a1", None, 1, None, "pop"), (8, "t91", "old2", "a1", None, 1, None, "pop"),
+             (9, "t92", "old1", None, None, 1, None, None)]
+    feature = (8, .1, .2, 3, -3.5, 1, .1, .1, .1, .1, .1, 90.0, "t9")
+    schema = "listener_id long, {}"
+    columns = {"old_song": "track_id string, track_name string, track_duration int, track_popularity int, date_time_played timestamp_ntz, unique_identifier string, date_time_inserted timestamp_ntz",
+               "old_album": "album_id string, name string, release_date string, total_tracks int, url string",
+               "old_artist": "artist_id string, name string, url string, genre string",
+               "old_feature": ", ".join(f"{m} {'int' if m in ('key', 'mode') else 'double'}" for m in schemas.FEATURE_MEASURES) + ", feature_id string",
+               "old_fact": "unique_identifier string, album_id string, artist_id string, feature_id string, duration_played int, loudness double, genre string"}
+    rows = {"old_song": songs, "old_album": [(8, "old1", "Old", "1999", 3, None), (9, "old1", "Old, renamed", "1999", 3, None)],
+            "old_artist": [(8, "a1", "Amber", None, "other")], "old_feature": [feature, feature], "old_fact": facts}
+    return {name: spark.createDataFrame(rows[name], schema.format(columns[name])) for name in migrate.OLD_TABLES}
+
+
+def test_links_are_set_by_key_and_import_repeats_cleanly(spark):
+    landed = ListeningModel(golden.golden_responses(spark), golden.profiles_df(spark), golden.features_df(spark))
+    warehouse = load.open_warehouse(spark, tempfile.mkdtemp(prefix="earshot-migrate-"))
+    load.etl_load(spark, warehouse, landed.responses, landed.profiles, landed.features)
+    stored = {name: spark_rows(warehouse.read(name)) for name in schemas.LOAD_ORDER}
+    key = landed.fact.where("feature_id = 't1'").orderBy("unique_identifier").first().unique_identifier
+    old = old_tables(spark)
+    old["old_song"] = old["old_song"].replace("t11705179600", key)
+    old["old_fact"] = old["old_fact"].replace("t11705179600", key)
+    rows = {r.unique_identifier: tuple(r)[2:] for r in migrate.migrate_old_warehouses(warehouse, old, landed).collect()}
+    assert len(rows) == 4
+    assert rows[key][:4] == ("al1", "a1", "t1", 180000) and rows[key][-2:] == (False, True)
+    assert rows["t21"][:4] == ("al2", "a2", "t2", 1000) and rows["t21"][-2:] == (True, False)
+    # A track that never landed: the smallest old album, the listener's own features.
+    assert rows["t91"][:3] == ("old1", None, "t9") and float(rows["t91"][4]) == -3.5 and rows["t91"][-2:] == (True, True)
+    assert rows["t92"][:3] == ("old1", None, None) and rows["t92"][-2:] == (True, False)
+    for name in schemas.LOAD_ORDER:
+        assert not stored[name] - spark_rows(warehouse.read(name))
+    assert warehouse.read("album").where("album_id = 'old1'").first().name == "Old"
+    after = {name: spark_rows(warehouse.read(name)) for name in schemas.LOAD_ORDER}
+    again = migrate.migrate_old_warehouses(warehouse, old, landed)
+    assert again.where("inserted").count() == 0
+    for name in schemas.LOAD_ORDER:
+        assert_same_rows(spark_rows(warehouse.read(name)), after[name])
