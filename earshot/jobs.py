@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import as_date
-from earshot.operators import approx, history, increments, metrics, positional, quality, search
+from earshot.operators import (
+    approx, asof, heavy_hitters, history, increments, metrics, positional, quality, recommend, search,
+    sessions)
 from earshot.operators import dimensions as dims
 from earshot.operators.flatten import flatten_plays
 from earshot.plans import load, report, sql_functions, weekly
 from earshot.plans.model import ListeningModel
-from earshot.session import new_workspace
+from earshot.session import checkpoint_root, new_workspace
 from earshot.sources.landed import Landed
 
 PLAY_KEY = ["listener_id", "unique_identifier"]
@@ -224,7 +226,7 @@ def middle_run(responses: DataFrame) -> int:
 
 def duplicate_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses landed more than once."""
-    return quality.duplicate_responses(landed_model(spark, data_dir).responses)
+    return quality.duplicate_responses(Landed(spark, data_dir).play_responses("times"))
 
 
 def history_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,14 +236,14 @@ def history_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that cannot be loaded, with the reason."""
-    return quality.quarantine_plays(landed_model(spark, data_dir).responses)
+    return quality.quarantine_plays(Landed(spark, data_dir).play_responses("names"))
 
 
 def batch_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-run counts of responses, repeats, empty responses, invalid items, new plays."""
     m = landed_model(spark, data_dir)
     load.require_plays(m.items_for("plays"))
-    return quality.batch_validation(m.responses, m.plays)
+    return quality.batch_validation(m.parts["times"], m.plays)
 
 
 def late_plays_job(spark: SparkSession, data_dir: str, lag_days: int = 7) -> DataFrame:
@@ -301,14 +303,15 @@ def search_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_positional_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows aligned by position within each response."""
     m = landed_model(spark, data_dir)
-    return positional.build_fact_positional(m.responses, m.feature, m.artist)
+    return positional.build_fact_positional(m.parts["plays"], m.feature, m.artist)
 
 
 def fact_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays whose positional fact links differ from the keyed ones."""
     m = landed_model(spark, data_dir)
+    keyed = dims.link_features(m.plays, m.feature)
     return positional.fact_reconciliation(
-        positional.build_fact_positional(m.responses, m.feature, m.artist), m.fact)
+        positional.with_feature_links(positional.aligned_links(m.parts["plays"]), m.feature), keyed)
 
 
 # --- insert-if-absent between an earlier and a later load ------------------------
@@ -438,7 +441,8 @@ def rerun_load_job(spark: SparkSession, data_dir: str, stop_after: str = "album"
     """Stop a load after ``stop_after`` and run it again; return what the rerun adds."""
     wh = load.open_warehouse(spark, warehouse or new_workspace(spark, "warehouse"))
     responses, profiles, features = _landed_frames(spark, data_dir)
-    return load.rerun_after_stop(spark, wh, responses, profiles, features, stop_after)
+    return load.rerun_after_stop(spark, wh, responses, profiles, features, stop_after,
+                                 Landed(spark, data_dir).response_parts())
 
 
 def _weekly_report(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, dt.date]:
@@ -485,7 +489,7 @@ def weekly_email_run_job(spark: SparkSession, data_dir: str, as_of=None,
     day = as_date(as_of) if as_of is not None else latest_run_date(responses)
     return weekly.weekly_email_run(spark, wh, f"{root}/outbox", responses,
                                    landed.artist_profiles(), landed.audio_features(), day,
-                                   landed.artist_searches())
+                                   landed.artist_searches(), landed.response_parts())
 
 
 def metric_table_functions_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -509,3 +513,35 @@ def audio_profile_by_listener_job(spark: SparkSession, data_dir: str, as_of=None
     """Each listener's average audio measures over the week's plays."""
     m, day = week_model(spark, data_dir, as_of, until)
     return metrics.audio_profile(m.fact, m.song, m.feature, day, until=until)
+
+
+# --- sessions, sequences and what is learned from plays ----------------------------
+
+def listening_sessions_job(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Every listener's sessions: when, how long and how much they listened at a stretch."""
+    return sessions.listening_sessions(landed_model(spark, data_dir).plays, gap_minutes)
+
+
+def frequent_track_sequences_job(spark: SparkSession, data_dir: str, min_listeners: int = 3,
+                                 gap_minutes: float = 30) -> DataFrame:
+    """Tracks that several listeners play directly one after another in the same order."""
+    checkpoint_root(spark)
+    return sessions.frequent_track_sequences(landed_model(spark, data_dir).plays, min_listeners, gap_minutes)
+
+
+def features_as_of_play_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play with the audio features known when it was loaded."""
+    m = landed_model(spark, data_dir)
+    return asof.features_as_of_play(m.plays, m.features)
+
+
+def recommend_tracks_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Tracks that each listener has not played yet but may like."""
+    checkpoint_root(spark)
+    return recommend.recommend_tracks(landed_model(spark, data_dir).plays, k)
+
+
+def heavy_hitter_tracks_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The most played tracks of all time, from one mergeable sketch a day."""
+    return heavy_hitters.heavy_hitter_tracks(
+        heavy_hitters.daily_track_sketches(landed_model(spark, data_dir).plays), k)

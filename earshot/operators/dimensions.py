@@ -130,18 +130,22 @@ def build_feature(items: DataFrame, features: DataFrame, keep: tuple[str, ...] =
     return played.select(*measures, F.col("id").alias("feature_id"), *keep)
 
 
+def link_features(plays: DataFrame, feature: DataFrame) -> DataFrame:
+    """``plays`` with ``feature_id`` and ``loudness`` of their track, null without features."""
+    feats = feature.select(F.col("feature_id").alias("track_id"), "loudness", F.col("feature_id"))
+    return plays.join(feats, "track_id", "left")
+
+
 def build_fact(plays: DataFrame, feature: DataFrame, artist: DataFrame,
                keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per play, linked by key to its album, first credited artist and features.
 
     A missing lookup leaves nulls; no play is ever dropped.
     """
-    feats = feature.select(F.col("feature_id").alias("track_id"), "loudness",
-                           F.col("feature_id"))
     genres = artist.select("artist_id", "genre")
-    return (plays.select(*PLAY_KEY, "play_date", "album_id", "artist_id", "track_id",
-                         F.col("duration_ms").alias("duration_played"), *keep)
-            .join(feats, "track_id", "left")
+    rows = plays.select(*PLAY_KEY, "play_date", "album_id", "artist_id", "track_id",
+                        F.col("duration_ms").alias("duration_played"), *keep)
+    return (link_features(rows, feature)
             .join(genres, "artist_id", "left")
             .select("unique_identifier", "album_id", "artist_id", "feature_id",
                     "duration_played", "loudness", "genre", "listener_id", "play_date", *keep))

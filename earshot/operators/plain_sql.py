@@ -680,3 +680,45 @@ FROM ({_top("pwa", ["artist_name"], "number_of_song_played", "count(*)", 10, "",
 UNION ALL
 SELECT 'get_top_decades_last_7days', rank, decade, NULL, CAST(total_played AS DECIMAL(38,2))
 FROM ({_top("decades", ["decade"], "total_played", "count(*)", None)})"""
+
+# --- sessions, sequences and features over time ------------------------------------
+
+SESSIONS_SQL = """marked AS (
+  SELECT *, CASE WHEN lag(utc) OVER w IS NULL OR utc - lag(utc) OVER w >= INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS starts
+  FROM song WINDOW w AS (PARTITION BY listener_id ORDER BY utc, unique_identifier)),
+sat AS (
+  SELECT *, sum(starts) OVER (PARTITION BY listener_id ORDER BY utc, unique_identifier) AS session
+  FROM marked)"""
+
+LISTENING_SESSIONS_SQL = with_ctes(ctes(BASE), SESSIONS_SQL) + f"""
+SELECT listener_id, min(utc) AS session_start, max(utc) AS session_end, count(*) AS plays,
+       {hours_expr()} AS hours
+FROM sat GROUP BY listener_id, session"""
+
+FREQUENT_TRACK_SEQUENCES_SQL = ("WITH RECURSIVE " + with_ctes(ctes(BASE), SESSIONS_SQL)[len("WITH "):].rstrip() + """,
+placed AS (
+  SELECT listener_id, session, track_id,
+         row_number() OVER (PARTITION BY listener_id, session ORDER BY utc, unique_identifier) AS place
+  FROM sat),
+runs AS (
+  SELECT listener_id, session, place AS last_place, [track_id] AS tracks FROM placed
+  UNION ALL
+  SELECT r.listener_id, r.session, p.place, list_append(r.tracks, p.track_id)
+  FROM runs r JOIN placed p ON p.listener_id = r.listener_id AND p.session = r.session AND p.place = r.last_place + 1
+  WHERE len(r.tracks) < 12)
+SELECT tracks, count(DISTINCT listener_id) AS listeners, count(*) AS times
+FROM runs WHERE len(tracks) > 1 GROUP BY tracks HAVING count(DISTINCT listener_id) >= 3""")
+
+FEATURES_AS_OF_PLAY_SQL = with_ctes(ctes(BASE)) + """,
+records AS (SELECT DISTINCT * FROM audio_features)
+SELECT s.listener_id, s.unique_identifier, s.track_id, s.batch_id AS loaded_batch_id,
+       r.batch_id AS feature_batch_id, CAST(r.danceability AS DECIMAL(18,10)) AS danceability,
+       CAST(r.energy AS DECIMAL(18,10)) AS energy, r.key, CAST(r.loudness AS DECIMAL(18,10)) AS loudness, r.mode,
+       CAST(r.speechiness AS DECIMAL(18,10)) AS speechiness, CAST(r.acousticness AS DECIMAL(18,10)) AS acousticness,
+       CAST(r.instrumentalness AS DECIMAL(18,10)) AS instrumentalness, CAST(r.liveness AS DECIMAL(18,10)) AS liveness,
+       CAST(r.valence AS DECIMAL(18,10)) AS valence, CAST(r.tempo AS DECIMAL(18,10)) AS tempo
+FROM song s ASOF LEFT JOIN records r ON r.id = s.track_id AND s.batch_id >= r.batch_id"""
+
+HEAVY_HITTER_TRACKS_SQL = with_ctes(ctes(BASE)) + """
+SELECT track_id, count(*) AS plays FROM song GROUP BY track_id"""

@@ -25,13 +25,13 @@ def _first_occurrences(values) -> F.Column:
         F.array_position(values, v) == i + 1, v))
 
 
-def build_fact_positional(responses: DataFrame, feature: DataFrame,
-                          artist: DataFrame) -> DataFrame:
-    """Fact rows of every distinct, fully valid response, aligned by position.
+def aligned_links(responses: DataFrame) -> DataFrame:
+    """Each item of every distinct, fully valid response with the links at its position.
 
-    Retried responses are identical copies, so their aligned rows are identical
-    too; they are removed after the explode with a ``distinct`` on narrow rows,
-    instead of shuffling whole nested responses to drop the copies first.
+    Adds ``track_id``, the item's own track, and ``track_listed``: whether the track is
+    listed at this position, which it is where it comes up first. Retried responses are
+    identical copies, so their aligned rows are identical too; they are removed after the
+    explode with a ``distinct`` on narrow rows, instead of shuffling whole nested responses.
     """
     def valid(i):
         return i["track"]["id"].isNotNull() & is_valid_played_at(i["played_at"])
@@ -42,40 +42,46 @@ def build_fact_positional(responses: DataFrame, feature: DataFrame,
     credits = F.flatten(F.transform("items", lambda i: F.coalesce(
         F.transform(i["track"]["artists"], lambda a: a["id"]),
         F.array().cast("array<string>"))))
-    lists = whole.select(
-        *RESPONSE_KEY, "items",
-        _first_occurrences(albums).alias("album_list"),
-        _first_occurrences(credits).alias("artist_list"),
-        _first_occurrences(tracks).alias("track_list"))
-    rows = lists.select(
-        *RESPONSE_KEY, "album_list", "artist_list", "track_list",
+    rows = whole.select(
+        *RESPONSE_KEY, _first_occurrences(albums).alias("album_list"),
+        _first_occurrences(credits).alias("artist_list"), tracks.alias("tracks"),
         F.posexplode("items").alias("item_pos", "item"))
-    local = local_time(F.col("item.played_at"))
-    aligned = rows.select(
-        *RESPONSE_KEY, "item_pos",
-        play_identifier(F.col("item.track.id"), local_epoch_seconds(local))
-        .alias("unique_identifier"),
+    track = F.col("item.track.id")
+    return rows.select(
+        *RESPONSE_KEY, F.col("item_pos").cast("int").alias("item_pos"),
+        play_identifier(track, local_epoch_seconds(local_time(F.col("item.played_at")))).alias("unique_identifier"),
         F.get("album_list", F.col("item_pos")).alias("album_id"),
         F.get("artist_list", F.col("item_pos")).alias("artist_id"),
-        F.get("track_list", F.col("item_pos")).alias("track_entry"),
+        track.alias("track_id"), (F.array_position("tracks", track) == F.col("item_pos") + 1).alias("track_listed"),
         F.col("item.track.duration_ms").alias("duration_played")).distinct()
-    # About a third of the rows have no key. A null key would send them all to one task, so
-    # they get keys of their own, which match nothing.
-    def spread(key: str) -> F.Column:
-        return F.coalesce(key, F.concat(F.lit("none "), F.col("unique_identifier")))
 
-    feats = feature.select(F.col("feature_id").alias("track_key"), "feature_id", "loudness")
+
+def with_feature_links(aligned: DataFrame, feature: DataFrame) -> DataFrame:
+    """Adds ``feature_id`` and ``loudness`` where the track is listed and has features."""
+    feats = feature.select(F.col("feature_id").alias("track_id"), F.struct("feature_id", "loudness").alias("found"))
+    found = F.when(F.col("track_listed"), F.col("found"))
+    return (aligned.join(feats, "track_id", "left")
+            .withColumns({"feature_id": found["feature_id"], "loudness": found["loudness"]}))
+
+
+def build_fact_positional(responses: DataFrame, feature: DataFrame,
+                          artist: DataFrame) -> DataFrame:
+    """Fact rows of every distinct, fully valid response, aligned by position."""
+    # Rows without an artist would all meet in one task; keys of their own match nothing.
+    artist_key = F.coalesce("artist_id", F.concat(F.lit("none "), F.col("unique_identifier")))
     genres = artist.select(F.col("artist_id").alias("artist_key"), "genre")
-    return (aligned.withColumns({"track_key": spread("track_entry"), "artist_key": spread("artist_id")})
-            .join(feats, "track_key", "left").join(genres, "artist_key", "left")
-            .select(*RESPONSE_KEY, F.col("item_pos").cast("int"), "unique_identifier",
-                    "album_id", "artist_id", "feature_id", "duration_played", "loudness",
-                    "genre"))
+    return (with_feature_links(aligned_links(responses), feature)
+            .withColumn("artist_key", artist_key).join(genres, "artist_key", "left")
+            .select(*RESPONSE_KEY, "item_pos", "unique_identifier", "album_id", "artist_id", "feature_id",
+                    "duration_played", "loudness", "genre"))
 
 
 def fact_reconciliation(positional: DataFrame, fact: DataFrame) -> DataFrame:
     """Plays whose positional links differ from their keyed links.
 
+    ``positional`` needs no more than the links (:func:`with_feature_links`), ``fact``
+    neither genres nor loudness.
+
     For each play the positional row of its earliest response (then lowest
     position) is compared with the keyed fact row; nulls equal only nulls.
     """

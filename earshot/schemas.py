@@ -69,6 +69,7 @@ RESPONSE_PARTS = {
                            T.StructField("album", T.StructType([_ID]))]),
     "albums": _response_of([_ID, T.StructField("album", T.StructType(ALBUM.fields[:5]))]),
     "credits": _response_of([_ID, T.StructField("artists", T.ArrayType(ARTIST_CREDIT))]),
+    "names": _response_of(TRACK.fields[:2]),
     "times": _response_of([_ID]),
 }
 

@@ -16,6 +16,7 @@ recomputed from stored plays for the dates a micro-batch touched.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot import schemas
 from earshot.functions import ms_to_hours
 from earshot.operators.quality import quarantine_plays
-from earshot.plans.load import QUARANTINE, prepare
+from earshot.plans.load import QUARANTINE, prepare, standing_runs
 from earshot.sources.warehouse import Warehouse, path_exists
 
 INSERTS_LOG = "inserts_log"
@@ -47,13 +48,27 @@ DAILY_HOURS_SCHEMA = T.StructType([
 
 
 def read_landing_stream(spark: SparkSession, landing: str, fmt: str = "parquet") -> DataFrame:
-    """Landed responses as a stream with the declared schema.
+    """Landed responses as a stream of ``batch_id`` and ``file``, the path of their file.
 
-    A micro-batch takes all that has landed: which version of an album or artist is first
-    is decided among the responses of a micro-batch, so the files of a run belong together.
+    What a micro-batch holds is read by :func:`landed_parts`, once for each kind of table
+    and with just the nested fields that it needs. A micro-batch takes all that has landed:
+    which version of an album or artist is first is decided among the responses of a
+    micro-batch, so the files of a run belong together.
     """
-    return (spark.readStream.schema(schemas.PLAY_RESPONSES).format(fmt)
-            .option("recursiveFileLookup", "true").load(landing))
+    run = T.StructType([schemas.PLAY_RESPONSES["batch_id"]])
+    return (spark.readStream.schema(run).format(fmt).option("recursiveFileLookup", "true").load(landing)
+            .select("batch_id", F.col("_metadata.file_path").alias("file")))
+
+
+def landed_parts(batch: DataFrame, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The responses of a micro-batch, read for each of ``schemas.RESPONSE_PARTS``.
+
+    Only the names of the micro-batch's files pass through the driver.
+    """
+    spark = batch.sparkSession
+    files = [unquote(row["file"]) for row in batch.select("file").distinct().collect()]
+    return {part: spark.read.schema(schema).format(fmt).load(files) if files else spark.createDataFrame([], schema)
+            for part, schema in schemas.RESPONSE_PARTS.items()}
 
 
 def daily_hours(song: DataFrame) -> DataFrame:
@@ -67,8 +82,9 @@ class StreamingLoad:
     """The ``foreachBatch`` handler that loads one micro-batch into a warehouse."""
 
     def __init__(self, warehouse: Warehouse, profiles: DataFrame, features: DataFrame,
-                 keep_daily_hours: bool = True, stream: str = "stream"):
+                 keep_daily_hours: bool = True, stream: str = "stream", fmt: str = "parquet"):
         self.warehouse = warehouse
+        self.fmt = fmt
         # Epochs are counted from 0 for each checkpoint folder, so each logs apart.
         self.stream = hashlib.sha256(stream.encode()).hexdigest()[:16]
         self.profiles = profiles
@@ -86,9 +102,12 @@ class StreamingLoad:
         return self.warehouse.path(DAILY_HOURS)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        model = prepare(batch, self.profiles, self.features)
+        standing = standing_runs(self.warehouse)
+        parts = {name: part.where(standing) for name, part in landed_parts(batch, self.fmt).items()}
+        unloadable = quarantine_plays(parts["names"])
+        model = prepare(parts["plays"], self.profiles, self.features.where(standing), parts=parts)
         if model.plays.isEmpty():
-            self.warehouse.append_absent(QUARANTINE, quarantine_plays(batch))
+            self.warehouse.append_absent(QUARANTINE, unloadable)
             return
         pending = {}
         for name in schemas.LOAD_ORDER:
@@ -96,7 +115,7 @@ class StreamingLoad:
                                                ("batch_id",))
             pending[name] = new.checkpoint(eager=True)
         logged = self._log_once(epoch_id, pending)
-        self.warehouse.append_absent(QUARANTINE, quarantine_plays(batch))
+        self.warehouse.append_absent(QUARANTINE, unloadable)
         for name in schemas.LOAD_ORDER:
             # Pending rows were checked against the tables before any append of this
             # attempt, and no table's key check depends on another table, so they

@@ -74,6 +74,9 @@ CASES = {
                                sql.METRIC_TABLE_FUNCTIONS_SQL),
     "audio_profile_by_listener": (jobs.audio_profile_by_listener_job,
                                   sql.AUDIO_PROFILE_BY_LISTENER_SQL),
+    "listening_sessions": (jobs.listening_sessions_job, sql.LISTENING_SESSIONS_SQL),
+    "frequent_track_sequences": (jobs.frequent_track_sequences_job, sql.FREQUENT_TRACK_SEQUENCES_SQL),
+    "features_as_of_play": (jobs.features_as_of_play_job, sql.FEATURES_AS_OF_PLAY_SQL),
 }
 
 DROP_COLUMNS = {"build_song": ["date_time_inserted"]}
