@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import (
-    decontamination, language_id, near_duplicates, packing, substring_dedup, suffix_dedup, url_filter,
+    decontamination, language_id, near_duplicates, packing, substring_dedup, suffix_dedup, token_alignment, url_filter,
     vector_search, web_archive,
 )
 from earshot.session import new_workspace
@@ -106,3 +106,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all others."""
     return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    made = token_alignment.align_tokens(
+        _table(spark, data_dir, "documents").select("doc_id", "text"),
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return made.drop("pairs", "times")
