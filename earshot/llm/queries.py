@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import (
-    decontamination, language_id, near_duplicates, packing, substring_dedup, suffix_dedup, token_alignment, url_filter,
-    vector_search, web_archive,
+    decontamination, language_id, near_duplicates, packing, recurrent_lm, substring_dedup, suffix_dedup,
+    token_alignment, url_filter, vector_search, web_archive,
 )
 from earshot.session import new_workspace
 
@@ -115,3 +115,12 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         _table(spark, data_dir, "documents").select("doc_id", "text"),
         os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     return made.drop("pairs", "times")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, learned from those that are not held out: all whose id's
+    CRC-32 does not leave 2 when divided by seven."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = recurrent_lm.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
