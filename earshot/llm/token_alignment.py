@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from earshot.llm.arrays import Texts, text_slices
-from earshot.llm.packing import WordIds
+from earshot.llm.arrays import BYTE_CODES, RunHashes, Texts, text_slices
+from earshot.llm.packing import REMEMBERED, WordIds
 from earshot.llm.tallies import find, most_frequent
 from earshot.session import new_workspace
 
 #: Groups with more links than this are first reduced to their different tokens.
 LARGE_GROUP = 4096
+#: Tokens in a row that must match one to one before longer runs are compared at once.
+FEW = 4
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 ALIGNED = (T.StructType().add("n_a", "long").add("n_b", "long").add("n_groups", "long").add("n_links", "long")
@@ -38,25 +41,11 @@ def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     which their tokens end. Both must end at the same offset."""
     ends_a: list[int] = []
     ends_b: list[int] = []
-    i = j = 0
+    add_a, add_b = ends_a.append, ends_b.append
+    i = j = alike = 0
     while i < len(a):
-        if a[i] == b[j]:
-            step = 1
-            while True:  # one to one: probe twice as far each time, then narrow down
-                if a[i:i + step] == b[j:j + step]:
-                    reach = min(step, len(a) - i)
-                    ends_a.extend(range(i + 1, i + reach + 1))
-                    ends_b.extend(range(j + 1, j + reach + 1))
-                    i, j, step = i + reach, j + reach, step * 2
-                    if i == len(a):
-                        return ends_a, ends_b
-                elif step == 1:
-                    break
-                else:
-                    step = step // 2
-                    if a[i:i + step] != b[j:j + step]:
-                        step = max(step // 2, 1)
         x, y = a[i], b[j]
+        alike = alike + 1 if x == y else 0
         while x != y:
             if x < y:
                 i += 1
@@ -64,9 +53,21 @@ def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
             else:
                 j += 1
                 y = b[j]
-        i, j = i + 1, j + 1
-        ends_a.append(i)
-        ends_b.append(j)
+        i += 1
+        j += 1
+        add_a(i)
+        add_b(j)
+        if alike == FEW:  # one to one: probe twice as far each time, then half as far
+            alike, step, further = 0, FEW, True
+            while step and i < len(a):
+                if a[i:i + step] == b[j:j + step]:
+                    reach = min(step, len(a) - i)
+                    ends_a.extend(range(i + 1, i + reach + 1))
+                    ends_b.extend(range(j + 1, j + reach + 1))
+                    i, j = i + reach, j + reach
+                else:
+                    further = False
+                step = step * 2 if further else step // 2
     return ends_a, ends_b
 
 
@@ -82,16 +83,67 @@ def _spell(flat: tuple[np.ndarray, np.ndarray, np.ndarray], ids: np.ndarray) ->
     return data[np.repeat(starts[ids] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
 
 
+class PieceIds:
+    """Ids of texts under a ``sentencepiece`` model. Each different word is encoded once.
+
+    A word takes the spaces before it along. No piece of such a model goes on behind a space
+    that follows something else, so words are encoded alike alone and within a text.
+    """
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+        self.model = model
+        pieces = map(model.id_to_piece, range(model.get_piece_size()))
+        self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int64)
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
+        # The model adds no space to an empty text, but a last space is one all the same.
+        made = [ids or [self.model.piece_to_id("▁")] for ids in self.model.encode(words, num_threads=1)]
+        size = np.fromiter(map(len, made), np.int64, len(made))
+        at = np.searchsorted(self.hashes, hashes)
+        first = np.cumsum(size) - size + len(self.ids)
+        self.hashes, self.first, self.size = (
+            np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.first, first), (self.size, size)))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.int64, size.sum())])
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of texts that each begin with a space, which the model adds itself, and
+        where each text's ids begin (one entry more)."""
+        data = texts.data
+        begin = np.zeros(len(data), bool)
+        if self.by_word:
+            begin[1:] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        begin[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+        starts = np.flatnonzero(begin)
+        ends = np.append(starts[1:], len(data))[:len(starts)]
+        hashes, one, word = np.unique(RunHashes(BYTE_CODES[data])(starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        new = ~find(self.hashes, hashes)[0]
+        if new.any():
+            text = data.tobytes()
+            self._learn([text[i + 1:j].decode() for i, j in zip(starts[one[new]].tolist(), ends[one[new]].tolist())], hashes[new])
+        at = np.searchsorted(self.hashes, hashes)
+        first, size = self.first[at][word], self.size[at][word]
+        before = np.cumsum(size) - size
+        ids = self.ids[np.repeat(first - before, size) + np.arange(size.sum())]
+        return ids, np.append(before, len(ids))[np.searchsorted(starts, texts.offsets)]
+
+
 class Aligner:
     """Aligns texts. ``vocabulary`` is the first tokenizer's JSON file, ``pieces`` the
     second one's model."""
 
     def __init__(self, vocabulary: str, pieces: bytes):
         self.first = WordIds(vocabulary)
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        count = self.second.get_piece_size()
-        spelled = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
-                   for i, p in enumerate(map(self.second.id_to_piece, range(count)))]
+        model = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        self.second, count = PieceIds(model), model.get_piece_size()
+        spelled = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
+                   for i, p in enumerate(map(model.id_to_piece, range(count)))]
         self.pieces = _flat(spelled)
         # Ids in decimal with what follows them: the next id of the group, or what comes after.
         self.marks = {end: _flat([f"{i}{end}".encode() for i in range(max(count, len(self.first.token_bytes)))])
@@ -103,12 +155,8 @@ class Aligner:
             yield self._align(texts)
 
     def _align(self, texts: Texts) -> pa.RecordBatch:
-        data, offsets = texts.data, texts.offsets
         a, bounds_a = self.first._encode(texts)
-        plain = [data[low + 1:high].tobytes().decode() for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-        ids_b = self.second.encode(plain, num_threads=1)
-        b = np.fromiter((i for ids in ids_b for i in ids), np.int64)
-        bounds_b = np.concatenate([[0], np.cumsum([len(ids) for ids in ids_b])]).astype(np.int64)
+        b, bounds_b = self.second.encode(texts)
         usable = self._spelled_alike(texts, b, bounds_b)
         a, bounds_a = _only(a, bounds_a, usable)
         b, bounds_b = _only(b, bounds_b, usable)
@@ -118,8 +166,8 @@ class Aligner:
                   zip(bounds_a[:-1], bounds_a[1:], bounds_b[:-1], bounds_b[1:])]
         n_groups = np.array([len(g[0]) for g in groups], np.int64)
         owner = np.repeat(np.arange(len(usable)), n_groups)
-        to_a = np.fromiter((e for g in groups for e in g[0]), np.int64) + bounds_a[owner]
-        to_b = np.fromiter((e for g in groups for e in g[1]), np.int64) + bounds_b[owner]
+        to_a, to_b = (np.fromiter(chain.from_iterable(g[i] for g in groups), np.int64, len(owner)) + bounds[owner]
+                      for i, bounds in enumerate((bounds_a, bounds_b)))
         size_a, size_b = np.diff(to_a, prepend=0), np.diff(to_b, prepend=0)
         n_links = np.bincount(owner, size_a * size_b, len(usable)).astype(np.int64)
         pairs, times, bounds = self._links(a, b, to_a - size_a, to_b - size_b, size_a, size_b, owner, len(usable))
