@@ -115,23 +115,33 @@ class Parser:
         return plain
 
 
-def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+def has_letter(text: Column | str) -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+    return F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False))
+
+
+def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           texts: int = TEXTS_PER_LANGUAGE, bytes_per_text: int = BYTES_PER_TEXT) -> Parser:
-    """Learn from at most ``texts`` labelled texts a language, ``bytes_per_text`` of each.
+    """Learn from at most ``texts`` different labelled texts a language, ``bytes_per_text`` of each.
 
-    Which texts is a matter of their ids' hashes. Rows without text or language are left out.
+    Which texts is a matter of their hashes, and so is which stretch of a longer text: it may
+    lie anywhere, so a header that many texts share does not stand for the language. Copies
+    count once. Rows without text or language are left out; ids play no part.
     """
-    usable = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= texts).select("id").distinct())
-    rows = (usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
-                          F.substring(text_col, 1, bytes_per_text).alias("text"))
-            .join(F.broadcast(chosen), "id").orderBy("lang", "id", "text").collect())
+    text = F.col(text_col)
+    place = F.xxhash64(text)
+    stretch = F.substring(text, F.pmod(place, F.greatest(F.length(text) - bytes_per_text, F.lit(0)) + 1).cast("int") + 1,
+                          F.lit(bytes_per_text))
+    usable = (labelled.filter(F.col(lang_col).isNotNull() & (F.length(text) > 0))
+              .select(F.col(lang_col).alias("lang"), place.alias("place"), stretch.alias("stretch")))
+    order = Window.partitionBy("lang").orderBy("place")
+    chosen = (usable.select("lang", "place").distinct().withColumn("n", F.row_number().over(order))
+              .filter(F.col("n") <= texts).drop("n"))
+    rows = (usable.join(F.broadcast(chosen), ["lang", "place"]).groupBy("lang", "place")
+            .agg(F.min("stretch").alias("stretch")).orderBy("lang", "place").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:
-        if len(samples.setdefault(row["lang"], [])) < texts:
-            samples[row["lang"]].append(row["text"])
+        samples.setdefault(row["lang"], []).append(row["stretch"])
     return Parser(samples, bytes_per_text)
 
 
