@@ -17,8 +17,14 @@ from earshot.session import new_workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without language: null texts and those without a single letter."""
+    """Drop documents without language: null texts and those without a single letter.
+
+    Documents need neither ids nor labels: if no language can be learned, each text with a
+    letter stays.
+    """
     parser = language_id.learn(docs)
+    if not parser.languages:
+        return docs.filter(language_id.has_letter("text"))
     found = docs.select(F.struct("*").alias("row"), language_id.language_of(parser, "text").alias("found"))
     return found.filter("found.lang <> 'und'").select("row.*")
 
