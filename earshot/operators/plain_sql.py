@@ -696,6 +696,7 @@ SELECT listener_id, min(utc) AS session_start, max(utc) AS session_end, count(*)
        {hours_expr()} AS hours
 FROM sat GROUP BY listener_id, session"""
 
+# Lists every run of up to twelve tracks, which is longer than any frequent one in small tables.
 FREQUENT_TRACK_SEQUENCES_SQL = ("WITH RECURSIVE " + with_ctes(ctes(BASE), SESSIONS_SQL)[len("WITH "):].rstrip() + """,
 placed AS (
   SELECT listener_id, session, track_id,
