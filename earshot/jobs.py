@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from earshot.functions import as_date
 from earshot.operators import (
     approx, asof, heavy_hitters, history, increments, metrics, positional, quality, recommend, search,
-    sessions)
+    sessions, yearly)
 from earshot.operators import dimensions as dims
 from earshot.operators.flatten import flatten_plays
 from earshot.plans import load, report, sql_functions, weekly
@@ -545,3 +545,9 @@ def heavy_hitter_tracks_job(spark: SparkSession, data_dir: str, k: int = 20) ->
     """The most played tracks of all time, from one mergeable sketch a day."""
     return heavy_hitters.heavy_hitter_tracks(
         heavy_hitters.daily_track_sketches(landed_model(spark, data_dir).plays), k)
+
+
+def year_in_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's years: hours, variety, longest daily streak and favourite artist."""
+    m = landed_model(spark, data_dir)
+    return yearly.year_in_review(m.song, m.plays_with_artist)

@@ -723,3 +723,25 @@ FROM song s ASOF LEFT JOIN records r ON r.id = s.track_id AND s.batch_id >= r.ba
 
 HEAVY_HITTER_TRACKS_SQL = with_ctes(ctes(BASE)) + """
 SELECT track_id, count(*) AS plays FROM song GROUP BY track_id"""
+
+YEAR_IN_REVIEW_SQL = with_ctes(ctes(STAR + (PWA_SQL,))) + f""",
+years AS (SELECT *, CAST(year(play_date) AS INTEGER) AS year FROM song),
+totals AS (
+  SELECT listener_id, year, count(*) AS plays, {hours_expr()} AS hours, count(DISTINCT track_id) AS tracks
+  FROM years GROUP BY listener_id, year),
+runs AS (
+  SELECT listener_id, year, play_date - CAST(row_number() OVER (PARTITION BY listener_id, year ORDER BY play_date) AS INTEGER) AS run
+  FROM (SELECT DISTINCT listener_id, year, play_date FROM years)),
+streaks AS (
+  SELECT listener_id, year, CAST(max(n) AS INTEGER) AS longest_streak
+  FROM (SELECT listener_id, year, run, count(*) AS n FROM runs GROUP BY ALL) GROUP BY listener_id, year),
+named AS (
+  SELECT listener_id, CAST(year(date_time_played) AS INTEGER) AS year, artist_name, count(*) AS n FROM pwa GROUP BY ALL),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY year, artist_name ORDER BY n DESC) AS place,
+         row_number() OVER (PARTITION BY listener_id, year ORDER BY n DESC, artist_name ASC NULLS LAST) AS best
+  FROM named)
+SELECT t.listener_id, t.year, t.plays, t.hours, t.tracks, s.longest_streak, r.artist_name AS top_artist,
+       r.n AS top_artist_plays, r.place AS top_artist_rank
+FROM totals t JOIN streaks s USING (listener_id, year)
+LEFT JOIN ranked r ON r.listener_id = t.listener_id AND r.year = t.year AND r.best = 1"""

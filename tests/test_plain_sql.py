@@ -76,6 +76,7 @@ CASES = {
                                   sql.AUDIO_PROFILE_BY_LISTENER_SQL),
     "listening_sessions": (jobs.listening_sessions_job, sql.LISTENING_SESSIONS_SQL),
     "frequent_track_sequences": (jobs.frequent_track_sequences_job, sql.FREQUENT_TRACK_SEQUENCES_SQL),
+    "year_in_review": (jobs.year_in_review_job, sql.YEAR_IN_REVIEW_SQL),
     "features_as_of_play": (jobs.features_as_of_play_job, sql.FEATURES_AS_OF_PLAY_SQL),
 }
 
