@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from earshot.llm.near_duplicates import whole_groups
 from earshot.session import new_workspace
@@ -24,8 +25,11 @@ QUERY_BLOCK = 2048
 #: Links of a node to nearer nodes; links back may double them.
 LINKS = 16
 CANDIDATES = 48
-#: How many of the nearest nodes found so far a search keeps.
-BREADTH = 64
+#: How many of the nearest nodes found so far a search keeps. A query has no node of its own
+#: in most shards, and random vectors of 128 dimensions need about this many there.
+BREADTH = 160
+#: How many nodes a search opens at a time.
+OPENED = 4
 LAYER_SHARE = 16
 
 GRAPH = "shard long, dimensions int, vectors binary, ids array<array<long>>, layers array<struct<nodes: binary, links: binary>>"
@@ -73,68 +77,70 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (wide / np.linalg.norm(wide, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, "shard"):
-        dimensions = rows["dimensions"][0].as_py()
-        vectors = np.asarray(rows["embedding"].combine_chunks().flatten(), np.float32).reshape(-1, dimensions)
-        unit, nodes, layers = _unit(vectors), np.arange(len(vectors)), []
-        shuffled = np.random.default_rng(5).permutation(len(vectors))
-        while len(nodes):
-            layers.append({"nodes": nodes.astype(np.int32).tobytes(), "links": _link(unit[nodes]).tobytes()})
-            nodes = np.sort(shuffled[:len(nodes) // LAYER_SHARE])
-        yield pa.RecordBatch.from_pylist([{
-            "shard": rows["shard"][0].as_py(), "dimensions": dimensions, "vectors": vectors.tobytes(),
-            "ids": rows["ids"].to_pylist(), "layers": layers}], pa.schema([
-                ("shard", pa.int64()), ("dimensions", pa.int32()), ("vectors", pa.binary()),
-                ("ids", pa.list_(pa.list_(pa.int64()))),
-                ("layers", pa.list_(pa.struct([("nodes", pa.binary()), ("links", pa.binary())])))]))
+def _build(kind: str):
+    """Graphs of shards whose vectors hold numbers of one numpy type."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "shard"):
+            dimensions = rows["dimensions"][0].as_py()
+            vectors = np.asarray(rows["embedding"].combine_chunks().flatten(), kind).reshape(-1, dimensions)
+            unit, nodes, layers = _unit(vectors), np.arange(len(vectors)), []
+            shuffled = np.random.default_rng(5).permutation(len(vectors))
+            while len(nodes):
+                layers.append({"nodes": nodes.astype(np.int32).tobytes(), "links": _link(unit[nodes]).tobytes()})
+                nodes = np.sort(shuffled[:len(nodes) // LAYER_SHARE])
+            yield pa.RecordBatch.from_pylist([{
+                "shard": rows["shard"][0].as_py(), "dimensions": dimensions, "vectors": vectors.tobytes(),
+                "ids": rows["ids"].to_pylist(), "layers": layers}], pa.schema([
+                    ("shard", pa.int64()), ("dimensions", pa.int32()), ("vectors", pa.binary()),
+                    ("ids", pa.list_(pa.list_(pa.int64()))),
+                    ("layers", pa.list_(pa.struct([("nodes", pa.binary()), ("links", pa.binary())])))]))
+    return run
 
 
 def _walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, breadth: int) -> np.ndarray:
     """The nearest nodes that each query finds from its entries, nearest first (-1: none)."""
-    n, every = len(vectors), np.arange(len(queries))[:, None]
-    seen = np.zeros((len(queries), n + 1), bool)
-    seen[:, n] = True  # stands for a missing neighbour
+    seen = np.zeros((len(queries), len(vectors) + 1), bool)  # the last column stands for -1
 
     def look(nodes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        nodes = np.where(nodes < 0, n, nodes)
-        new = ~seen[rows, nodes]
-        seen[rows, nodes] = True
-        close = np.einsum("qd,qkd->qk", queries[rows[:, 0]], vectors[np.minimum(nodes, n - 1)])
-        return np.where(new, nodes, -1), np.where(new, close, -np.inf)
-
-    found, close = look(entries, every)
-    found = np.pad(found, ((0, 0), (0, breadth)), constant_values=-1)
-    close = np.pad(close, ((0, 0), (0, breadth)), constant_values=-np.inf)
-    order = np.argsort(-close, axis=1, kind="stable")[:, :breadth]
-    found, close = np.take_along_axis(found, order, 1), np.take_along_axis(close, order, 1)
+        nodes = np.sort(nodes, axis=1)
+        new = (nodes >= 0) & ~seen[rows[:, None], nodes]
+        new[:, 1:] &= nodes[:, 1:] != nodes[:, :-1]
+        seen[rows[:, None], nodes] = True
+        row, column = np.nonzero(new)
+        close = np.full(nodes.shape, -np.inf, np.float32)
+        close[row, column] = np.einsum("nd,nd->n", queries[rows[row]], vectors[nodes[row, column]])
+        return np.where(new, nodes, -1), close
+
+    found = np.full((len(queries), breadth), -1, np.int64)
+    close = np.full(found.shape, -np.inf, np.float32)
     opened = np.zeros(found.shape, bool)
     active = np.arange(len(queries))
+    new, new_close = look(entries, active)
     while len(active):
-        waiting = ~opened[active] & (found[active] >= 0)
-        going = waiting.any(axis=1)
-        active, waiting = active[going], waiting[going]
-        if not len(active):
-            break
-        step = waiting.argmax(axis=1)
-        opened[active, step] = True
-        new, new_close = look(links[found[active, step]], active[:, None])
         nodes, near = np.hstack([found[active], new]), np.hstack([close[active], new_close])
         marks = np.hstack([opened[active], np.zeros(new.shape, bool)])
         order = np.argsort(-near, axis=1, kind="stable")[:, :breadth]
-        found[active], close[active] = np.take_along_axis(nodes, order, 1), np.take_along_axis(near, order, 1)
-        opened[active] = np.take_along_axis(marks, order, 1)
+        nodes, near, marks = (np.take_along_axis(x, order, 1) for x in (nodes, near, marks))
+        waiting = ~marks & (nodes >= 0)
+        step = np.argsort(~waiting, axis=1, kind="stable")[:, :OPENED]
+        chosen = np.where(np.take_along_axis(waiting, step, 1), np.take_along_axis(nodes, step, 1), -1)
+        np.put_along_axis(marks, step, True, 1)
+        found[active], close[active], opened[active] = nodes, near, marks
+        going = (chosen >= 0).any(axis=1)
+        active, chosen = active[going], chosen[going]
+        reached = np.where(chosen[:, :, None] >= 0, links[chosen], -1)
+        new, new_close = look(reached.reshape(len(active), chosen.shape[1] * links.shape[1]), active)
     return found
 
 
-def _search(k: int, breadth: int):
+def _search(k: int, breadth: int, kind: str):
     def run(graph: pa.Table, queries: pa.Table) -> pa.Table:
         results = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
         if not graph.num_rows or not queries.num_rows:
             return results.empty_table()
         dimensions = graph["dimensions"][0].as_py()
-        vectors = np.frombuffer(graph["vectors"][0].as_py(), np.float32).reshape(-1, dimensions)
-        asked = np.asarray(queries["embedding"].combine_chunks().flatten(), np.float32).reshape(-1, dimensions)
+        vectors = np.frombuffer(graph["vectors"][0].as_py(), kind).reshape(-1, dimensions)
+        asked = np.asarray(queries["embedding"].combine_chunks().flatten(), kind).reshape(-1, dimensions)
         unit, targets = _unit(vectors), _unit(asked)
         entries = None
         for layer in reversed(graph["layers"][0].as_py()):
@@ -166,12 +172,16 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec
 
     Every vector is indexed. Vectors that are null, empty, zero, or hold null or non-finite
     components take no part; vectors are compared only with those of equal length.
-    Repeated rows count once.
+    Repeated rows count once. Graphs compare in single precision; scores are computed in
+    double precision from the vectors as they are stored.
     """
     spark = vectors.sparkSession
+    # Other element types fit into doubles.
+    element, kind = ("float", "float32") if isinstance(
+        vectors.schema[vector_col].dataType.elementType, T.FloatType) else ("double", "float64")
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.filter(finite & F.exists(vector_col, lambda x: x != 0)).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("embedding"),
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(f"array<{element}>").alias("embedding"),
         is_query.alias("is_query"))
     # Of equal vectors, the k + 1 smallest ids are enough: one may be the query's own.
     order = Window.partitionBy("embedding").orderBy("id")
@@ -184,7 +194,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec
     shards = nodes.count() // shard_vectors + 1
     shard = (F.col("dimensions").cast("long") * shards + F.pmod(F.xxhash64("embedding"), F.lit(shards))).alias("shard")
     (nodes.select(shard, "dimensions", "embedding", "ids").repartition(F.col("shard")).sortWithinPartitions("shard")
-     .mapInArrow(_build, GRAPH).write.parquet(f"{path}/graphs"))
+     .mapInArrow(_build(kind), GRAPH).write.parquet(f"{path}/graphs"))
     graphs = spark.read.schema(GRAPH).parquet(f"{path}/graphs")
 
     queries = rows.filter("is_query").select(F.col("id").alias("query_id"), "embedding").distinct()
@@ -195,7 +205,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec
              .select((F.size("embedding").cast("long") * shards + F.col("part")).alias("shard"), "block", "query_id", "embedding"))
     found = (graphs.select("*", every_block).groupBy("shard", "block")
              .cogroup(asked.groupBy("shard", "block"))
-             .applyInArrow(_search(k, breadth), "query_id long, vec_id long, score double"))
+             .applyInArrow(_search(k, breadth, kind), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.filter("query_id <> vec_id").withColumn("rank", F.row_number().over(best))
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from earshot.llm import chat_format, url_filter, vector_search, web_archive
@@ -96,3 +97,27 @@ def test_nearest_vectors(spark):
         hits += len(set(want) & {v for _, v in got})
     assert hits >= 0.95 * 90
     assert not [r for r in found if r["query_id"] >= 900]
+
+
+def test_nearest_of_many_random_vectors(spark):
+    """Random vectors are the hardest to find: none is much nearer than the others."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(20_000, 128)).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 50 == 0).toPandas()  # three shards
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries = np.arange(0, len(vectors), 50)
+    score = unit[queries] @ unit.T
+    score[np.arange(len(queries)), queries] = -2
+    want = {(q, v) for q, near in zip(queries.tolist(), np.argsort(-score, axis=1)[:, :5].tolist()) for v in near}
+    assert len(found) == len(want)
+    assert len(want & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(want)
+
+
+def test_scores_keep_double_precision(spark):
+    near = [1.0, 1e-9]
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (1, near), (2, [1.0, 1e-4 + 1e-12])], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") == 0).collect()
+    assert [r["vec_id"] for r in found] == [1, 2]
+    assert found[1]["score"] == 1 / np.sqrt(1 + (1e-4 + 1e-12) ** 2)
+    assert vector_search.nearest_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
