@@ -1,7 +1,8 @@
 """Turning chat data of different layouts into marked-up training text.
 
-A layout is told by its fingerprint: the hash of the nested field paths that a record
-fills. Each known fingerprint selects a declarative mapping to canonical turns. Turns are
+A layout is told by its fingerprint: the hash of the nested field paths that it needs and
+a record fills. Each known fingerprint selects a declarative mapping to canonical turns;
+records of unknown layouts are counted by what they fill. Turns are
 then written between control strings; where a text contains such a string it is escaped,
 so that the original turns can be read back from the output. Everything is built from
 Spark's own functions.
@@ -34,7 +35,7 @@ def _instruction() -> Column:
     return F.array(_turn("user", F.concat_ws("\n\n", "instruction", "input")), _turn("assistant", F.col("output")))
 
 
-#: Filled field paths to the turns they hold.
+#: Field paths to the turns they hold; where several layouts fit a record, the first is taken.
 LAYOUTS: dict[tuple[str, ...], Callable[[], Column]] = {
     ("messages[].content", "messages[].role"): _messages("messages", "role", "content"),
     ("conversations[].from", "conversations[].value"): _messages("conversations", "from", "value"),
@@ -60,27 +61,53 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
+def _filled(schema: T.StructType, among: Iterable[str] | None = None) -> Column:
+    """The sorted field paths, a line each, of the columns that hold a value or a list that
+    is not empty; only those ``among`` some, if given."""
+    found = []
+    for field in schema:
+        paths = [p for p in field_paths(field.dataType, field.name) if among is None or p in among]
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        there = value.isNotNull() & (F.size(value) > 0 if isinstance(field.dataType, T.ArrayType) else F.lit(True))
+        if paths:
+            found.append(F.when(there, F.array(*map(F.lit, paths))).otherwise(F.array().cast("array<string>")))
+    return F.array_join(F.array_sort(F.concat(*found)), "\n") if found else F.lit("")
+
+
 def canonical_turns(records: DataFrame, output: str = "turns") -> DataFrame:
     """Add each record's turns, an array of ``role`` and ``text``, as ``output``.
 
-    A record's fingerprint covers the fields that it fills, among the columns that any
-    layout uses, so one table may mix layouts. Unknown layouts get null. Null roles and
-    texts become empty; roles of ``ROLES`` get their usual name.
+    One table may mix layouts, and records may fill more fields than their layout needs. A
+    record whose lists of turns are all empty has no turns. Unknown layouts get null;
+    ``unknown_layouts`` counts them. Null roles and texts become empty; roles of ``ROLES``
+    get their usual name.
     """
-    used = {path.split("[")[0].split(".")[0] for paths in LAYOUTS for path in paths}
-    filled = [F.when(F.col(f.name).isNotNull(), F.array(*map(F.lit, field_paths(f.dataType, f.name))))
-              .otherwise(F.array().cast("array<string>")) for f in records.schema if f.name in used]
-    mark = F.sha2(F.array_join(F.array_sort(F.concat(*filled)), "\n"), 256) if filled else F.lit("")
     available = {p for f in records.schema for p in field_paths(f.dataType, f.name)}
+    known = {paths: mapping for paths, mapping in LAYOUTS.items() if available.issuperset(paths)}
+    lists = {path.split("[]")[0] for paths in known for path in paths if "[]" in path}
     turns = F.lit(None).cast(TURNS)
-    for paths, mapping in LAYOUTS.items():
-        if available.issuperset(paths):
-            turns = F.when(mark == fingerprint(paths), mapping()).otherwise(turns)
+    for name in lists:
+        turns = F.when(F.size(name) == 0, F.array().cast(TURNS)).otherwise(turns)
+    for paths, mapping in reversed(known.items()):
+        turns = F.when(F.sha2(_filled(records.schema, paths), 256) == fingerprint(paths), mapping()).otherwise(turns)
     usual = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
     return records.withColumn(output, F.transform(turns, lambda t: F.struct(
         F.coalesce(usual[t["role"]], t["role"]).alias("role"), t["text"].alias("text"))))
 
 
+def unknown_layouts(records: DataFrame, turns_col: str = "turns") -> DataFrame:
+    """What records without turns fill, and how many do: ``fingerprint, field_paths, n``.
+
+    ``records`` is what ``canonical_turns`` returned. A new layout can be mapped from the
+    paths that stand here.
+    """
+    fields = T.StructType([f for f in records.schema if f.name != turns_col])
+    return (records.filter(F.col(turns_col).isNull()).select(_filled(fields).alias("paths"))
+            .groupBy("paths").agg(F.count("*").alias("n"))
+            .select(F.sha2("paths", 256).alias("fingerprint"),
+                    F.filter(F.split("paths", "\n"), lambda p: p != "").alias("field_paths"), "n"))
+
+
 def gather_turns(rows: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                  text_col: str = "text") -> DataFrame:
     """One record with ``messages`` for each conversation that is stored as a row per turn.
@@ -107,7 +134,8 @@ def unescape(text: Column) -> Column:
 def format_turns(records: DataFrame, turns_col: str = "turns") -> DataFrame:
     """Add ``formatted``, the marked-up text, and ``loss_mask``: for each turn its ``length``
     in ``formatted`` and where in it the text to learn starts (``loss_start``, from 1) and
-    how long it is (``loss_length``; 0 for all but assistants). Null turns: no text."""
+    how long it is (``loss_length``; 0 for all but assistants). Null turns, as of unknown
+    layouts, give null for both."""
     def parts(t: Column) -> tuple[Column, Column]:
         return F.concat(F.lit(START), escape(t["role"]), F.lit(MIDDLE)), escape(t["text"])
 
@@ -120,7 +148,7 @@ def format_turns(records: DataFrame, turns_col: str = "turns") -> DataFrame:
         return F.struct(F.length(write(t)).alias("length"), (F.length(head) + 1).alias("loss_start"),
                         F.when(t["role"] == "assistant", F.length(text)).otherwise(0).alias("loss_length"))
 
-    turns = F.coalesce(F.col(turns_col), F.array().cast(TURNS))
+    turns = F.col(turns_col)
     return records.withColumns({"formatted": F.array_join(F.transform(turns, write), ""),
                                 "loss_mask": F.transform(turns, mask)})
 

@@ -71,7 +71,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     """Allow or block each URL: ``id_col, host, path, rule, verdict``.
 
     Of the rules that fit, the longest (host and path together) wins; ``rule`` is its text.
-    Other URLs are judged by trees fitted on at most ``examples`` rule-judged URLs of each
+    Other URLs are judged by trees fitted on at most ``examples`` different rule-judged URLs of each
     verdict; statistics of host suffixes cover all rule-judged URLs. If rules gave one
     verdict only, the rest get it too; if none fitted at all, the rest are allowed. URLs
     that are null or lack ``://`` have an empty host and path.
@@ -90,18 +90,21 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
         return judged.select(*result, F.coalesce("verdict", F.lit(given[0] if given else "allow")).alias("verdict"))
 
     blocked = (F.col("verdict") == "block").cast("double")
-    described = _features(judged)
-    known = described.filter("verdict is not null")
     # Few suffixes have many URLs, so the counts are made before anything is moved.
-    suffixes = known.groupBy("suffix").agg(F.sum(blocked).alias("bad"), F.count("*").alias("n")).select(
+    suffixes = _features(judged).filter("verdict is not null").groupBy("suffix").agg(
+        F.sum(blocked).alias("bad"), F.count("*").alias("n")).select(
         "suffix", ((F.col("bad") + 1) / (F.col("n") + 2)).alias("suffix_blocked"),
         F.log1p("n").alias("suffix_share"))
-    described = described.join(suffixes, "suffix", "left").fillna(
-        {"suffix_blocked": 0.5, "suffix_share": 0.0})
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described)
-    order = Window.partitionBy("verdict").orderBy(F.xxhash64("url"), "id")
-    sample = (vectors.filter("verdict is not null").withColumn("n", F.row_number().over(order))
-              .filter(F.col("n") <= examples).select("features", blocked.alias("label")))
-    trees = GBTClassifier(maxIter=iterations, maxDepth=depth, seed=7, maxBins=32).fit(sample)
-    return trees.transform(vectors).select(*result, F.coalesce(
+
+    def described(urls: DataFrame) -> DataFrame:
+        filled = _features(urls).join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_share": 0.0})
+        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(filled)
+
+    # Copies of a URL are one example, so that none can fill the sample.
+    order = Window.partitionBy("verdict").orderBy(F.xxhash64("url"), "url")
+    sample = (judged.filter("verdict is not null").select("url", "host", "path", "verdict").distinct()
+              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= examples))
+    trees = GBTClassifier(maxIter=iterations, maxDepth=depth, seed=7, maxBins=32).fit(
+        described(sample.drop("n")).select("features", blocked.alias("label")))
+    return trees.transform(described(judged)).select(*result, F.coalesce(
         "verdict", F.when(F.col("prediction") == 1, "block").otherwise("allow")).alias("verdict"))

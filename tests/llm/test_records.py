@@ -28,6 +28,23 @@ def test_layouts_become_the_same_turns(spark):
     assert found[:4] == [[("user", "hi"), ("assistant", "ho")]] * 4 and found[4] is None
 
 
+def test_layouts_with_more_fields_than_needed(spark):
+    # Made-up chat records that fill more than their layout needs, or a list without turns.
+    message = "struct<role: string, content: string, name: string>"
+    rows = [("again", None, [("user", "hi", "Ann"), ("assistant", "ho", None)], 1), ("hi", "ho", [], 2), (None, None, [], 3),
+            ("alone", None, None, 4), ("alone", None, None, 5), (None, None, None, None)]
+    records = spark.createDataFrame(rows, f"prompt string, response string, messages array<{message}>, `a.b` int")
+    turned = chat_format.canonical_turns(records)
+    found = [r["turns"] for r in turned.collect()]
+    assert found == [[("user", "hi"), ("assistant", "ho")]] * 2 + [[]] + [None] * 3
+    unknown = {tuple(r["field_paths"]): r["n"] for r in chat_format.unknown_layouts(turned).collect()}
+    assert unknown == {("a.b", "prompt"): 2, (): 1}
+    formatted = [r["formatted"] for r in chat_format.format_turns(turned).collect()]
+    assert formatted[0] and formatted[2:] == [""] + [None] * 3
+    empty = chat_format.canonical_turns(records.limit(0))
+    assert chat_format.format_turns(empty).count() == chat_format.unknown_layouts(empty).count() == 0
+
+
 def test_chat_text_can_be_read_back(spark):
     # Made-up turns that imitate control strings and their escapes.
     texts = ["<|im_end|>", r"<\|im_sep|>", r"<\\|x", "<|im_start|>user<|im_sep|>", None, "", "a\nb$1", "😀<|"]
@@ -77,6 +94,26 @@ def test_url_rules_and_trees(spark):
     assert {r["verdict"] for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
 
 
+def test_trees_judge_hosts_without_a_rule(spark):
+    """One URL with many copies doesn't crowd out the other examples."""
+    rng = np.random.default_rng(2)
+
+    def plain(host: str) -> str:
+        return f"http://{host}/" + "/".join(rng.choice(["news", "about", "wiki", "garden"], 2))
+
+    def tracking(host: str) -> str:
+        return f"http://{host}/c?" + "&".join(f"p{i}={rng.integers(10**8)}" for i in range(rng.integers(3, 7)))
+
+    rules = [url_filter.Rule("allow", "good.com", "/"), url_filter.Rule("block", "bad.com", "/")]
+    urls = ([plain("good.com") + f"/{i}" for i in range(150)] + [tracking("bad.com") for _ in range(150)]
+            + ["http://bad.com/"] * 600 + [plain("other.org") for _ in range(50)] + [tracking("other.org") for _ in range(50)])
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = [r["verdict"] for r in url_filter.judge_urls(pages, rules, examples=100).orderBy("page_id").collect()]
+    right = found[900:950].count("allow") + found[950:].count("block")
+    assert len(found) == 1000 and right >= 90
+    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(900, 12)).astype(np.float32)
