@@ -38,6 +38,8 @@ KEY = ["text_key", "text_key2"]
 CROWD = 2048
 #: Bytes of segment content that are indexed at once.
 INDEX_BYTES = 1 << 20
+#: A join splits keys that hold more than this part of its rows.
+LARGEST_SHARE = 1 / 500
 
 OCCURRENCES = "text_key long, text_key2 int, gram long, segment long, start int, length int"
 RANGES = "text_key long, text_key2 int, start int, stop int"
@@ -159,6 +161,22 @@ def _indexed(index: Index, width: int):
     return run
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], count_col: str) -> DataFrame:
+    """Inner join of ``rows`` with ``counted``, a stored table that holds each key once and in
+    ``count_col`` how many of the rows have it.
+
+    Frequent keys are spread over several tasks by the rows' place in their text. Since
+    each holds more than ``LARGEST_SHARE`` of the rows, they are few enough to broadcast.
+    """
+    total = counted.agg(F.sum(count_col)).first()[0] or 0
+    parts = F.ceil(F.col(count_col) / max(1.0, total * LARGEST_SHARE))
+    frequent = counted.select(*keys, parts.alias("parts")).filter("parts > 1")
+    part = F.pmod(F.xxhash64(*KEY, "start"), F.coalesce("parts", F.lit(1).cast("long"))).alias("part")
+    return (rows.join(F.broadcast(frequent), keys, "left").select(*rows.columns, part)
+            .join(counted.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))), [*keys, "part"])
+            .drop("part"))
+
+
 def repeated_ranges(texts: DataFrame, text_col: str, units: Units, index: Index, width: int,
                     gram: int, crowd: int = CROWD) -> DataFrame:
     """Ranges of units that windows occurring more than once cover, one row per text key:
@@ -169,20 +187,22 @@ def repeated_ranges(texts: DataFrame, text_col: str, units: Units, index: Index,
     spark = texts.sparkSession
     narrow = texts.select(*KEY, F.col("row")[text_col].alias("text"))
     found = narrow.mapInArrow(_occurrences(units, width, gram), OCCURRENCES)
-    shared = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    # Written once: all later steps start from the segments whose gram repeats.
     path = new_workspace(spark, "segments")
-    found.join(shared, "gram", "left_semi").write.parquet(f"{path}/found")
-    found = spark.read.schema(OCCURRENCES).parquet(f"{path}/found")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{path}/{name}")
+
+    shared = stored(found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "shared")
+    # All later steps start from the segments whose gram repeats.
+    found = stored(join_counted(found, shared, ["gram"], "n").select(*found.columns), "found")
 
     distinct = found.groupBy("gram", "segment").agg(
         F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "length")).alias("one"))
-    per_gram = distinct.groupBy("gram").agg(
-        F.count("*").alias("others"), F.min("copies").alias("fewest")).filter("others > 1 and fewest = 1")
-    distinct.join(per_gram, "gram").select(
-        *(F.col("one")[k].alias(k) for k in KEY), "others",
-        F.struct("gram", "copies", "one.start", "one.length").alias("part")).write.parquet(f"{path}/unsettled")
-    unsettled = spark.read.parquet(f"{path}/unsettled")
+    per_gram = stored(distinct.groupBy("gram").agg(F.count("*").alias("others"), F.min("copies").alias("fewest"))
+                      .filter("others > 1 and fewest = 1").select("gram", "others"), "grams")
+    unsettled = stored(join_counted(distinct.select("gram", "segment", "copies", "one.*"), per_gram, ["gram"], "others")
+                       .select(*KEY, "others", F.struct("gram", "copies", "start", "length").alias("part")), "unsettled")
 
     def cut(parts: DataFrame, by_window: bool) -> DataFrame:
         # Of rows with equal keys, each gives the same parts. They are copies of each
@@ -192,16 +212,17 @@ def repeated_ranges(texts: DataFrame, text_col: str, units: Units, index: Index,
             _contents(units, width, by_window),
             "gram long, copies long, text_key long, text_key2 int, start int, content binary")
 
-    copied = found.join(distinct.filter("copies > 1").select("gram", "segment"),
-                        ["gram", "segment"], "left_semi").select(
+    copies = stored(distinct.filter("copies > 1").select("gram", "segment", "copies"), "copies")
+    copied = join_counted(found, copies, ["gram", "segment"], "copies").select(
         *KEY, "start", (F.col("start") + F.col("length")).alias("stop"))
     settled = copied.unionByName(
         cut(unsettled.filter(F.col("others") <= crowd), False)
         .repartition("gram").sortWithinPartitions("gram").mapInArrow(_indexed(index, width), RANGES))
     if not unsettled.filter(F.col("others") > crowd).isEmpty():
         windows = cut(unsettled.filter(F.col("others") > crowd), True)
-        again = windows.groupBy("gram").agg(F.sum("copies").alias("n")).filter("n > 1").select("gram")
-        settled = settled.unionByName(windows.join(again, "gram", "left_semi").select(
+        again = stored(windows.groupBy("gram").agg(F.sum("copies").alias("n"), F.count("*").alias("windows"))
+                       .filter("n > 1").select("gram", "windows"), "windows")
+        settled = settled.unionByName(join_counted(windows, again, ["gram"], "windows").select(
             *KEY, "start", (F.col("start") + width).alias("stop")))
     return settled.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
