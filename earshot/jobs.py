@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions import as_date
 from earshot.operators import (
-    approx, asof, heavy_hitters, history, increments, metrics, positional, quality, recommend, search,
+    approx, asof, heavy_hitters, history, increments, metrics, moods, positional, quality, recommend, search,
     sessions, yearly)
 from earshot.operators import dimensions as dims
 from earshot.operators.flatten import flatten_plays
@@ -541,6 +541,12 @@ def recommend_tracks_job(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return recommend.recommend_tracks(landed_model(spark, data_dir).plays, k)
 
 
+def track_moods_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Played tracks in groups that sound alike."""
+    checkpoint_root(spark)
+    return moods.track_moods(landed_model(spark, data_dir).feature, k)
+
+
 def heavy_hitter_tracks_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The most played tracks of all time, from one mergeable sketch a day."""
     return heavy_hitters.heavy_hitter_tracks(
