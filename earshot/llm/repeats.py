@@ -20,10 +20,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import RunHashes, Texts, lowest_in_windows, signed, text_slices
+from earshot.llm.joins import join_counted
 from earshot.session import new_workspace
 
 #: Texts of a slice to: a 64-bit code of each unit, for each text the number of units
@@ -34,12 +35,11 @@ Units = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]
 Index = Callable[[list[bytes], list[int], int], list[np.ndarray]]
 
 KEY = ["text_key", "text_key2"]
+PLACE = [*KEY, "start"]
 #: Distinct segments of one gram that a task indexes together.
 CROWD = 2048
 #: Bytes of segment content that are indexed at once.
 INDEX_BYTES = 1 << 20
-#: A join splits keys that hold more than this part of its rows.
-LARGEST_SHARE = 1 / 500
 
 OCCURRENCES = "text_key long, text_key2 int, gram long, segment long, start int, length int"
 RANGES = "text_key long, text_key2 int, start int, stop int"
@@ -161,22 +161,6 @@ def _indexed(index: Index, width: int):
     return run
 
 
-def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], count_col: str) -> DataFrame:
-    """Inner join of ``rows`` with ``counted``, a stored table that holds each key once and in
-    ``count_col`` how many of the rows have it.
-
-    Frequent keys are spread over several tasks by the rows' place in their text. Since
-    each holds more than ``LARGEST_SHARE`` of the rows, they are few enough to broadcast.
-    """
-    total = counted.agg(F.sum(count_col)).first()[0] or 0
-    parts = F.ceil(F.col(count_col) / max(1.0, total * LARGEST_SHARE))
-    frequent = counted.select(*keys, parts.alias("parts")).filter("parts > 1")
-    part = F.pmod(F.xxhash64(*KEY, "start"), F.coalesce("parts", F.lit(1).cast("long"))).alias("part")
-    return (rows.join(F.broadcast(frequent), keys, "left").select(*rows.columns, part)
-            .join(counted.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))), [*keys, "part"])
-            .drop("part"))
-
-
 def repeated_ranges(texts: DataFrame, text_col: str, units: Units, index: Index, width: int,
                     gram: int, crowd: int = CROWD) -> DataFrame:
     """Ranges of units that windows occurring more than once cover, one row per text key:
@@ -195,13 +179,14 @@ def repeated_ranges(texts: DataFrame, text_col: str, units: Units, index: Index,
 
     shared = stored(found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "shared")
     # All later steps start from the segments whose gram repeats.
-    found = stored(join_counted(found, shared, ["gram"], "n").select(*found.columns), "found")
+    found = stored(join_counted(found, shared, ["gram"], "n", PLACE).select(*found.columns), "found")
 
     distinct = found.groupBy("gram", "segment").agg(
         F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "length")).alias("one"))
     per_gram = stored(distinct.groupBy("gram").agg(F.count("*").alias("others"), F.min("copies").alias("fewest"))
                       .filter("others > 1 and fewest = 1").select("gram", "others"), "grams")
-    unsettled = stored(join_counted(distinct.select("gram", "segment", "copies", "one.*"), per_gram, ["gram"], "others")
+    one_each = distinct.select("gram", "segment", "copies", "one.*")
+    unsettled = stored(join_counted(one_each, per_gram, ["gram"], "others", PLACE)
                        .select(*KEY, "others", F.struct("gram", "copies", "start", "length").alias("part")), "unsettled")
 
     def cut(parts: DataFrame, by_window: bool) -> DataFrame:
@@ -213,7 +198,7 @@ def repeated_ranges(texts: DataFrame, text_col: str, units: Units, index: Index,
             "gram long, copies long, text_key long, text_key2 int, start int, content binary")
 
     copies = stored(distinct.filter("copies > 1").select("gram", "segment", "copies"), "copies")
-    copied = join_counted(found, copies, ["gram", "segment"], "copies").select(
+    copied = join_counted(found, copies, ["gram", "segment"], "copies", PLACE).select(
         *KEY, "start", (F.col("start") + F.col("length")).alias("stop"))
     settled = copied.unionByName(
         cut(unsettled.filter(F.col("others") <= crowd), False)
@@ -222,7 +207,7 @@ def repeated_ranges(texts: DataFrame, text_col: str, units: Units, index: Index,
         windows = cut(unsettled.filter(F.col("others") > crowd), True)
         again = stored(windows.groupBy("gram").agg(F.sum("copies").alias("n"), F.count("*").alias("windows"))
                        .filter("n > 1").select("gram", "windows"), "windows")
-        settled = settled.unionByName(join_counted(windows, again, ["gram"], "windows").select(
+        settled = settled.unionByName(join_counted(windows, again, ["gram"], "windows", PLACE).select(
             *KEY, "start", (F.col("start") + width).alias("stop")))
     return settled.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from earshot.llm import joins
 from earshot.llm.components import connected_components
 from earshot.llm.near_duplicates import _classes, _ties, near_duplicates
 
@@ -47,7 +50,21 @@ def test_empty_table(no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("least", [joins.LEAST_SPLIT, 5])
+def test_components_of_chains_and_stars(spark, monkeypatch, least):
+    monkeypatch.setattr(joins, "LEAST_SPLIT", least)
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(50, 50)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)}
+
+
+def test_frequent_keys_are_split_without_changing_a_join(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", i) for i in range(40)] + [("b", 1), ("c", 2), (None, 3)], "k string, v long")
+    counted = rows.filter("k in ('a', 'b')").groupBy("k").agg(F.count("*").alias("n"))
+
+    def joined(how):
+        return sorted(map(str, joins.join_counted(rows, counted, ["k"], "n", ["v"], how).collect()))
+    plain = {how: joined(how) for how in ("inner", "left")}
+    assert len(plain["inner"]) == 41 and len(plain["left"]) == 43
+    monkeypatch.setattr(joins, "LEAST_SPLIT", 7)
+    assert {how: joined(how) for how in plain} == plain
