@@ -20,6 +20,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.joins import join_counted
+from earshot.session import checkpoint_root
+
 #: Smaller payloads are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -35,12 +38,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     ``LEAST_REVISIT_BYTES``, the one with the smallest id is a response; the others are
     revisit records that refer to it and hold no payload.
     """
+    checkpoint_root(pages.sparkSession)
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.coalesce(url_col, F.lit("")).alias("url"), html.alias("html"),
                         F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("bytes"))
     first = (rows.filter(F.col("bytes") >= LEAST_REVISIT_BYTES).groupBy("digest")
-             .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first"))
-    rows = rows.join(first, "digest", "left")
+             .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").checkpoint())
+    rows = join_counted(rows, first, ["digest"], "n", ["id", "url"], "left")
     revisit = F.coalesce(F.col("first") != F.col("id"), F.lit(False))
 
     def name(page: Column) -> Column:
