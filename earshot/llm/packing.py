@@ -269,21 +269,17 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
         _pieces(vocabulary, capacity, end_id, with_ids), schema).write.parquet(path)
     pieces = spark.read.schema(schema).parquet(path)
 
-    # Ranks are counted within groups that one task can sort; the groups' sizes give the rest.
-    total = pieces.count()
-    groups = min(4096, total // group_rows + 1)
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("id", "start"), F.lit(groups)))
-    sizes = grouped.groupBy("length", "group").count().orderBy("length", "group").collect()
-    before, histogram = [], {}
-    for length, group, n in sizes:
-        before.append((length, group, histogram.get(length, 0)))
-        histogram[length] = histogram.get(length, 0) + n
-    if not total:
-        before = []
-    offsets = spark.createDataFrame(before, "length long, group long, before long")
-    within = Window.partitionBy("length", "group").orderBy("id", "start")
+    # Ranks are counted within groups that one task can sort; the sizes of the groups before
+    # give the rest. A piece's row in its file tells apart documents that share an id or have none.
+    groups = pieces.count() // group_rows + 1
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("id", "start", "_metadata.row_index"), F.lit(groups)))
+    so_far = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    before = grouped.groupBy("length", "group").count().select(
+        "length", "group", F.coalesce(F.sum("count").over(so_far), F.lit(0)).alias("before"))
+    histogram = {length: n for length, n in pieces.groupBy("length").count().collect()}
+    within = Window.partitionBy("length", "group").orderBy("id", "start", "ids_crc32")
     ranked = (grouped.withColumn("rank", F.row_number().over(within) - 1)
-              .join(F.broadcast(offsets), ["length", "group"])
+              .join(before, ["length", "group"])
               .withColumn("rank", F.col("rank") + F.col("before")))
     place = F.arrow_udf(_places(histogram, capacity),
                         T.StructType().add("sequence_id", "long").add("offset", "long"))

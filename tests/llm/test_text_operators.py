@@ -109,6 +109,14 @@ def test_packing_holds_every_token_once(docs, no_docs, texts):
     assert packing.pack(no_docs, VOCABULARY).count() == 0
 
 
+def test_documents_without_id_are_packed_each(spark):
+    docs = spark.createDataFrame([(None, "one text")] * 300 + [(7, "one text")] * 300, "doc_id long, text string").repartition(2)
+    rows = packing.pack(docs, VOCABULARY, capacity=64, group_rows=20).collect()
+    places = {(r["sequence_id"], r["offset"]) for r in rows}
+    assert len(rows) == len(places) == 600
+    assert len({r["sequence_id"] for r in rows}) == -(-600 // (64 // rows[0]["length"]))
+
+
 def test_patterns_use_every_length():
     histogram = {10: 3, 7: 5, 4: 9, 1: 2}
     used = dict.fromkeys(histogram, 0)
