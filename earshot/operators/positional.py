@@ -19,8 +19,8 @@ from earshot.functions import is_valid_played_at, local_epoch_seconds, local_tim
 from earshot.operators.flatten import RESPONSE_KEY
 
 
-def _first_occurrences(values) -> F.Column:
-    """Each element if it did not occur earlier in the array, else null."""
+def _first_occurrences(values: str) -> F.Column:
+    """Each element of an array column if it did not occur earlier in it, else null."""
     return F.transform(values, lambda v, i: F.when(
         F.array_position(values, v) == i + 1, v))
 
@@ -37,22 +37,26 @@ def aligned_links(responses: DataFrame) -> DataFrame:
         return i["track"]["id"].isNotNull() & is_valid_played_at(i["played_at"])
 
     whole = responses.where((F.size("items") > 0) & F.forall("items", valid))
-    albums = F.transform("items", lambda i: i["track"]["album"]["id"])
-    tracks = F.transform("items", lambda i: i["track"]["id"])
     credits = F.flatten(F.transform("items", lambda i: F.coalesce(
         F.transform(i["track"]["artists"], lambda a: a["id"]),
         F.array().cast("array<string>"))))
-    rows = whole.select(
-        *RESPONSE_KEY, _first_occurrences(albums).alias("album_list"),
-        _first_occurrences(credits).alias("artist_list"), tracks.alias("tracks"),
-        F.posexplode("items").alias("item_pos", "item"))
+    listed = whole.select(
+        *RESPONSE_KEY, "items", F.transform("items", lambda i: i["track"]["album"]["id"]).alias("albums"),
+        F.transform("items", lambda i: i["track"]["id"]).alias("tracks"),
+        F.slice(credits, 1, F.size("items")).alias("credits"))  # later credits meet no item
+    # Lists are made before the explode: beside it, Spark would make them anew for each item.
+    linked = listed.select(
+        *RESPONSE_KEY, "items", _first_occurrences("albums").alias("album_list"),
+        _first_occurrences("credits").alias("artist_list"), _first_occurrences("tracks").alias("track_list"))
+    rows = linked.select(*RESPONSE_KEY, "album_list", "artist_list", "track_list",
+                         F.posexplode("items").alias("item_pos", "item"))
     track = F.col("item.track.id")
     return rows.select(
         *RESPONSE_KEY, F.col("item_pos").cast("int").alias("item_pos"),
         play_identifier(track, local_epoch_seconds(local_time(F.col("item.played_at")))).alias("unique_identifier"),
         F.get("album_list", F.col("item_pos")).alias("album_id"),
         F.get("artist_list", F.col("item_pos")).alias("artist_id"),
-        track.alias("track_id"), (F.array_position("tracks", track) == F.col("item_pos") + 1).alias("track_listed"),
+        track.alias("track_id"), F.get("track_list", F.col("item_pos")).isNotNull().alias("track_listed"),
         F.col("item.track.duration_ms").alias("duration_played")).distinct()
 
 

@@ -67,3 +67,13 @@ def test_artist_metrics_leave_features_alone(spark, sf_dir):
     plan = plan_text(jobs.top_track_artists_job(spark, sf_dir))
     assert "audio_features" not in plan
     assert plan.count("play_responses.parquet") <= 2
+
+
+@pytest.mark.parametrize("name", ["build_fact_positional", "fact_reconciliation"])
+def test_positional_lists_are_made_once_per_response(spark, sf_dir, name):
+    plan = getattr(jobs, f"{name}_job")(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    made = next(i for i, line in enumerate(lines) if "array_position" in line)
+    # Inputs stand below what reads them.
+    assert "Generate posexplode" in lines[made - 1], plan
+    assert plan.count("array_position") == 3, plan
