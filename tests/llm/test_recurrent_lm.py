@@ -108,6 +108,16 @@ def test_held_out_texts_are_likelier_than_by_counts(spark, monkeypatch):
         r.n_tokens for r in found)
 
 
+def test_network_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(lm, "LEAST_TOKENS", 1)
+    texts = spark.createDataFrame([(f"made up text {i}",) for i in range(300)], "text string")
+    known = lm.gather_vocabulary(lm.count_words(texts))
+    read = []
+    monkeypatch.setattr(lm, "train_round", lambda some, *_: read.extend(r.text for r in some.collect()))
+    lm.train(texts, spark.sparkContext.broadcast(known))
+    assert sorted(read) == sorted(r.text for r in texts.collect())
+
+
 def test_nothing_to_learn_from(spark, docs):
     rows = lm.score_texts(docs, docs.limit(0)).collect()
     assert {(r.n_known, r.train_tokens, r.base_score) for r in rows} == {(0, 0, 0.0)}
