@@ -45,7 +45,7 @@ def track_links(plays: DataFrame, old_fact: DataFrame, landed: ListeningModel) -
     landed gets the smallest album id among the old facts of its plays, and no artist.
     """
     first = keep_first(
-        landed.items_for("plays").select("track_id", *LANDING_ORDER, F.col("album.id").alias("album_id"),
+        landed.items_for("plays", timed=False).select("track_id", *LANDING_ORDER, F.col("album.id").alias("album_id"),
                                          first_field("artists", "id").alias("artist_id")),
         ["track_id"], LANDING_ORDER, ["album_id", "artist_id"]).withColumn("landed", F.lit(True))
     guessed = (old_fact.join(plays.select(*PLAY_KEY, "track_id"), PLAY_KEY)

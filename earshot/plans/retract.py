@@ -65,7 +65,7 @@ def retract_batch(spark: SparkSession, warehouse: Warehouse, everything: Listeni
     theirs = F.col("batch_id") == batch_id
     rest = everything.where(~theirs)
     items = everything.items_for("plays").where(theirs)
-    credits = everything.items_for("credits").where(theirs).select(F.explode("artists.id").alias("artist_id"))
+    credits = everything.items_for("credits", timed=False).where(theirs).select(F.explode("artists.id").alias("artist_id"))
     tracks = (items.select(F.col("track_id").alias("feature_id"))
               .union(everything.features.where(theirs).select("id")).distinct())
     done = {}
@@ -74,7 +74,7 @@ def retract_batch(spark: SparkSession, warehouse: Warehouse, everything: Listeni
     plays = items.select(*PLAY_KEY).union(relinked.select(*PLAY_KEY))
     done["fact"] = correct_table(warehouse, "fact", plays, rest.fact)
     done["song"] = correct_table(warehouse, "song", items, rest.song)
-    done["album"] = correct_table(warehouse, "album", everything.items_for("albums").where(theirs)
+    done["album"] = correct_table(warehouse, "album", everything.items_for("albums", timed=False).where(theirs)
                                   .select(F.col("album.id").alias("album_id")), rest.album)
     done["artist"] = correct_table(warehouse, "artist", credits, rest.artist)
     report = [(name, *done[name], warehouse.read(name).count()) for name in schemas.LOAD_ORDER]

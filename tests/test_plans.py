@@ -77,3 +77,8 @@ def test_positional_lists_are_made_once_per_response(spark, sf_dir, name):
     # Inputs stand below what reads them.
     assert "Generate posexplode" in lines[made - 1], plan
     assert plan.count("array_position") == 3, plan
+
+
+@pytest.mark.parametrize("name", ["build_album", "build_artist", "build_feature"])
+def test_dimensions_derive_no_play_times(spark, sf_dir, name):
+    assert "convert_timezone" not in plan_text(getattr(jobs, f"{name}_job")(spark, sf_dir))
