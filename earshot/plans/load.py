@@ -67,7 +67,7 @@ def prepare(responses: DataFrame, profiles: DataFrame, features: DataFrame,
     model = ListeningModel(responses, profiles, features, searches, parts=parts)
     # Song and fact both start from the kept plays; materialising them once
     # keeps the load to a single play-key shuffle.
-    model.__dict__["plays"] = model.plays.checkpoint(eager=True)
+    model.__dict__["plays"] = model.plays.drop("played_at", "played_utc").checkpoint(eager=True)
     if genre_source == "search":
         if searches is None:
             raise ValueError("genre_source='search' needs the landed artist searches")
@@ -93,14 +93,14 @@ def etl_load(spark: SparkSession, warehouse: Warehouse, responses: DataFrame,
     parts = {name: part.where(standing) for name, part in (parts or {}).items()}
     model = prepare(responses.where(standing), profiles, features.where(standing), searches, genre_source, parts)
     require_plays(model.plays)
-    warehouse.insert_if_absent(QUARANTINE, quarantine_plays(parts.get("names", model.responses)))
+    warehouse.append_absent(QUARANTINE, quarantine_plays(parts.get("names", model.responses)))
     # The fact takes genres and loudness from the artist and feature builds;
     # materialise them once rather than rebuilding them for the fact.
     for name in ("artist", "feature"):
         model.__dict__[name] = model.table(name).checkpoint(eager=True)
     counts = []
     for name in schemas.LOAD_ORDER:
-        inserted, _ = warehouse.insert_if_absent(name, model.table(name))
+        inserted = warehouse.append_and_count(name, model.table(name))
         counts.append((name, inserted))
         if name == stop_after:
             break

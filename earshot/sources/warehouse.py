@@ -166,10 +166,19 @@ class Warehouse:
 
         The key check and the write run in the same job, and the job's files only
         become visible when it commits, so a retried task sees the same stored
-        keys. Use :meth:`insert_if_absent` when the number of new rows is needed.
+        keys. Use :meth:`insert_if_absent` when the new rows themselves are needed.
         """
         self.append(name, self.new_rows(name, batch))
 
+    def append_and_count(self, name: str, batch: DataFrame) -> int:
+        """As :meth:`append_absent`; return how many rows that added.
+
+        Stored rows are counted before and after, which only opens the files' footers.
+        """
+        before = self.read(name).count()
+        self.append_absent(name, batch)
+        return self.read(name).count() - before
+
     def insert_if_absent(self, name: str, batch: DataFrame,
                          extra: Sequence[str] = ()) -> tuple[int, DataFrame]:
         """Append the batch rows whose key is not stored; return (count, rows).

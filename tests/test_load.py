@@ -158,3 +158,11 @@ def test_genres_by_name_search_when_asked(spark):
     with pytest.raises(ValueError):
         load.etl_load(spark, wh, golden.golden_responses(spark), golden.profiles_df(spark),
                       golden.features_df(spark), genre_source="search")
+
+
+def test_added_rows_are_counted_without_a_copy(spark):
+    warehouse = load.open_warehouse(spark, tempfile.mkdtemp(prefix="earshot-count-"))
+    rows = spark.createDataFrame([("a", "x", "y", None), ("b", "x", "y", None)], schemas.ARTIST_TABLE)
+    assert warehouse.append_and_count("artist", rows.limit(1)) == 1
+    assert warehouse.append_and_count("artist", rows) == 1
+    assert warehouse.append_and_count("artist", rows) == 0
