@@ -278,5 +278,6 @@ class Warehouse:
         removed = sum(row["hit"] for row in counts)
         if removed:
             values = [row[0] for row in counts if row["hit"]]
-            self.replace(name, self.in_partitions(name, values).where(~doomed), values)
+            # The rows stay in as many files as before, so none has to be moved to another task.
+            self.replace(name, self.in_partitions(name, values).where(~doomed), values, lambda rows: rows)
         return removed, sum(row["total"] for row in counts) - removed

@@ -140,3 +140,13 @@ def test_retracted_run_leaves_no_trace(spark, landed, run):
     assert {(r.rows_removed, r.rows_changed) for r in again} == {(0, 0)}
     later = load.etl_load(spark, warehouse, landed.responses, landed.profiles, landed.features).collect()
     assert {r.rows_inserted for r in later} == {0}
+
+
+def test_deleting_moves_no_row_to_another_task(spark, landed, monkeypatch):
+    warehouse, arranged = loaded(spark, landed), []
+    finish = warehouse.finish_replacement
+    monkeypatch.setattr(warehouse, "finish_replacement",
+                        lambda name, arrange=None: arranged.append(arrange) or finish(name, arrange))
+    assert warehouse.delete_where("song", F.col("listener_id") == 1) == (3, 2)
+    rows = spark.range(3)
+    assert arranged[-1](rows) is rows
