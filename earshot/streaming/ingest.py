@@ -109,10 +109,16 @@ class StreamingLoad:
         if model.plays.isEmpty():
             self.warehouse.append_absent(QUARANTINE, unloadable)
             return
+        # The fact takes genres and loudness from the artist and feature builds, so these
+        # are made once for both.
+        built = {}
+        for name in ("artist", "feature"):
+            built[name] = model.table_with_landing_run(name).checkpoint(eager=True)
+            model.__dict__[name] = built[name].drop("batch_id")
         pending = {}
         for name in schemas.LOAD_ORDER:
-            new = self.warehouse.new_rows_with(name, model.table_with_landing_run(name),
-                                               ("batch_id",))
+            offered = built[name] if name in built else model.table_with_landing_run(name)
+            new = self.warehouse.new_rows_with(name, offered, ("batch_id",))
             pending[name] = new.checkpoint(eager=True)
         logged = self._log_once(epoch_id, pending)
         self.warehouse.append_absent(QUARANTINE, unloadable)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from earshot import schemas
+from earshot.operators import dimensions as dims
 from earshot.plans import load
 from earshot.streaming import ingest
 
@@ -84,3 +87,14 @@ def test_log_survives_a_stop_and_a_new_checkpoint(spark):
     ingest.start_ingest(spark, f"{root}/landing", wh, f"{root}/other", profiles, features).awaitTermination()
     stored = {k: n for k, n in load.stored_counts(spark, wh).collect() if n}
     assert stored["song"] == 3 and logged_rows(spark, wh) == stored
+
+
+def test_features_are_built_once_per_micro_batch(spark, monkeypatch):
+    root, built = tempfile.mkdtemp(prefix="earshot-stream-"), []
+    make = dims.build_feature
+    monkeypatch.setattr(dims, "build_feature", lambda *args: built.append(1) or make(*args))
+    runs.batches(spark)[0].coalesce(1).write.parquet(f"{root}/landing/run")
+    wh = load.open_warehouse(spark, f"{root}/warehouse")
+    handler = ingest.StreamingLoad(wh, runs.profiles_df(spark), runs.features_df(spark))
+    handler(spark.read.parquet(f"{root}/landing/run").select("batch_id", F.col("_metadata.file_path").alias("file")), 0)
+    assert len(built) == 1 and wh.read("fact").count() == 2
