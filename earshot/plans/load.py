@@ -94,12 +94,12 @@ def etl_load(spark: SparkSession, warehouse: Warehouse, responses: DataFrame,
     model = prepare(responses.where(standing), profiles, features.where(standing), searches, genre_source, parts)
     require_plays(model.plays)
     warehouse.append_absent(QUARANTINE, quarantine_plays(parts.get("names", model.responses)))
-    # The fact takes genres and loudness from the artist and feature builds;
-    # materialise them once rather than rebuilding them for the fact.
-    for name in ("artist", "feature"):
-        model.__dict__[name] = model.table(name).checkpoint(eager=True)
     counts = []
     for name in schemas.LOAD_ORDER:
+        # The fact takes genres and loudness from the artist and feature builds;
+        # materialise them once rather than rebuilding them for the fact.
+        if name in ("artist", "feature"):
+            model.__dict__[name] = model.table(name).checkpoint(eager=True)
         inserted = warehouse.append_and_count(name, model.table(name))
         counts.append((name, inserted))
         if name == stop_after:

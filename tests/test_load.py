@@ -94,6 +94,14 @@ def test_rerun_completes_a_stopped_load(spark, stop_after):
         assert_same_rows(spark_rows(_stored(wh, name)), spark_rows(_built(model, name)))
 
 
+def test_stopped_load_builds_no_later_table(spark):
+    responses, _, features = _landed(spark)
+    wh = load.open_warehouse(spark, fresh_root())
+    # Without profiles there can be no artists.
+    stored = load.etl_load(spark, wh, responses, None, features, stop_after="album").collect()
+    assert [row.table_name for row in stored] == ["song", "album"]
+
+
 def test_empty_input_fails_before_writing(spark):
     empty = golden.responses_df(spark, [golden.response(1, 20240114, "2024-01-14T12:00:00", [])])
     wh = load.open_warehouse(spark, fresh_root())
