@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earshot import schemas
-from earshot.plans.load import QUARANTINE, RETRACTED
+from earshot.operators.dimensions import kept_plays, link_features
+from earshot.plans.load import QUARANTINE, RETRACTED, standing_runs
 from earshot.plans.model import ListeningModel
 from earshot.sources.warehouse import Warehouse
 
@@ -62,17 +63,30 @@ def retract_batch(spark: SparkSession, warehouse: Warehouse, everything: Listeni
     """
     runs = Warehouse(spark, warehouse.root, {RETRACTED: (T.StructType().add("batch_id", "long"), ("batch_id",), ())})
     runs.create().insert_if_absent(RETRACTED, spark.createDataFrame([(batch_id,)], "batch_id bigint"))
-    theirs = F.col("batch_id") == batch_id
-    rest = everything.where(~theirs)
+    theirs, standing = F.col("batch_id") == batch_id, standing_runs(warehouse)
+    rest = everything.where(standing)
     items = everything.items_for("plays").where(theirs)
     credits = everything.items_for("credits", timed=False).where(theirs).select(F.explode("artists.id").alias("artist_id"))
     tracks = (items.select(F.col("track_id").alias("feature_id"))
               .union(everything.features.where(theirs).select("id")).distinct())
+    # A run holds plays of few dates, and only plays of those dates can need another landed item.
+    dates = [row["play_date"] for row in items.select("play_date").distinct().collect()]
+    in_dates = F.col("play_date").isin(dates)
+    rest.__dict__["plays"] = (kept_plays(rest.items_for("plays").where(in_dates))
+                              .drop("played_at", "played_utc").checkpoint(eager=True))
+    for name in ("artist", "feature"):  # each is compared with its table and gives values to facts
+        rest.__dict__[name] = rest.table(name).checkpoint(eager=True)
     done = {}
     done["feature"] = correct_table(warehouse, "feature", tracks, rest.feature)
-    relinked = warehouse.read("song").join(tracks.withColumnRenamed("feature_id", "track_id"), "track_id", "left_semi")
+    # Any other play changes only if the run held the first features of its track.
+    first = (everything.features.where(standing | theirs).groupBy(F.col("id").alias("track_id"))
+             .agg(F.min("batch_id").alias("batch_id")).where(theirs))
+    relinked = warehouse.read("song").join(first, "track_id", "left_semi").select(*PLAY_KEY, "play_date", "track_id")
+    elsewhere = (warehouse.read("fact").drop("feature_id", "loudness").where(~in_dates)
+                 .join(relinked.where(~in_dates).drop("play_date"), PLAY_KEY))
+    facts = rest.fact.unionByName(link_features(elsewhere, rest.feature).select(*schemas.FACT.names))
     plays = items.select(*PLAY_KEY).union(relinked.select(*PLAY_KEY))
-    done["fact"] = correct_table(warehouse, "fact", plays, rest.fact)
+    done["fact"] = correct_table(warehouse, "fact", plays, facts)
     done["song"] = correct_table(warehouse, "song", items, rest.song)
     done["album"] = correct_table(warehouse, "album", everything.items_for("albums", timed=False).where(theirs)
                                   .select(F.col("album.id").alias("album_id")), rest.album)

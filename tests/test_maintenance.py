@@ -142,6 +142,13 @@ def test_retracted_run_leaves_no_trace(spark, landed, run):
     assert {r.rows_inserted for r in later} == {0}
 
 
+def test_second_retraction_does_not_bring_back_the_first_run(spark, landed):
+    warehouse = loaded(spark, landed)
+    for run in (20240115, 20240114):
+        retract.retract_batch(spark, warehouse, landed, run)
+    assert_equals_load(warehouse, landed.where(~F.col("batch_id").isin(20240114, 20240115)))
+
+
 def test_deleting_moves_no_row_to_another_task(spark, landed, monkeypatch):
     warehouse, arranged = loaded(spark, landed), []
     finish = warehouse.finish_replacement
