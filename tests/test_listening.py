@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -118,6 +119,27 @@ def test_recommendations_beat_popularity_and_are_unplayed(spark):
     assert recommend.recommend_tracks(plays_df(spark, rows).limit(0)).count() == 0
 
 
+def test_recommendations_compute_plays_once(spark):
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+    rows = [(who, n, f"t{(who * n) % 7}") for who in range(6) for n in range(5)]
+    plays = plays_df(spark, rows).select("listener_id", "track_id")
+    recommend.recommend_tracks(plays.mapInArrow(count, plays.schema), k=2, rank=2, iterations=1).collect()
+    assert computed.value == len(rows)
+
+
+def test_best_places_are_those_of_a_stable_sort():
+    scores = np.random.default_rng(1).integers(0, 9, (50, 30)).astype(np.float32)
+    scores[:, 3:20:4] = -np.inf
+    for k in (1, 5, 30, 40):
+        assert (recommend.best_places(scores, k) == np.argsort(-scores, axis=1, kind="stable")[:, :k]).all()
+
+
 def test_top_of_landed_plays_is_exact_within_capacity(spark, sf_dir):
     exact = dict(duck_over(sf_dir).execute(HEAVY_HITTER_TRACKS_SQL).fetchall())
     found = heavy_hitter_tracks_job(spark, sf_dir).collect()
