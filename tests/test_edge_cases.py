@@ -26,6 +26,15 @@ def test_summer_time_conversion(spark):
     assert _one(spark, local_epoch_seconds(local_time("v")), "2024-07-01T12:00:07Z") == 1719817207
 
 
+def test_local_time_follows_the_zone_around_clock_changes(spark):
+    for text, local in [("2024-03-10T07:59:59.9999Z", "2024-03-10 01:59:59.999"),
+                        ("2024-03-10T08:00:00Z", "2024-03-10 03:00:00"),
+                        ("2024-11-03T06:59:59.5Z", "2024-11-03 01:59:59.5"),
+                        ("2024-11-03T07:00:00.000Z", "2024-11-03 01:00:00"),
+                        ("1967-04-30T07:59:59.500Z", "1967-04-30 01:59:59.5"), ("2024-02-30T07:00:00Z", None)]:
+        assert _one(spark, local_time("v").cast("string"), text) == local
+
+
 def test_fraction_beyond_milliseconds_is_cut(spark):
     assert _one(spark, local_time("v"), "2024-01-14T03:00:00.123987Z") == \
         dt.datetime(2024, 1, 13, 21, 0, 0, 123000)

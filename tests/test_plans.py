@@ -81,4 +81,11 @@ def test_positional_lists_are_made_once_per_response(spark, sf_dir, name):
 
 @pytest.mark.parametrize("name", ["build_album", "build_artist", "build_feature"])
 def test_dimensions_derive_no_play_times(spark, sf_dir, name):
-    assert "convert_timezone" not in plan_text(getattr(jobs, f"{name}_job")(spark, sf_dir))
+    plan = plan_text(getattr(jobs, f"{name}_job")(spark, sf_dir))
+    assert "convert_timezone" not in plan and "from_utc_timestamp" not in plan
+
+
+def test_play_times_are_derived_once_for_each_item(spark, sf_dir):
+    plan = jobs.build_song_job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "convert_timezone" not in plan  # looks zones up by name for every row
+    assert plan.count("from_utc_timestamp") == 1, plan
