@@ -89,3 +89,8 @@ def test_play_times_are_derived_once_for_each_item(spark, sf_dir):
     plan = jobs.build_song_job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "convert_timezone" not in plan  # looks zones up by name for every row
     assert plan.count("from_utc_timestamp") == 1, plan
+
+
+def test_landing_run_of_features_needs_no_order_within_a_run(spark, sf_dir):
+    plan = plan_text(jobs.landed_model(spark, sf_dir).table_with_landing_run("feature"))
+    assert "fetched_at" not in plan, plan
