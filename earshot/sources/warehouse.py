erase_listener: rewrite partitions one by one instead of sorting them

Symptom: Deleting a listener's rows spilled to disk while the stored partitions were written again.
Evidence: One write covered many partitions, so each task sorted its whole nested responses by partition, twice: 598 MB spilled over ten times sf0.1 with 960 MB of execution memory on eight cores, up to 126 MB held by a task.
Fix: Each partition is now written by a job of its own, straight into its folder, which needs no sort.
Effect: at 1 GB of input CPU 3110 -> 3494 s, shuffle 4.21 -> 4.21 GB, spill 5.11 -> 3.72 GB, read 8.55 -> 8.59 GB, longest task 53 -> 48 s, peak JVM execution memory of a task 1378 -> 1378 MB; at 6 GB of input CPU 14398 -> 12843 s, shuffle 25.10 -> 25.10 GB, spill 50.70 -> 34.88 GB, read 51.02 -> 49.85 GB, longest task 70 -> 60 s, peak JVM execution memory of a task 1142 -> 1210 MB; with hot keys, at 1 GB of input CPU 3254 -> 2407 s, shuffle 4.21 -> 4.21 GB, spill 5.15 -> 3.72 GB, read 8.55 -> 8.59 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 1378 -> 1378 MB.

@@ -14,7 +14,7 @@ warehouse is next opened. No one else may write or read the table meanwhile.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def partition_folders(stored: DataFrame) -> set[str]:
+    """The folders (``column=value``) of a partitioned table's files, without reading any."""
+    return {file.rsplit("/", 2)[1] for file in stored.inputFiles()}
+
+
+def as_stored(rows: DataFrame) -> DataFrame:
+    """For :meth:`Warehouse.replace`: rows stay in as many files as they are read from."""
+    return rows
+
+
 class Warehouse:
     """The five listening tables (and any extra tables) stored under ``root``."""
 
@@ -227,18 +237,43 @@ class Warehouse:
 
         ``rows`` may be read from the table itself. Tables without partitions are replaced
         whole. ``arrange`` may deal the written rows out to files; by default each partition
-        gets few, evenly sized ones.
+        gets few, evenly sized ones. With :func:`as_stored` each partition is written apart.
         """
         staged, partitions = self._pending(name)
         self.finish_replacement(name)
         column = self.partitions(name)
-        self._write(conform_to_table(rows, self.schema(name)), name, staged)
+        rows = conform_to_table(rows, self.schema(name))
+        if column and arrange is as_stored:
+            self._write(rows.limit(0), name, staged)  # a stopped job may have left other partitions
+            self._write_apart(rows, name, staged, [value for value in values if value is not None])
+        else:
+            self._write(rows, name, staged)
         folders = [(f"{column[0]}={value}",) for value in values] if column else [("",)]
         # Written last, as one file: from here on the replacement is bound to happen.
         self.spark.createDataFrame(folders, "folder string").coalesce(1).write.mode("overwrite").parquet(partitions)
         self.finish_replacement(name, arrange)
 
+    def _write_apart(self, rows: DataFrame, name: str, path: str, values: Iterable) -> None:
+        """Write each of some partitions by a job of its own, straight into its folder.
+
+        One job for all would sort each task's rows by partition, and rows as wide as landed
+        responses then spill. This way a task holds no more than the file that it writes.
+        """
+        column, = self.partitions(name)
+
+        def write(value) -> None:
+            (rows.where(F.col(column) == F.lit(value)).drop(column)
+             .write.mode("overwrite").parquet(f"{path}/{column}={value}"))
+        # A small partition is one task, so there are as many jobs at once as cores.
+        with ThreadPoolExecutor(min(64, self.spark.sparkContext.defaultParallelism)) as pool:
+            list(pool.map(write, values))
+
     def _write(self, rows: DataFrame, name: str, path: str, mode: str = "static") -> None:
+        """Write over the table at ``path``, or with mode "dynamic" or "apart" over the rows' partitions."""
+        if mode == "apart":
+            values = [folder.partition("=")[2] for folder in sorted(partition_folders(rows))]
+            self._write_apart(rows, name, path, values)
+            return
         (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy(*self.partitions(name)).parquet(path))
 
@@ -255,9 +290,11 @@ class Warehouse:
         schema, parts = self.schema(name), self.partitions(name)
         rows = self.spark.read.schema(schema).parquet(staged)
         arranged = arrange(rows) if arrange else rows.hint("rebalance", *parts) if parts else rows
-        self._write(arranged.select(*schema.names), name, self.path(name), "dynamic" if parts else "static")
-        if parts:  # partitions that keep no row are not touched by that write
-            filled = {f"{parts[0]}={row[0]}" for row in rows.select(*parts).distinct().collect()}
+        mode = "static" if not parts else "apart" if arrange is as_stored else "dynamic"
+        self._write(arranged.select(*schema.names), name, self.path(name), mode)
+        if parts:  # partitions that keep no row are not touched by that write, unless written apart
+            filled = partition_folders(rows) if mode == "apart" else {
+                f"{parts[0]}={row[0]}" for row in rows.select(*parts).distinct().collect()}
             stored = T.StructType([field for field in schema if field.name not in parts])
             none = self.spark.createDataFrame([], stored).coalesce(1)
             with ThreadPoolExecutor(8) as pool:
@@ -279,5 +316,5 @@ class Warehouse:
         if removed:
             values = [row[0] for row in counts if row["hit"]]
             # The rows stay in as many files as before, so none has to be moved to another task.
-            self.replace(name, self.in_partitions(name, values).where(~doomed), values, lambda rows: rows)
+            self.replace(name, self.in_partitions(name, values).where(~doomed), values, as_stored)
         return removed, sum(row["total"] for row in counts) - removed

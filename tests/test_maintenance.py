@@ -157,3 +157,25 @@ def test_deleting_moves_no_row_to_another_task(spark, landed, monkeypatch):
     assert warehouse.delete_where("song", F.col("listener_id") == 1) == (3, 2)
     rows = spark.range(3)
     assert arranged[-1](rows) is rows
+
+
+def test_deleting_sorts_no_rows_by_partition(spark, landed, monkeypatch):
+    """A sort would hold a task's whole rows; each partition is written to its own folder instead."""
+    warehouse, written = loaded(spark, landed), []
+    write = warehouse._write
+    monkeypatch.setattr(warehouse, "_write", lambda rows, name, path, mode="static": written.append(
+        (path, mode, rows.isEmpty())) or write(rows, name, path, mode))
+    want = spark_rows(warehouse.read("song").where("listener_id <> 1"))
+    assert warehouse.delete_where("song", F.col("listener_id") == 1) == (3, 2)
+    assert_same_rows(spark_rows(warehouse.read("song")), want)
+    assert [w for w in written if not w[2]] == [(warehouse.path("song"), "apart", False)]
+
+
+def test_deleting_ignores_rows_that_a_stopped_job_left(spark, landed):
+    warehouse = loaded(spark, landed)
+    song = warehouse.read("song")
+    want = spark_rows(song.where("listener_id <> 2"))
+    # Staged rows without a list of partitions: that replacement never began to count.
+    song.write.partitionBy("play_date").parquet(warehouse.staged_path("song"))
+    assert warehouse.delete_where("song", F.col("listener_id") == 2) == (2, 3)
+    assert_same_rows(spark_rows(warehouse.read("song")), want)
