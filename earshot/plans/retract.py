@@ -7,6 +7,8 @@ of the next run that has it. Only keys that the run touches are worked out again
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,16 +28,18 @@ def busiest_run(responses: DataFrame) -> int | None:
     return first["batch_id"] if first else None
 
 
-def correct_table(warehouse: Warehouse, name: str, touched: DataFrame, rebuilt: DataFrame) -> tuple[int, int]:
+def correct_table(warehouse: Warehouse, name: str, touched: DataFrame, rebuilt: DataFrame,
+                  dates: Sequence = ()) -> tuple[int, int]:
     """Give the stored rows with the keys ``touched`` the values of ``rebuilt``.
 
-    Rows that ``rebuilt`` lacks are deleted. Returns the numbers of deleted and of changed
+    ``dates`` are the partitions that hold those rows, in a table that has any; no other is
+    read. Rows that ``rebuilt`` lacks are deleted. Returns the numbers of deleted and of changed
     rows. The time of insertion stays as stored.
     """
     keys, parts = list(warehouse.keys(name)), warehouse.partitions(name)
     names = warehouse.schema(name).names
     values = [c for c in names if c not in (*keys, *parts, "date_time_inserted")]
-    stored = warehouse.read(name)
+    stored = warehouse.in_partitions(name, dates)
     now = rebuilt.select(*keys, F.struct(*[F.col(c).cast(warehouse.schema(name)[c].dataType).alias(c)
                                                for c in values]).alias("now"))
     found = (stored.join(touched.select(*keys).distinct(), keys, "left_semi")
@@ -65,7 +69,9 @@ def retract_batch(spark: SparkSession, warehouse: Warehouse, everything: Listeni
     runs.create().insert_if_absent(RETRACTED, spark.createDataFrame([(batch_id,)], "batch_id bigint"))
     theirs, standing = F.col("batch_id") == batch_id, standing_runs(warehouse)
     rest = everything.where(standing)
-    items = everything.items_for("plays").where(theirs)
+    # The run's plays say what to compare in several tables, so their keys are read only once.
+    items = (everything.items_for("plays").where(theirs).select(*PLAY_KEY, "play_date", "track_id")
+             .checkpoint(eager=True))
     credits = everything.items_for("credits", timed=False).where(theirs).select(F.explode("artists.id").alias("artist_id"))
     tracks = (items.select(F.col("track_id").alias("feature_id"))
               .union(everything.features.where(theirs).select("id")).distinct())
@@ -81,13 +87,15 @@ def retract_batch(spark: SparkSession, warehouse: Warehouse, everything: Listeni
     # Any other play changes only if the run held the first features of its track.
     first = (everything.features.where(standing | theirs).groupBy(F.col("id").alias("track_id"))
              .agg(F.min("batch_id").alias("batch_id")).where(theirs))
-    relinked = warehouse.read("song").join(first, "track_id", "left_semi").select(*PLAY_KEY, "play_date", "track_id")
-    elsewhere = (warehouse.read("fact").drop("feature_id", "loudness").where(~in_dates)
+    relinked = (warehouse.read("song").join(first, "track_id", "left_semi")
+                .select(*PLAY_KEY, "play_date", "track_id").checkpoint(eager=True))
+    other_dates = [row["play_date"] for row in relinked.where(~in_dates).select("play_date").distinct().collect()]
+    elsewhere = (warehouse.in_partitions("fact", other_dates).drop("feature_id", "loudness")
                  .join(relinked.where(~in_dates).drop("play_date"), PLAY_KEY))
     facts = rest.fact.unionByName(link_features(elsewhere, rest.feature).select(*schemas.FACT.names))
     plays = items.select(*PLAY_KEY).union(relinked.select(*PLAY_KEY))
-    done["fact"] = correct_table(warehouse, "fact", plays, facts)
-    done["song"] = correct_table(warehouse, "song", items, rest.song)
+    done["fact"] = correct_table(warehouse, "fact", plays, facts, dates + other_dates)
+    done["song"] = correct_table(warehouse, "song", items, rest.song, dates)
     done["album"] = correct_table(warehouse, "album", everything.items_for("albums", timed=False).where(theirs)
                                   .select(F.col("album.id").alias("album_id")), rest.album)
     done["artist"] = correct_table(warehouse, "artist", credits, rest.artist)

@@ -179,3 +179,17 @@ def test_deleting_ignores_rows_that_a_stopped_job_left(spark, landed):
     song.write.partitionBy("play_date").parquet(warehouse.staged_path("song"))
     assert warehouse.delete_where("song", F.col("listener_id") == 2) == (2, 3)
     assert_same_rows(spark_rows(warehouse.read("song")), want)
+
+
+def test_retraction_compares_only_dates_that_can_change(spark, landed, monkeypatch):
+    warehouse, compared = loaded(spark, landed), {}
+    correct = retract.correct_table
+
+    def noted(warehouse, name, touched, rebuilt, dates=()):
+        compared[name] = {str(date) for date in dates}
+        return correct(warehouse, name, touched, rebuilt, dates)
+    monkeypatch.setattr(retract, "correct_table", noted)
+    # The third run holds plays of two days, and no track has its first features from it.
+    retract.retract_batch(spark, warehouse, landed, 20240116)
+    assert compared["song"] == compared["fact"] == {"2024-01-13", "2024-01-15"}
+    assert_equals_load(warehouse, landed.where("batch_id <> 20240116"))
