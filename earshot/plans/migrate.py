@@ -84,14 +84,15 @@ def migrate_old_warehouses(warehouse: Warehouse, old: dict[str, DataFrame], land
     the stored fact of every old play with ``inserted`` (this run added it) and ``repaired``
     (none of the play's old facts had these links).
     """
-    plays, old_fact = old_plays(old["old_song"]), old["old_fact"]
-    stored = warehouse.read("fact").select(F.struct(*schemas.FACT.names).alias("stored"),
-                                           *PLAY_KEY).join(plays.select(*PLAY_KEY), PLAY_KEY, "left_semi")
+    # Links, facts and songs all start from the old plays, so copies are dropped only once.
+    plays, old_fact = old_plays(old["old_song"]).checkpoint(eager=True), old["old_fact"]
+    values = [c for c in schemas.FACT.names if c not in PLAY_KEY]
+    stored = warehouse.read("fact").select(*PLAY_KEY, F.struct(*values).alias("stored"))
     linked = relinked_facts(plays, old_fact, old["old_feature"], landed)
     facts = linked.join(stored, PLAY_KEY, "left").select(
         *PLAY_KEY, F.col("stored").isNull().alias("inserted"),
         *[F.when(F.col("stored").isNull(), F.col(c)).otherwise(F.col("stored")[c]).alias(c)
-          for c in schemas.FACT.names if c not in PLAY_KEY])
+          for c in values])
     before = old_fact.select(*PLAY_KEY, *LINKS).distinct().alias("before")
     facts = facts.alias("now")
     same = [F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")) for c in (*PLAY_KEY, *LINKS)]

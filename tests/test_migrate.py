@@ -60,3 +60,19 @@ def test_links_are_set_by_key_and_import_repeats_cleanly(spark):
     assert again.where("inserted").count() == 0
     for name in schemas.LOAD_ORDER:
         assert_same_rows(spark_rows(warehouse.read(name)), after[name])
+
+
+def test_old_plays_are_worked_out_once_and_found_without_a_date(spark, monkeypatch):
+    landed = ListeningModel(golden.golden_responses(spark), golden.profiles_df(spark), golden.features_df(spark))
+    warehouse = load.open_warehouse(spark, tempfile.mkdtemp(prefix="earshot-migrate-"))
+    load.etl_load(spark, warehouse, landed.responses, landed.profiles, landed.features)
+    stored, old, plans = warehouse.read("fact").orderBy(*schemas.PLAY_KEY).first(), old_tables(spark), []
+    undated = [(stored.listener_id, "t1", "Title", 1000, 5, None, stored.unique_identifier, TIME)]
+    old["old_song"] = old["old_song"].union(spark.createDataFrame(undated, old["old_song"].schema))
+    relink = migrate.relinked_facts
+    monkeypatch.setattr(migrate, "relinked_facts", lambda plays, *rest: plans.append(
+        plays._jdf.queryExecution().optimizedPlan().toString()) or relink(plays, *rest))
+    rows = {(r.listener_id, r.unique_identifier): r for r in migrate.migrate_old_warehouses(warehouse, old, landed).collect()}
+    assert len(rows) == 5 and "Aggregate" not in plans[0], plans
+    found = rows[stored.listener_id, stored.unique_identifier]
+    assert not found.inserted and (found.album_id, found.genre) == (stored.album_id, stored.genre)
